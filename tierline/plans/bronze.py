@@ -82,17 +82,20 @@ def ingest_run(
     run_id: str,
     as_of: str,
     warehouse: Warehouse,
+    archive: bool = True,
 ) -> DataFrame:
     """Load one run's landed files of an entity into its bronze table.
 
     Validates every envelope and id first; a bad run raises
     ``BronzeLoadFailed`` and writes no bronze version.  The run's bodies are
-    archived for replay, the staged record count is reported, and the new
+    archived for replay (unless they are read from the archive), the staged
+    record count is reported, and the new
     bronze table is written as version ``run_id`` and returned.
     """
     key, spec, _ = ENTITIES[entity]
     files = landing.where((F.col("entity") == entity) & (F.col("run_id") == run_id))
-    warehouse.write(files, ARCHIVE, entity, run_id)
+    if archive:
+        warehouse.write(files, ARCHIVE, entity, run_id)
     staged = warehouse.write(file_rows(classify(files)), STAGED, entity, run_id)
     stats = staged.agg(
         F.count_if(F.col("reason").isNotNull()).alias("bad_files"),
@@ -306,7 +309,7 @@ WITH s AS (
   SELECT *, TRY_CAST(regexp_extract(run_id, 'scheduled__(.+)$', 1) AS TIMESTAMPTZ) AS scheduled
   FROM landing_files
 )
-SELECT file_id, entity, run_id, landed_at,
+SELECT file_id, entity, run_id, CAST(landed_at AS TIMESTAMP) AS landed_at,
        CAST(floor((epoch_us(landed_at) - epoch_us(scheduled)) / 1000000) AS BIGINT) AS delay_seconds
 FROM s
 WHERE scheduled IS NOT NULL AND epoch_us(landed_at) - epoch_us(scheduled) > CAST(86400 AS BIGINT) * 1000000

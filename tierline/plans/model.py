@@ -8,6 +8,8 @@ from tierline.sources.tables import TableSpec
 # The instant a run is evaluated at when the caller does not give one: the
 # day after the last scheduled extraction of the sample data.
 DEFAULT_AS_OF = "2026-03-06 05:00:00"
+# Run id used when a job is started by hand rather than by the daily schedule.
+DEFAULT_RUN_ID = "manual__2026-03-06T05:00:00+00:00"
 
 # Product record fields read into silver_products (JSON path, column, type).
 PRODUCT_FIELDS = [

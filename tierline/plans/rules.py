@@ -35,6 +35,7 @@ from tierline.operators.quality import (
 )
 from tierline.plans.model import (
     DEFAULT_AS_OF,
+    DEFAULT_RUN_ID,
     QUALITY_CHECK_LOG,
     QUALITY_REJECTS,
     SILVER_INPUTS,
@@ -45,7 +46,6 @@ from tierline.sources.tables import Warehouse, read_input
 LOG = logging.getLogger(__name__)
 PRODUCTS, CARTS, ITEMS = "silver_products", "silver_carts", "silver_cart_items"
 TARGETS = [PRODUCTS, CARTS, ITEMS]
-DEFAULT_RUN_ID = "manual__2026-03-06T05:00:00+00:00"
 REJECT_THRESHOLD = "0.05"
 
 c = F.col

@@ -137,13 +137,18 @@ class Warehouse:
         *parts: str,
         check_keys: bool = False,
     ) -> DataFrame:
-        """Enforce constraints, replace one version, and return it read back."""
+        """Enforce constraints, replace one version, and return it read back.
+
+        Required columns are checked while writing; with ``check_keys`` the
+        key is checked on the written files, so the input is computed once.
+        """
         out = required_checked(spec.conform(df), spec)
-        if check_keys:
-            assert_unique_keys(out, spec)
         path = self.path(spec.name, *parts)
         out.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(spec.schema).parquet(path)
+        written = self.spark.read.schema(spec.schema).parquet(path)
+        if check_keys:
+            assert_unique_keys(written, spec)
+        return written
 
     def write_text(self, df: DataFrame, table: str, *parts: str) -> str:
         """Replace one version of a single-column text table (archived payloads)."""
