@@ -76,7 +76,12 @@ def latest_per_key(
     values: Sequence[str],
 ) -> DataFrame:
     """One row per key: the values of the row that sorts last by ``order``."""
-    w = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in values]))
+    w = F.max(
+        F.struct(
+            *[F.col(c).alias(f"__o{i}") for i, c in enumerate(order)],
+            *[F.col(c).alias(c) for c in values],
+        )
+    )
     return df.groupBy(*keys).agg(w.alias("__last")).select(
         *keys, *[F.col(f"__last.{c}").alias(c) for c in values]
     )

@@ -53,18 +53,20 @@ def project_carts(docs: DataFrame, content: str = "content", strict: bool = True
     return docs.select(doc.alias("d")).select(*project(F.col("d"), CART_FIELDS, strict))
 
 
-def exploded_lines(docs: DataFrame, content: str = "content", strict: bool = True) -> DataFrame:
+def exploded_lines(docs: DataFrame, content: str = "content", strict: bool = True,
+                   carry: tuple[str, ...] = ()) -> DataFrame:
     """One typed row per element of each cart's products array, with its position.
 
     An empty, null or absent array gives no rows (``posexplode``, not the
-    outer form).
+    outer form).  ``carry`` names document columns passed through.
     """
     doc = parse_strings(F.col(content), CART_LINES_SCHEMA)
     header = project(F.col("d"), CART_FIELDS[:2], strict)
-    rows = docs.select(doc.alias("d")).select(
-        *header, F.posexplode(F.col("d.products")).alias("position", "e")
+    rows = docs.select(*carry, doc.alias("d")).select(
+        *carry, *header, F.posexplode(F.col("d.products")).alias("position", "e")
     )
     return rows.select(
+        *carry,
         "cart_id",
         *project(F.col("e"), LINE_FIELDS[:1], strict),
         "user_id",
@@ -73,13 +75,14 @@ def exploded_lines(docs: DataFrame, content: str = "content", strict: bool = Tru
     )
 
 
-def merge_lines(lines: DataFrame) -> DataFrame:
+def merge_lines(lines: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Merge repeated lines of a product within a cart.
 
     Quantities and totals are summed; user, unit price and discount are each
-    their own minimum.  Never keeps just one of the repeated rows.
+    their own minimum.  Never keeps just one of the repeated rows.  ``by``
+    adds grouping columns (e.g. to merge within each document separately).
     """
-    merged = lines.groupBy("cart_id", "product_id").agg(
+    merged = lines.groupBy(*by, "cart_id", "product_id").agg(
         F.min("user_id").alias("user_id"),
         F.sum("quantity").alias("quantity"),
         F.min("unit_price").alias("unit_price"),
@@ -88,7 +91,7 @@ def merge_lines(lines: DataFrame) -> DataFrame:
         F.sum("line_discounted_total").alias("line_discounted_total"),
     )
     return merged.select(
-        "cart_id", "product_id", "user_id",
+        *by, "cart_id", "product_id", "user_id",
         F.col("quantity").cast("int").alias("quantity"),
         "unit_price", "discount_percentage",
         F.col("line_total").cast("decimal(12,2)").alias("line_total"),
