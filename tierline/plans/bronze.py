@@ -25,7 +25,7 @@ from tierline.sources.envelopes import (
     run_counts,
     split_records,
 )
-from tierline.sources.tables import TableSpec, Warehouse, read_input
+from tierline.sources.tables import TableSpec, Warehouse, read_documents, read_input
 
 LOG = logging.getLogger(__name__)
 
@@ -143,7 +143,7 @@ def latest_clean_run(landing: DataFrame, entity: str) -> str | None:
 
 def _ingest_job(spark: SparkSession, base: str, entity: str, run_id: str | None, as_of: str) -> DataFrame:
     configure(spark)
-    landing = read_input(spark, base, "landing_files")
+    landing = read_documents(spark, base, "landing_files")
     current = read_input(spark, base, ENTITIES[entity][2])
     run_id = run_id or latest_clean_run(landing, entity)
     if run_id is None:
@@ -166,7 +166,7 @@ def ingest_cart_payloads(spark: SparkSession, base: str, run_id: str | None = No
 def _rebuild_job(spark: SparkSession, base: str, entity: str, as_of: str) -> DataFrame:
     configure(spark)
     key, spec, docs = ENTITIES[entity]
-    table, skipped = rebuild(read_input(spark, base, "landing_files"), read_input(spark, base, docs), entity, as_of)
+    table, skipped = rebuild(read_documents(spark, base, "landing_files"), read_input(spark, base, docs), entity, as_of)
     warehouse = Warehouse(spark, warehouse_root(spark))
     warehouse.write(skipped.withColumn("entity", F.lit(entity)), SKIPPED_RUNS, entity, "rebuild")
     return warehouse.write(table, spec, "rebuild")
@@ -185,25 +185,25 @@ def rebuild_bronze_carts(spark: SparkSession, base: str, as_of: str = DEFAULT_AS
 def envelope_violations_job(spark: SparkSession, base: str) -> DataFrame:
     """Every landed file that fails the envelope check, with its reason."""
     configure(spark)
-    return envelope_violations(read_input(spark, base, "landing_files"))
+    return envelope_violations(read_documents(spark, base, "landing_files"))
 
 
 def split_product_records(spark: SparkSession, base: str) -> DataFrame:
     """Every record of every passing landed products file."""
     configure(spark)
-    return split_records(read_input(spark, base, "landing_files"), "products", "product_id")
+    return split_records(read_documents(spark, base, "landing_files"), "products", "product_id")
 
 
 def split_cart_records(spark: SparkSession, base: str) -> DataFrame:
     """Every record of every passing landed carts file."""
     configure(spark)
-    return split_records(read_input(spark, base, "landing_files"), "carts", "cart_id")
+    return split_records(read_documents(spark, base, "landing_files"), "carts", "cart_id")
 
 
 def run_record_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per run and entity: files, bad files, records and distinct ids."""
     configure(spark)
-    return run_counts(file_rows(classify(read_input(spark, base, "landing_files"))))
+    return run_counts(file_rows(classify(read_documents(spark, base, "landing_files"))))
 
 
 def volume_gate(counts: DataFrame, max_drift: float) -> DataFrame:
@@ -233,7 +233,7 @@ def volume_gate(counts: DataFrame, max_drift: float) -> DataFrame:
 def bronze_volume_gate(spark: SparkSession, base: str, max_drift: float = 0.5) -> DataFrame:
     """Flag empty extractions and volume drift between consecutive runs."""
     configure(spark)
-    counts = run_counts(file_rows(classify(read_input(spark, base, "landing_files"))))
+    counts = run_counts(file_rows(classify(read_documents(spark, base, "landing_files"))))
     return volume_gate(counts, max_drift)
 
 
@@ -254,7 +254,7 @@ def late_files_of(landing: DataFrame, max_delay_seconds: int) -> DataFrame:
 def late_files(spark: SparkSession, base: str, max_delay_seconds: int = 86_400) -> DataFrame:
     """Landed files that arrived more than a day (by default) after their run."""
     configure(spark)
-    return late_files_of(read_input(spark, base, "landing_files"), max_delay_seconds)
+    return late_files_of(read_documents(spark, base, "landing_files"), max_delay_seconds)
 
 
 # Reference SQL (DuckDB) for the landing reports above, over the same input

@@ -32,7 +32,7 @@ from tierline.plans.silver import (
 )
 from tierline.session import configure, warehouse_root
 from tierline.sources.envelopes import ORDER_ACROSS_RUNS, split_records
-from tierline.sources.tables import TableSpec, Warehouse, read_input
+from tierline.sources.tables import TableSpec, Warehouse, read_documents, read_input
 
 MONEY = "decimal(22,2)"
 CART_FULL_SCHEMA = string_leaf_schema(CART_FIELDS, arrays={"products": LINE_FIELDS})
@@ -170,7 +170,7 @@ def date_dimension(loaded_at: DataFrame, col: str = "loaded_at") -> DataFrame:
 def dim_date(spark: SparkSession, base: str) -> DataFrame:
     """Star-schema date dimension over cart load days."""
     configure(spark)
-    return date_dimension(read_input(spark, base, "cart_docs"))
+    return date_dimension(read_documents(spark, base, "cart_docs"))
 
 
 # --- product history ---------------------------------------------------------
@@ -201,7 +201,7 @@ def product_history(landing: DataFrame) -> DataFrame:
 def products_scd2(spark: SparkSession, base: str) -> DataFrame:
     """Type-2 product history from the landed product records."""
     configure(spark)
-    return product_history(read_input(spark, base, "landing_files"))
+    return product_history(read_documents(spark, base, "landing_files"))
 
 
 def cart_item_facts(cart_docs: DataFrame, landing: DataFrame) -> DataFrame:
@@ -220,7 +220,7 @@ def cart_item_facts(cart_docs: DataFrame, landing: DataFrame) -> DataFrame:
 def fact_cart_items(spark: SparkSession, base: str) -> DataFrame:
     """Star-schema cart line fact."""
     configure(spark)
-    return cart_item_facts(read_input(spark, base, "cart_docs"), read_input(spark, base, "landing_files"))
+    return cart_item_facts(read_documents(spark, base, "cart_docs"), read_documents(spark, base, "landing_files"))
 
 
 # --- incremental product load ------------------------------------------------
@@ -248,7 +248,7 @@ def incremental_products(spark: SparkSession, base: str, high_water: str = DEFAU
     configure(spark)
     wh = Warehouse(spark, warehouse_root(spark))
     changes = wh.write(
-        changed_products(read_input(spark, base, "landing_files"), high_water),
+        changed_products(read_documents(spark, base, "landing_files"), high_water),
         TableSpec("product_changes", ", ".join(f"{f.name} {f.dtype}" for f in PRODUCT_FIELDS)),
         run_id,
     )
@@ -353,7 +353,7 @@ def constraint_problems(product_docs: DataFrame, cart_docs: DataFrame) -> DataFr
 def silver_constraint_violations(spark: SparkSession, base: str) -> DataFrame:
     """Values in bronze documents that would make a silver load fail."""
     configure(spark)
-    return constraint_problems(read_input(spark, base, "product_docs"), read_input(spark, base, "cart_docs"))
+    return constraint_problems(read_documents(spark, base, "product_docs"), read_documents(spark, base, "cart_docs"))
 
 
 # --- reviews -------------------------------------------------------------------
@@ -373,7 +373,7 @@ def reviews_of(product_docs: DataFrame) -> DataFrame:
 def product_reviews(spark: SparkSession, base: str) -> DataFrame:
     """Reviews kept in bronze product documents, flattened and typed."""
     configure(spark)
-    return reviews_of(read_input(spark, base, "product_docs"))
+    return reviews_of(read_documents(spark, base, "product_docs"))
 
 
 # Reference SQL (DuckDB) for the marts above, over the same input tables.

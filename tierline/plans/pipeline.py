@@ -32,7 +32,7 @@ from tierline.plans.model import (
 from tierline.plans.silver import merge_cart_items, merge_carts, merge_products
 from tierline.session import configure, warehouse_root
 from tierline.sources.envelopes import classify
-from tierline.sources.tables import Warehouse, read_input
+from tierline.sources.tables import Warehouse, read_documents, read_input
 
 LOG = logging.getLogger(__name__)
 
@@ -127,7 +127,7 @@ def daily_run(spark: SparkSession, base: str, run_id: str | None = None, as_of:
     """
     configure(spark)
     warehouse = Warehouse(spark, warehouse_root(spark))
-    landing = read_input(spark, base, "landing_files")
+    landing = read_documents(spark, base, "landing_files")
     run_id = run_id or latest_clean_run_all(landing)
     state = state_after(warehouse, previous_run_id) if previous_run_id else initial_state(spark, base)
     return run_day(spark, landing, state, run_id, as_of, warehouse)
@@ -152,7 +152,7 @@ def replay_run(spark: SparkSession, base: str, run_id: str | None = None, as_of:
     """
     configure(spark)
     warehouse = Warehouse(spark, warehouse_root(spark))
-    landing = read_input(spark, base, "landing_files")
+    landing = read_documents(spark, base, "landing_files")
     run_id = run_id or latest_clean_run_all(landing)
     if not all(warehouse.exists(ARCHIVE.name, entity, run_id) for entity in ENTITIES):
         for entity in ENTITIES:

@@ -49,9 +49,21 @@ TARGETS = [PRODUCTS, CARTS, ITEMS]
 REJECT_THRESHOLD = "0.05"
 
 c = F.col
-product_key = lambda ctx: c("product_id")
-cart_key = lambda ctx: c("cart_id")
-line_key = lambda ctx: key_text("cart_id", "product_id")
+
+
+def product_key(ctx: Context):
+    """Entity key of a product: its id as text."""
+    return c("product_id")
+
+
+def cart_key(ctx: Context):
+    """Entity key of a cart: its id as text."""
+    return c("cart_id")
+
+
+def line_key(ctx: Context):
+    """Entity key of a cart line: 'cart/product'."""
+    return key_text("cart_id", "product_id")
 
 
 # --- rules on silver_products ----------------------------------------------------

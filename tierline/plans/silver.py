@@ -25,7 +25,7 @@ from tierline.plans.model import (
     SILVER_PRODUCTS,
 )
 from tierline.session import configure, warehouse_root
-from tierline.sources.tables import Warehouse, read_input, required_checked
+from tierline.sources.tables import Warehouse, read_documents, read_input, required_checked
 
 PRODUCT_SCHEMA = string_leaf_schema(PRODUCT_FIELDS)
 CART_SCHEMA = string_leaf_schema(CART_FIELDS)
@@ -151,30 +151,30 @@ def merge_cart_items(current: DataFrame, docs: DataFrame, as_of: str) -> DataFra
 def project_products_job(spark: SparkSession, base: str) -> DataFrame:
     """Typed product columns of every bronze product document."""
     configure(spark)
-    return project_products(read_input(spark, base, "product_docs"))
+    return project_products(read_documents(spark, base, "product_docs"))
 
 
 def project_carts_job(spark: SparkSession, base: str) -> DataFrame:
     """Typed cart header columns of every bronze cart document."""
     configure(spark)
-    return project_carts(read_input(spark, base, "cart_docs"))
+    return project_carts(read_documents(spark, base, "cart_docs"))
 
 
 def exploded_cart_lines_job(spark: SparkSession, base: str) -> DataFrame:
     """Typed cart lines, one per array element, before merging."""
     configure(spark)
-    return exploded_lines(read_input(spark, base, "cart_docs"))
+    return exploded_lines(read_documents(spark, base, "cart_docs"))
 
 
 def merge_cart_lines_job(spark: SparkSession, base: str) -> DataFrame:
     """Cart lines merged per (cart, product)."""
     configure(spark)
-    return merge_lines(exploded_lines(read_input(spark, base, "cart_docs")))
+    return merge_lines(exploded_lines(read_documents(spark, base, "cart_docs")))
 
 
 def _build(spark: SparkSession, base: str, merge, current: str, docs: str, spec, as_of: str, run_id: str) -> DataFrame:
     configure(spark)
-    merged = merge(read_input(spark, base, current), read_input(spark, base, docs), as_of)
+    merged = merge(read_input(spark, base, current), read_documents(spark, base, docs), as_of)
     return Warehouse(spark, warehouse_root(spark)).write(merged, spec, run_id, check_keys=True)
 
 

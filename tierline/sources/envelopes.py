@@ -40,24 +40,41 @@ def _complete(body: Column) -> Column:
 
 
 def classify(landing: DataFrame, body: str = "body", entity: str = "entity") -> DataFrame:
-    """Add ``reason`` (NULL when the file passes) and ``records`` (array of VARIANT)."""
-    parsed = F.try_parse_json(F.col(body))
-    top = F.try_variant_get(parsed, "$", "map<string, variant>")
-    under_key = F.element_at(top, F.col(entity))
-    has_key = top.isNotNull() & F.map_contains_key(top, F.col(entity))
-    as_list = F.try_variant_get(under_key, "$", "array<variant>")
-    blank = F.col(body).rlike(r"^\s*$")
-    invalid = parsed.isNull() | ~_complete(F.col(body))
-    listed = has_key & (as_list.isNotNull() | F.is_variant_null(under_key))
+    """Add ``reason`` (NULL when the file passes) and ``records`` (array of VARIANT).
+
+    The body is parsed once, in its own projection: Catalyst keeps a costly
+    expression that is used several times in a separate projection instead of
+    copying it into each use, and it does not share work between the
+    branches of a CASE.
+    """
+    others = [c for c in landing.columns if c != body]
+    parsed = landing.select(
+        *others,
+        F.col(body).rlike(r"^\s*$").alias("__blank"),
+        _complete(F.col(body)).alias("__complete"),
+        F.try_parse_json(F.col(body)).alias("__v"),
+    )
+    top = parsed.select(
+        *others, "__blank", "__complete", F.col("__v").isNull().alias("__unparsed"),
+        F.try_variant_get(F.col("__v"), "$", "map<string, variant>").alias("__top"),
+    )
+    keyed = top.select(
+        *others, "__blank", "__complete", "__unparsed",
+        (F.col("__top").isNotNull() & F.map_contains_key(F.col("__top"), F.col(entity))).alias("__has_key"),
+        F.element_at(F.col("__top"), F.col(entity)).alias("__under"),
+    )
+    listed = keyed.select(
+        *others, "__blank", "__complete", "__unparsed", "__has_key",
+        F.is_variant_null(F.col("__under")).alias("__null_list"),
+        F.try_variant_get(F.col("__under"), "$", "array<variant>").alias("__list"),
+    )
     reason = (
-        F.when(blank, F.lit(BLANK))
-        .when(invalid, F.lit(INVALID))
-        .when(~listed, F.lit(MISSING))
+        F.when(F.col("__blank"), F.lit(BLANK))
+        .when(F.col("__unparsed") | ~F.col("__complete"), F.lit(INVALID))
+        .when(~(F.col("__has_key") & (F.col("__list").isNotNull() | F.col("__null_list"))), F.lit(MISSING))
     )
-    return landing.select(
-        *[c for c in landing.columns if c != body],
-        reason.alias("reason"),
-        F.when(reason.isNull(), as_list).alias("records"),
+    return listed.select(
+        *others, reason.alias("reason"), F.when(reason.isNull(), F.col("__list")).alias("records")
     )
 
 

@@ -55,6 +55,24 @@ def read_input(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core before costly per-row work.
+
+    A table stored as a few large row groups scans into a few tasks; JSON
+    parsing then runs on a handful of cores.  Large inputs already scan into
+    many partitions and pass through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
+def read_documents(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Read an input table of JSON text (documents or landed bodies), spread over the cores."""
+    return spread(read_input(spark, base, name))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
