@@ -82,9 +82,13 @@ def co_occurrence_model(lines: DataFrame, min_carts: int) -> DataFrame:
     distinct = lines.select("cart_id", "product_id").distinct()
     support = distinct.groupBy("product_id").agg(F.count(F.lit(1)).alias("product_carts"))
     pairs = frequent_pairs(distinct, "cart_id", "product_id", min_carts)
-    both = pairs.select(F.col("item_a").alias("product_id"), F.col("item_b").alias("other_id"), "baskets").unionByName(
-        pairs.select(F.col("item_b").alias("product_id"), F.col("item_a").alias("other_id"), "baskets")
-    )
+    # Both directions of each pair from one pass over the pairs.
+    both = pairs.select(
+        F.explode(F.array(
+            F.struct(F.col("item_a").alias("product_id"), F.col("item_b").alias("other_id")),
+            F.struct(F.col("item_b").alias("product_id"), F.col("item_a").alias("other_id")),
+        )).alias("d"), "baskets",
+    ).select("d.product_id", "d.other_id", "baskets")
     return both.join(support, "product_id").select(
         "product_id", "other_id", F.col("baskets").cast("bigint").alias("carts"),
         (F.col("baskets") / F.col("product_carts")).alias("confidence"),

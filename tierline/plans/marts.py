@@ -31,7 +31,7 @@ from tierline.plans.silver import (
     merge_typed_products,
 )
 from tierline.session import configure, warehouse_root
-from tierline.sources.envelopes import ORDER_ACROSS_RUNS, split_records
+from tierline.sources.envelopes import ORDER_ACROSS_RUNS, landed_records
 from tierline.sources.tables import TableSpec, Warehouse, read_documents, read_input
 
 MONEY = "decimal(22,2)"
@@ -178,9 +178,7 @@ def dim_date(spark: SparkSession, base: str) -> DataFrame:
 
 def landed_products(landing: DataFrame) -> DataFrame:
     """Typed product records of passing landed files, with their ordering columns."""
-    recs = split_records(landing, "products", "record_id").join(
-        landing.select("file_id", "file_name"), "file_id", "left"
-    )
+    recs = landed_records(landing, "products", "record_id")
     doc = parse_strings(F.col("record"), PRODUCT_SCHEMA)
     return recs.select(
         "run_id", "landed_at", "file_name", "position", doc.alias("d")
@@ -205,9 +203,15 @@ def products_scd2(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cart_item_facts(cart_docs: DataFrame, landing: DataFrame) -> DataFrame:
-    """Merged cart lines dated by the cart's load time, with the product version then in force."""
-    loaded = cart_docs.select("cart_id", F.col("loaded_at").cast("timestamp").alias("at"))
-    merged = merge_lines(exploded_lines(cart_docs)).join(loaded, "cart_id", "left")
+    """Merged cart lines dated by the cart's load time, with the product version then in force.
+
+    The load time rides along the parse and the merge (one value per cart),
+    so the documents are read once and never joined back.
+    """
+    exploded = exploded_lines(
+        cart_docs.withColumn("at", F.col("loaded_at").cast("timestamp")), carry=("at",)
+    )
+    merged = merge_lines(exploded, latest=("at",))
     facts = version_in_force(merged, product_history(landing), "product_id", "at")
     return facts.select(
         "cart_id", "product_id", "user_id",

@@ -75,14 +75,16 @@ def exploded_lines(docs: DataFrame, content: str = "content", strict: bool = Tru
     )
 
 
-def merge_lines(lines: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def merge_lines(lines: DataFrame, by: tuple[str, ...] = (), latest: tuple[str, ...] = ()) -> DataFrame:
     """Merge repeated lines of a product within a cart.
 
     Quantities and totals are summed; user, unit price and discount are each
     their own minimum.  Never keeps just one of the repeated rows.  ``by``
-    adds grouping columns (e.g. to merge within each document separately).
+    adds grouping columns (e.g. to merge within each document separately);
+    ``latest`` columns are carried as their largest value.
     """
     merged = lines.groupBy(*by, "cart_id", "product_id").agg(
+        *[F.max(c).alias(c) for c in latest],
         F.min("user_id").alias("user_id"),
         F.sum("quantity").alias("quantity"),
         F.min("unit_price").alias("unit_price"),
@@ -91,7 +93,7 @@ def merge_lines(lines: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
         F.sum("line_discounted_total").alias("line_discounted_total"),
     )
     return merged.select(
-        *by, "cart_id", "product_id", "user_id",
+        *by, *latest, "cart_id", "product_id", "user_id",
         F.col("quantity").cast("int").alias("quantity"),
         "unit_price", "discount_percentage",
         F.col("line_total").cast("decimal(12,2)").alias("line_total"),

@@ -114,14 +114,20 @@ def file_rows(classified: DataFrame, key: str = "record_id") -> DataFrame:
     )
 
 
-def split_records(landing: DataFrame, entity: str, key: str) -> DataFrame:
-    """Records of every passing ``entity`` file, one row per array element."""
+def landed_records(landing: DataFrame, entity: str, key: str) -> DataFrame:
+    """Records of every passing ``entity`` file with their ordering columns
+    (run id, landed time, file name, array position)."""
     rows = file_rows(classify(landing.where(F.col("entity") == entity)), key)
     return rows.where(F.col("position").isNotNull()).select(
-        "file_id", "position", "run_id", "landed_at", key, "record"
+        "file_id", "position", "run_id", "landed_at", "file_name", key, "record"
     )
 
 
+def split_records(landing: DataFrame, entity: str, key: str) -> DataFrame:
+    """Records of every passing ``entity`` file, one row per array element."""
+    return landed_records(landing, entity, key).drop("file_name")
+
+
 def run_counts(rows: DataFrame, key: str = "record_id") -> DataFrame:
     """Per (run_id, entity): files, bad files, records and distinct integer ids.
 
