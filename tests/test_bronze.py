@@ -133,3 +133,19 @@ def test_late_files_uses_scheduled_instant(spark):
         "landed_at", F.lit(datetime(2026, 1, 2, 5, 0, 1)))
     got = bronze.late_files_of(df, 86_400).collect()
     assert [(r.run_id, r.delay_seconds) for r in got] == [(RUN1, 86_401)]
+
+
+def test_read_envelopes_keeps_zero_byte_files(spark, tmp_path):
+    # Made-up landed files, one of them empty.
+    folder = tmp_path / "products"
+    folder.mkdir()
+    (folder / "a.json").write_text('{"products": [{"id": 1, "title": "Lampe à poser"}]}', encoding="utf-8")
+    (folder / "empty.json").write_text("")
+    (folder / "note.txt").write_text("not landed data")
+    from tierline.sources.envelopes import read_envelopes
+
+    df = read_envelopes(spark, str(folder), "products", RUN1)
+    got = {r.file_name: r.body for r in df.collect()}
+    assert got == {"a.json": '{"products": [{"id": 1, "title": "Lampe à poser"}]}', "empty.json": ""}
+    verdicts = {r.file_name: r.reason for r in classify(df).collect()}
+    assert verdicts == {"a.json": None, "empty.json": "blank"}

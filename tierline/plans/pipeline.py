@@ -76,6 +76,50 @@ def run_outcome(logs: Mapping[str, DataFrame], tables: Mapping[str, DataFrame],
     )
 
 
+def load_bronze(
+    spark: SparkSession, landing: DataFrame, state: Mapping[str, DataFrame], run_id: str, as_of: str,
+    warehouse: Warehouse, archive: bool = True,
+) -> dict[str, DataFrame]:
+    """Validate, archive, split and upsert one run's files for both entities.
+
+    Raises ``BronzeLoadFailed`` on a bad run, before anything downstream.
+    """
+    return {
+        "bronze_products": ingest_run(spark, landing, state["bronze_products"], "products", run_id, as_of, warehouse, archive),
+        "bronze_carts": ingest_run(spark, landing, state["bronze_carts"], "carts", run_id, as_of, warehouse, archive),
+    }
+
+
+def load_silver(
+    bronze: Mapping[str, DataFrame], state: Mapping[str, DataFrame], run_id: str, as_of: str, warehouse: Warehouse,
+) -> dict[str, DataFrame]:
+    """Build and write the three silver tables from the new bronze tables."""
+    return {
+        rules.PRODUCTS: warehouse.write(
+            merge_products(state["silver_products"], bronze["bronze_products"], as_of), SILVER_PRODUCTS, run_id,
+            check_keys=True),
+        rules.CARTS: warehouse.write(
+            merge_carts(state["silver_carts"], bronze["bronze_carts"], as_of), SILVER_CARTS, run_id, check_keys=True),
+        rules.ITEMS: warehouse.write(
+            merge_cart_items(state["silver_cart_items"], bronze["bronze_carts"], as_of), SILVER_CART_ITEMS, run_id,
+            check_keys=True),
+    }
+
+
+def check_silver(silver: Mapping[str, DataFrame], run_id: str, as_of: str, warehouse: Warehouse,
+                 threshold: str = rules.REJECT_THRESHOLD) -> DataFrame:
+    """Write each table's check log and rejects, then return the per-table outcome."""
+    logs = {t: rules.record_checks(warehouse, silver, t, run_id, as_of) for t in rules.TARGETS}
+    return run_outcome(logs, silver, threshold)
+
+
+def load_gold(silver: Mapping[str, DataFrame], run_id: str, as_of: str, warehouse: Warehouse) -> None:
+    """Replace both gold marts with this run's figures."""
+    items, products = silver[rules.ITEMS], silver[rules.PRODUCTS]
+    warehouse.write(sales_by_category(items, products, as_of), GOLD_SALES_BY_CATEGORY, run_id)
+    warehouse.write(top_products(items, products, as_of), GOLD_TOP_PRODUCTS, run_id)
+
+
 def run_day(
     spark: SparkSession,
     landing: DataFrame,
@@ -92,24 +136,12 @@ def run_day(
     written before the gates are read; gold is refreshed only when all three
     tables pass.
     """
-    bronze_p = ingest_run(spark, landing, state["bronze_products"], "products", run_id, as_of, warehouse, archive)
-    bronze_c = ingest_run(spark, landing, state["bronze_carts"], "carts", run_id, as_of, warehouse, archive)
-
-    silver = {
-        rules.PRODUCTS: warehouse.write(
-            merge_products(state["silver_products"], bronze_p, as_of), SILVER_PRODUCTS, run_id, check_keys=True),
-        rules.CARTS: warehouse.write(
-            merge_carts(state["silver_carts"], bronze_c, as_of), SILVER_CARTS, run_id, check_keys=True),
-        rules.ITEMS: warehouse.write(
-            merge_cart_items(state["silver_cart_items"], bronze_c, as_of), SILVER_CART_ITEMS, run_id, check_keys=True),
-    }
-    logs = {t: rules.record_checks(warehouse, silver, t, run_id, as_of) for t in rules.TARGETS}
-    outcome = run_outcome(logs, silver, threshold)
+    bronze = load_bronze(spark, landing, state, run_id, as_of, warehouse, archive)
+    silver = load_silver(bronze, state, run_id, as_of, warehouse)
+    outcome = check_silver(silver, run_id, as_of, warehouse, threshold)
     verdicts = outcome.select("target_table", "passed").collect()
     if all(r["passed"] for r in verdicts):
-        items, products = silver[rules.ITEMS], silver[rules.PRODUCTS]
-        warehouse.write(sales_by_category(items, products, as_of), GOLD_SALES_BY_CATEGORY, run_id)
-        warehouse.write(top_products(items, products, as_of), GOLD_TOP_PRODUCTS, run_id)
+        load_gold(silver, run_id, as_of, warehouse)
         LOG.info("run %s: gold refreshed", run_id)
     else:
         LOG.warning("run %s: gates failed %s; gold left as it was", run_id,

@@ -141,3 +141,61 @@ def run_counts(rows: DataFrame, key: str = "record_id") -> DataFrame:
         F.count("position").cast("bigint").alias("records"),
         F.count_distinct(key).cast("bigint").alias("distinct_ids"),
     )
+
+
+def list_files(spark, folder: str, pattern: str = "*.json") -> list[tuple[str, str, int, int]]:
+    """(path, path relative to ``folder``, length, modification millis) of every
+    file under ``folder`` whose name matches ``pattern``.
+
+    File listings always live on the driver in Spark (the file index); only
+    names and sizes are listed here, never contents.
+    """
+    import fnmatch
+
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    out: list[tuple[str, str, int, int]] = []
+    if not fs.exists(root):
+        return out
+    prefix = fs.makeQualified(root).toString().rstrip("/") + "/"
+    it = fs.listFiles(root, True)
+    while it.hasNext():
+        st = it.next()
+        path = st.getPath().toString()
+        if fnmatch.fnmatch(st.getPath().getName(), pattern):
+            rel = path[len(prefix):] if path.startswith(prefix) else st.getPath().getName()
+            out.append((path, rel, int(st.getLen()), int(st.getModificationTime())))
+    return out
+
+
+def read_envelopes(spark, folder: str, entity: str, run_id: str, pattern: str = "*.json") -> DataFrame:
+    """Landed JSON files of one entity and run, as rows shaped like the landing table.
+
+    Bodies are read by Spark as whole files (``binaryFile``), one row per
+    file.  Spark skips zero-byte files when it reads, so the folder listing
+    is joined back: a listed file without content gets an empty body and is
+    reported as blank by ``classify``.
+    """
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    listing = spark.createDataFrame(
+        list_files(spark, folder, pattern),
+        StructType([StructField("path", StringType()), StructField("file_name", StringType()),
+                    StructField("length", LongType()), StructField("mtime", LongType())]),
+    )
+    content = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", "true")
+        .load(folder)
+        .select("path", F.decode("content", "UTF-8").alias("body"))
+    )
+    return listing.join(content, "path", "left").select(
+        F.xxhash64("path").alias("file_id"),
+        F.lit(entity).alias("entity"),
+        F.lit(run_id).alias("run_id"),
+        "file_name",
+        F.timestamp_millis(F.col("mtime")).alias("landed_at"),
+        F.coalesce(F.col("body"), F.lit("")).alias("body"),
+    )
