@@ -82,3 +82,33 @@ def test_stream_cart_items_keeps_old_lines(spark, sf001):
     old = spark.read.parquet(f"{sf001}/shop_cart_lines.parquet")
     assert old.join(lines, ["cart_id", "product_id"], "left_anti").count() == 0
     assert lines.where(F.col("transformed_at") == F.lit("2026-03-06 05:00:00").cast("timestamp")).count() > 0
+
+
+def test_stream_resumes_and_late_older_run_never_wins(spark, tmp_path):
+    # Made-up landed files, written as separate Parquet files in two rounds.
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    def write(name, rows_):
+        df = spark.createDataFrame(rows_, LANDING.schema).toPandas()
+        pq.write_table(pa.Table.from_pandas(df, preserve_index=False), str(tmp_path / name), coerce_timestamps="us")
+
+    newer, older = "scheduled__2026-01-02T05:00:00+00:00", "scheduled__2026-01-01T05:00:00+00:00"
+    write("landing_files_1.parquet", [
+        (1, "carts", newer, "c/1.json", datetime(2026, 1, 2, 5), json.dumps({"carts": [{"id": 1, "v": "new"}]})),
+    ])
+    docs = spark.createDataFrame([(9, '{"id": 9}', datetime(2025, 1, 1))], "cart_id bigint, content string, loaded_at timestamp_ntz")
+    pq.write_table(pa.Table.from_pandas(docs.toPandas(), preserve_index=False), str(tmp_path / "cart_docs.parquet"), coerce_timestamps="us")
+    first = {r.cart_id: json.loads(r.content) for r in landing.stream_bronze_carts(spark, str(tmp_path)).collect()}
+    assert first == {1: {"id": 1, "v": "new"}, 9: {"id": 9}}
+    write("landing_files_2.parquet", [
+        (2, "carts", older, "c/0.json", datetime(2026, 1, 3, 5), json.dumps({"carts": [{"id": 1, "v": "old"}, {"id": 2}]})),
+        (3, "carts", older, "c/bad.json", datetime(2026, 1, 3, 6), '{"carts": [{"x": 1}]}'),
+    ])
+    second = {r.cart_id: json.loads(r.content) for r in landing.stream_bronze_carts(spark, str(tmp_path)).collect()}
+    assert second == {1: {"id": 1, "v": "new"}, 2: {"id": 2}, 9: {"id": 9}}
+    home = landing.stream_home(spark, "stream_bronze_carts", str(tmp_path))
+    quarantined = spark.read.parquet(f"{home.root}/quarantine/*").collect()
+    assert [(r.file_id, r.reason) for r in quarantined] == [(3, "record_without_id")]
+    third = {r.cart_id: json.loads(r.content) for r in landing.stream_bronze_carts(spark, str(tmp_path)).collect()}
+    assert third == second
