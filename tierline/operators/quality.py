@@ -247,3 +247,25 @@ class QualityGateFailed(RuntimeError):
         else:
             msg = f"{target}: reject rate {rate} above threshold"
         super().__init__(msg)
+
+
+def spelling_variants(df: DataFrame, col: str) -> DataFrame:
+    """Values of ``col`` that differ only by letter case or surrounding white space.
+
+    One row per stored spelling whose normalised form has two or more
+    spellings, with its row count.  Rows are counted per spelling first (with
+    map-side combine), so the grouping that follows only sees distinct
+    spellings.
+    """
+    from pyspark.sql import Window
+
+    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
+    norm = F.lower(F.regexp_replace(F.col(col), r"^\s+|\s+$", ""))
+    w = Window.partitionBy("normalized")
+    return (
+        counts.withColumn("normalized", norm)
+        .withColumn("spellings", F.count(F.lit(1)).over(w))
+        .where(F.col("spellings") > 1)
+        .select("normalized", F.col(col).alias("variant"), F.col("rows").cast("bigint").alias("rows"),
+                F.col("spellings").cast("bigint").alias("spellings"))
+    )
