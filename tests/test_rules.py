@@ -82,8 +82,13 @@ def test_brand_rate_boundary(spark):
     def products(nulls):
         return spark.createDataFrame([(i, "t", "c", None if i < nulls else "b") for i in range(10)],
                                      "product_id bigint, title string, category string, brand string")
-    assert rules.RULES_BY_NAME["products_brand_completeness"].build({P: products(3)}, rules.Context(AS_OF)).count() == 0
-    out = rules.RULES_BY_NAME["products_brand_completeness"].build({P: products(4)}, rules.Context(AS_OF)).collect()
+    def brand_rule(df):
+        tables = {P: df}
+        rule = rules.RULES_BY_NAME["products_brand_completeness"]
+        return rules.evaluate_one(rule, rules.frames(tables, {"product_stats"}), tables, rules.Context(AS_OF))
+
+    assert brand_rule(products(3)).count() == 0
+    out = brand_rule(products(4)).collect()
     assert len(out) == 1 and "40.0" in out[0].details
 
 

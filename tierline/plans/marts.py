@@ -285,7 +285,7 @@ def accepted_lines(tables: dict, as_of: str) -> DataFrame:
     bad_carts = f["carts"].where(_rejected(f["carts"], rules.CART_RULES, ctx)).select("cart_id")
     products = f["products"]
     bad_rows = products.where(_rejected(products, rules.PRODUCT_RULES, ctx)).select("product_id")
-    dup_skus = rules._sku_unique(tables, ctx).select(F.col("entity_key").alias("sku"))
+    dup_skus = rules.duplicate_skus(tables, ctx).select(F.col("entity_key").alias("sku"))
     bad_sku = products.join(dup_skus, "sku", "left_semi").select("product_id")
     bad_products = bad_rows.unionByName(bad_sku)
     return (

@@ -27,7 +27,6 @@ from tierline.operators.quality import (
     duplicate_keys,
     evaluate_one,
     gate,
-    not_empty,
     run_checks,
     sql_rule,
     summarize,
@@ -69,28 +68,22 @@ def line_key(ctx: Context):
 # --- rules on silver_products ----------------------------------------------------
 
 
-def _brand_completeness(tables: Mapping[str, DataFrame], ctx: Context) -> DataFrame:
-    stats = tables[PRODUCTS].agg(
-        F.count_if(c("brand").isNull()).alias("nulls"), F.count(F.lit(1)).alias("rows")
-    )
-    pct = F.round(c("nulls").cast("decimal(20,0)") * 100 / c("rows").cast("decimal(20,0)"), 1)
-    # Strictly above 30%: nulls / rows > 3 / 10, compared on integers.
-    fired = stats.where((c("rows") > 0) & (c("nulls") * 10 > c("rows") * 3))
-    return violations_frame(
-        fired, "products_brand_completeness", "warning", F.lit(None),
-        F.concat(F.lit("share of NULL brands = "), pct.cast("decimal(4,1)").cast("string"), F.lit("%")),
-    )
+def _brand_rate(ctx: Context):
+    """Share of NULL brands in percent, one decimal, half away from zero."""
+    return F.round(c("null_brands").cast("decimal(20,0)") * 100 / c("rows").cast("decimal(20,0)"), 1)
 
 
-def _sku_unique(tables: Mapping[str, DataFrame], ctx: Context) -> DataFrame:
+def duplicate_skus(tables: Mapping[str, DataFrame], ctx: Context) -> DataFrame:
     skus = tables[PRODUCTS].where(c("sku").isNotNull() & (strip_spaces("sku") != ""))
     return duplicate_keys(skus.select("sku"), ["sku"], "products_sku_unique", "reject")
 
 
 PRODUCT_RULES: list[Rule] = [
-    FrameRule(
-        "products_not_empty", "blocking", PRODUCTS,
-        lambda t, ctx: not_empty(t[PRODUCTS], "products_not_empty", "blocking", "silver_products has no rows"),
+    RowRule(
+        "products_not_empty", "blocking", PRODUCTS, "product_stats",
+        lambda ctx: c("rows") == 0,
+        lambda ctx: F.lit(None),
+        lambda ctx: F.lit("silver_products has no rows"),
     ),
     RowRule(
         "products_mandatory_not_blank", "reject", PRODUCTS, "products",
@@ -98,7 +91,7 @@ PRODUCT_RULES: list[Rule] = [
         product_key,
         lambda ctx: describe(("title", quoted("title")), ("category", quoted("category"))),
     ),
-    FrameRule("products_sku_unique", "reject", PRODUCTS, _sku_unique),
+    FrameRule("products_sku_unique", "reject", PRODUCTS, duplicate_skus),
     RowRule(
         "products_domain_valid", "reject", PRODUCTS, "products",
         lambda ctx: (c("price") < 0)
@@ -132,16 +125,24 @@ PRODUCT_RULES: list[Rule] = [
         product_key,
         lambda ctx: describe(("created", as_text("source_created_at")), ("updated", as_text("source_updated_at"))),
     ),
-    FrameRule("products_brand_completeness", "warning", PRODUCTS, _brand_completeness),
+    RowRule(
+        "products_brand_completeness", "warning", PRODUCTS, "product_stats",
+        # Strictly above 30%: nulls / rows > 3 / 10, compared on integers.
+        lambda ctx: (c("rows") > 0) & (c("null_brands") * 10 > c("rows") * 3),
+        lambda ctx: F.lit(None),
+        lambda ctx: F.concat(F.lit("share of NULL brands = "), _brand_rate(ctx).cast("decimal(4,1)").cast("string"), F.lit("%")),
+    ),
 ]
 
 
 # --- rules on silver_carts -------------------------------------------------------
 
 CART_RULES: list[Rule] = [
-    FrameRule(
-        "carts_not_empty", "blocking", CARTS,
-        lambda t, ctx: not_empty(t[CARTS], "carts_not_empty", "blocking", "silver_carts has no rows"),
+    RowRule(
+        "carts_not_empty", "blocking", CARTS, "cart_stats",
+        lambda ctx: c("rows") == 0,
+        lambda ctx: F.lit(None),
+        lambda ctx: F.lit("silver_carts has no rows"),
     ),
     RowRule(
         "carts_amounts_non_negative", "reject", CARTS, "carts",
@@ -237,14 +238,29 @@ RULES_BY_NAME: dict[str, Rule] = {r.name: r for r in RULES}
 RULES_BY_TARGET: dict[str, list[Rule]] = {t: [r for r in RULES if r.target == t] for t in TARGETS}
 
 
+STATS_FRAMES = {"product_stats", "cart_stats", "line_stats"}
+
+
 def frames(tables: Mapping[str, DataFrame], needed: set[str] | None = None) -> dict[str, DataFrame]:
-    """Frames row rules run on, built lazily (only those ``needed``)."""
-    needed = needed or {"products", "carts", "lines", "cart_totals"}
+    """Frames row rules run on, built only when ``needed``.
+
+    ``*_stats`` frames are one-row table statistics (row counts, NULL
+    brands): emptiness, completeness and the gate's denominators all come
+    from them.  The line count is summed from the per-cart totals that
+    reconciliation needs anyway, so the line table is aggregated once.
+    """
+    needed = needed or {"products", "carts", "lines", "cart_totals", *STATS_FRAMES}
     out: dict[str, DataFrame] = {}
     if "products" in needed:
         out["products"] = tables[PRODUCTS]
     if "carts" in needed:
         out["carts"] = tables[CARTS]
+    if "product_stats" in needed:
+        out["product_stats"] = tables[PRODUCTS].agg(
+            F.count(F.lit(1)).alias("rows"), F.count_if(c("brand").isNull()).alias("null_brands")
+        )
+    if "cart_stats" in needed:
+        out["cart_stats"] = tables[CARTS].agg(F.count(F.lit(1)).alias("rows"))
     if "lines" in needed:
         # One row per line whatever the dimension tables hold: each side is
         # reduced to one row per key before the left joins.
@@ -257,43 +273,58 @@ def frames(tables: Mapping[str, DataFrame], needed: set[str] | None = None) -> d
         out["lines"] = (
             tables[ITEMS].join(product_ids, "product_id", "left").join(headers, "cart_id", "left")
         )
-    if "cart_totals" in needed:
-        sums = tables[ITEMS].groupBy("cart_id").agg(
-            F.sum("line_total").alias("lines_total"), F.sum("quantity").alias("lines_quantity")
+    if needed & {"cart_totals", "line_stats"}:
+        per_cart = tables[ITEMS].groupBy("cart_id").agg(
+            F.sum("line_total").alias("lines_total"),
+            F.sum("quantity").alias("lines_quantity"),
+            F.count(F.lit(1)).alias("lines"),
         )
         out["cart_totals"] = tables[CARTS].select("cart_id", "total", "total_quantity").join(
-            sums, "cart_id", "inner"
+            per_cart.where(c("cart_id").isNotNull()), "cart_id", "inner"
         )
+        out["line_stats"] = per_cart.agg(F.coalesce(F.sum("lines"), F.lit(0)).alias("rows"))
     return out
 
 
+STATS_OF = {PRODUCTS: "product_stats", CARTS: "cart_stats", ITEMS: "line_stats"}
+
+
 def load_silver(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     """The three silver tables from the input folder, keyed by silver name."""
     return {t: read_input(spark, base, src) for t, src in SILVER_INPUTS.items()}
 
 
-def check(tables: Mapping[str, DataFrame], target: str, as_of: str, rules: list[Rule] | None = None) -> DataFrame:
+def _needed(rules: list[Rule]) -> set[str]:
+    return {r.frame for r in rules if isinstance(r, RowRule)}
+
+
+def check(tables: Mapping[str, DataFrame], target: str, as_of: str, rules: list[Rule] | None = None,
+          built: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """All violations of one table's rule set, with ``target_table``."""
     rules = RULES_BY_TARGET[target] if rules is None else rules
-    needed = {r.frame for r in rules if isinstance(r, RowRule)}
-    v = run_checks(rules, frames(tables, needed), tables, Context(as_of))
+    fr = built if built is not None else frames(tables, _needed(rules))
+    v = run_checks(rules, fr, tables, Context(as_of))
     return v.withColumn("target_table", F.lit(target))
 
 
-def check_all(tables: Mapping[str, DataFrame], as_of: str, extra: list[Rule] | None = None) -> DataFrame:
+def check_all(tables: Mapping[str, DataFrame], as_of: str, extra: list[Rule] | None = None,
+              built: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Violations of every rule on every table."""
+    fr = built if built is not None else frames(tables)
     out = None
     for t in TARGETS:
         rules = RULES_BY_TARGET[t] + [r for r in (extra or []) if r.target == t]
-        v = check(tables, t, as_of, rules)
+        v = check(tables, t, as_of, rules, fr)
         out = v if out is None else out.unionByName(v)
     return out
 
 
-def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+def row_counts(tables: Mapping[str, DataFrame], built: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """Rows per checked table, from the one-row statistics frames."""
+    fr = built if built is not None else frames(tables, set(STATS_FRAMES))
     out = None
     for t in TARGETS:
-        n = tables[t].groupBy().count().select(F.lit(t).alias("target_table"), F.col("count").alias("total_rows"))
+        n = fr[STATS_OF[t]].select(F.lit(t).alias("target_table"), F.col("rows").cast("bigint").alias("total_rows"))
         out = n if out is None else out.unionByName(n)
     return out
 
@@ -398,7 +429,8 @@ def check_cart_items_quality(spark: SparkSession, base: str, run_id: str = DEFAU
 
 
 def quality_summary_of(tables: Mapping[str, DataFrame], as_of: str) -> DataFrame:
-    return summarize(check_all(tables, as_of), row_counts(tables), TARGETS)
+    fr = frames(tables)
+    return summarize(check_all(tables, as_of, built=fr), row_counts(tables, fr), TARGETS)
 
 
 def quality_summary(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -412,8 +444,9 @@ def quality_gate(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF,
     """Pass or fail per silver table, with the blocking rules that fired."""
     configure(spark)
     tables = load_silver(spark, base)
-    v = check_all(tables, as_of)
-    verdict = gate(summarize(v, row_counts(tables), TARGETS), blocking_rules(v), threshold)
+    fr = frames(tables)
+    v = check_all(tables, as_of, built=fr)
+    verdict = gate(summarize(v, row_counts(tables, fr), TARGETS), blocking_rules(v), threshold)
     return verdict.select("target_table", "verdict", "blocking_rules")
 
 
