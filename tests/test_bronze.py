@@ -92,6 +92,7 @@ def test_bad_run_fails_and_writes_no_bronze(spark):
     with pytest.raises(bronze.BronzeLoadFailed):
         bronze.ingest_run(spark, files, current, "products", RUN2, "2026-01-02 06:00:00", wh)
     assert not wh.exists("bronze_products", RUN2)
+    assert not wh.exists("bronze_staging", "products", RUN2) and not wh.exists("landing_archive", "products", RUN2)
 
 
 def test_rebuild_skips_failing_runs(spark):
@@ -149,3 +150,10 @@ def test_read_envelopes_keeps_zero_byte_files(spark, tmp_path):
     assert got == {"a.json": '{"products": [{"id": 1, "title": "Lampe à poser"}]}', "empty.json": ""}
     verdicts = {r.file_name: r.reason for r in classify(df).collect()}
     assert verdicts == {"a.json": None, "empty.json": "blank"}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_volume_gate_matches_reference_sql(spark, scale):
+    base = data_dir(scale)
+    got = bronze.bronze_volume_gate(spark, base).collect()
+    assert rows(got) == rows(duck(base).execute(bronze.BRONZE_VOLUME_GATE_SQL).fetchall())

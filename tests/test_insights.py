@@ -66,3 +66,13 @@ def test_recommendations_skip_owned_products_and_rank_top_k(spark, sf001):
     assert recs.join(owned, ["user_id", "product_id"]).count() == 0
     assert recs.groupBy("user_id").count().where("count > 3").count() == 0
     assert recs.where(F.col("rank") < 1).count() == 0 and recs.count() > 0
+
+
+@pytest.mark.parametrize("job,sql", [
+    (insights.heavy_hitter_products, insights.HEAVY_HITTER_PRODUCTS_SQL),
+    (insights.frequent_product_pairs, insights.FREQUENT_PRODUCT_PAIRS_SQL),
+])
+def test_exact_insights_match_reference_sql(spark, sf001, job, sql):
+    from conftest import duck, rows
+
+    assert rows(job(spark, sf001).collect()) == rows(duck(sf001).execute(sql).fetchall())

@@ -113,3 +113,29 @@ def test_strict_mart_excludes_quarantined_rows(spark, sf001):
     from tierline.plans import gold
     loose = {r.category: r.ca_brut for r in gold.gold_sales_by_category(spark, sf001).collect()}
     assert sum(strict.values()) < sum(loose.values())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", [
+    (marts.product_reviews, marts.PRODUCT_REVIEWS_SQL),
+    (marts.fact_cart_items, marts.FACT_CART_ITEMS_SQL),
+    (marts.incremental_products, marts.INCREMENTAL_PRODUCTS_SQL),
+])
+def test_document_marts_match_reference_sql(spark, scale, job, sql):
+    base = data_dir(scale)
+    assert rows(job(spark, base).collect()) == rows(duck(base).execute(sql).fetchall())
+
+
+def test_product_history_matches_reference_sql(spark, sf001):
+    got = marts.products_scd2(spark, sf001).drop("product_sk")
+    assert got.count() > 0
+    assert rows(got.collect()) == rows(duck(sf001).execute(marts.PRODUCT_HISTORY_SQL).fetchall())
+
+
+def test_dim_user_matches_reference_sql(spark, sf001):
+    sql = """
+    WITH u AS (SELECT user_id, cart_id FROM shop_carts UNION ALL SELECT user_id, NULL FROM shop_cart_lines)
+    SELECT user_id, CAST(count(DISTINCT cart_id) AS BIGINT) AS carts FROM u WHERE user_id IS NOT NULL GROUP BY user_id
+    """
+    got = marts.dim_user(spark, sf001).drop("user_sk")
+    assert rows(got.collect()) == rows(duck(sf001).execute(sql).fetchall())

@@ -43,10 +43,13 @@ def heavy_hitters(df: DataFrame, col: str, min_share: float) -> DataFrame:
 
     Counts are exact; the threshold is compared on integers.
     """
+    from fractions import Fraction
+
     total = df.count()
     if total == 0:
         return df.sparkSession.createDataFrame([], f"{col} {dict(df.dtypes)[col]}, approx_share double")
-    need = math.ceil(total * min_share - 1e-9)
+    share = Fraction(str(min_share))
+    need = math.ceil(Fraction(total) * share)
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
     return counts.where(F.col("n") >= need).select(
         col, (F.col("n").cast("double") / F.lit(float(total))).alias("approx_share")
@@ -61,7 +64,7 @@ def frequent_pairs(baskets: DataFrame, basket: str, item: str, min_baskets: int)
     themselves on the basket id.  Each basket only pairs its own frequent
     items, and adaptive execution splits an oversized basket's partition.
     """
-    distinct = baskets.select(basket, item).where(F.col(item).isNotNull()).distinct()
+    distinct = baskets.select(basket, item).where(F.col(basket).isNotNull() & F.col(item).isNotNull()).distinct()
     frequent = distinct.groupBy(item).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_baskets)
     kept = distinct.join(frequent.select(item), item, "left_semi")
     a = kept.select(F.col(basket), F.col(item).alias("item_a"))

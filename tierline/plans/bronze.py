@@ -86,8 +86,10 @@ def ingest_run(
 ) -> DataFrame:
     """Load one run's landed files of an entity into its bronze table.
 
-    Validates every envelope and id first; a bad run raises
-    ``BronzeLoadFailed`` and writes no bronze version.  The run's bodies are
+    The run's files are parsed once and staged; every envelope and id is
+    validated from the staged rows.  A bad run raises ``BronzeLoadFailed``
+    and leaves nothing behind: the staging and archive folders this call
+    wrote are removed and no bronze version is written.  The run's bodies are
     archived for replay (unless they are read from the archive), the staged
     record count is reported, and the new
     bronze table is written as version ``run_id`` and returned.
@@ -103,6 +105,9 @@ def ingest_run(
         F.count("position").alias("records"),
     ).collect()[0]
     if stats["bad_files"] or stats["bad_ids"]:
+        warehouse.remove(STAGED.name, entity, run_id)
+        if archive:
+            warehouse.remove(ARCHIVE.name, entity, run_id)
         raise BronzeLoadFailed(
             f"{entity} run {run_id}: {stats['bad_files']} bad files, {stats['bad_ids']} records without integer id"
         )
@@ -314,3 +319,18 @@ SELECT file_id, entity, run_id, CAST(landed_at AS TIMESTAMP) AS landed_at,
 FROM s
 WHERE scheduled IS NOT NULL AND epoch_us(landed_at) - epoch_us(scheduled) > CAST(86400 AS BIGINT) * 1000000
 """
+
+BRONZE_VOLUME_GATE_SQL = """
+WITH rc AS (""" + RUN_RECORD_COUNTS_SQL + """),
+g AS (
+  SELECT run_id, entity, distinct_ids AS volume,
+         lag(distinct_ids) OVER (PARTITION BY entity ORDER BY run_id) AS previous_volume
+  FROM rc
+), d AS (
+  SELECT *, CASE WHEN previous_volume > 0 THEN abs(volume - previous_volume) / previous_volume END AS drift
+  FROM g
+), r AS (
+  SELECT *, CASE WHEN volume = 0 THEN 'empty' WHEN drift > 0.5 THEN 'drift' END AS reason FROM d
+)
+SELECT run_id, entity, volume, previous_volume, drift, reason FROM r WHERE reason IS NOT NULL
+"""

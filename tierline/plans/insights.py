@@ -52,7 +52,7 @@ def heavy_hitter_products(spark: SparkSession, base: str, min_share: float = 0.0
 
 def product_pairs(lines: DataFrame, min_carts: int) -> DataFrame:
     """Product pairs bought together in at least ``min_carts`` carts, with support."""
-    carts = lines.select("cart_id").distinct().count()
+    carts = lines.agg(F.count_distinct("cart_id").alias("n")).collect()[0]["n"]
     pairs = frequent_pairs(lines, "cart_id", "product_id", min_carts)
     return pairs.select(
         F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"),
@@ -126,3 +126,21 @@ def product_recommendations(spark: SparkSession, base: str, k: int = 10, min_car
     )
     model = model.join(known.withColumnRenamed("product_id", "other_id"), "other_id", "left_semi")
     return recommend(lines, model, k)
+
+
+# Reference SQL (DuckDB) for the exact insight queries, over the same tables.
+HEAVY_HITTER_PRODUCTS_SQL = """
+WITH c AS (SELECT product_id, count(*) AS n FROM shop_cart_lines GROUP BY product_id),
+t AS (SELECT count(*) AS total FROM shop_cart_lines)
+SELECT product_id, n / total AS approx_share FROM c, t WHERE n * 100 >= total
+"""
+
+FREQUENT_PRODUCT_PAIRS_SQL = """
+WITH b AS (SELECT DISTINCT cart_id, product_id FROM shop_cart_lines
+           WHERE cart_id IS NOT NULL AND product_id IS NOT NULL),
+n AS (SELECT count(DISTINCT cart_id) AS carts FROM shop_cart_lines),
+p AS (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS carts
+      FROM b x JOIN b y ON x.cart_id = y.cart_id AND x.product_id < y.product_id
+      GROUP BY 1, 2 HAVING count(*) >= 20)
+SELECT p.product_a, p.product_b, CAST(p.carts AS BIGINT) AS carts, p.carts / n.carts AS support FROM p, n
+"""

@@ -25,6 +25,7 @@ from tierline.plans.model import (
     SILVER_PRODUCTS,
 )
 from tierline.plans.silver import (
+    MERGE_CART_LINES_SQL,
     PRODUCT_SCHEMA,
     exploded_lines,
     merge_lines,
@@ -450,3 +451,82 @@ GOLD_SALES_BY_CATEGORY_STRICT_SQL = _on_kept(gold.SALES_BY_CATEGORY_SQL.replace(
 GOLD_TOP_PRODUCTS_STRICT_SQL = _on_kept(
     gold.TOP_PRODUCTS_SQL.replace("FROM (\nSELECT", "FROM (SELECT", 1)
 )
+
+
+PRODUCT_REVIEWS_SQL = """
+SELECT CAST(json_extract_string(content, '$.id') AS BIGINT) AS product_id,
+       CAST(u.pos - 1 AS INTEGER) AS position,
+       CAST(json_extract_string(u.r, '$.rating') AS INTEGER) AS rating,
+       json_extract_string(u.r, '$.comment') AS comment,
+       json_extract_string(u.r, '$.reviewerName') AS reviewer_name,
+       json_extract_string(u.r, '$.reviewerEmail') AS reviewer_email,
+       CAST(CAST(json_extract_string(u.r, '$.date') AS TIMESTAMPTZ) AS TIMESTAMP) AS review_at
+FROM product_docs,
+     unnest(CAST(coalesce(json_extract(content, '$.reviews'), '[]') AS JSON[])) WITH ORDINALITY AS u(r, pos)
+"""
+
+
+def _landed_products_sql() -> str:
+    from tierline.plans.bronze import LANDED_RECORDS_SQL
+
+    return LANDED_RECORDS_SQL + """
+, t AS (
+  SELECT run_id, landed_at, file_name, position,
+         CAST(json_extract_string(rec, '$.id') AS BIGINT) AS product_id,
+         json_extract_string(rec, '$.title') AS title,
+         json_extract_string(rec, '$.category') AS category,
+         json_extract_string(rec, '$.brand') AS brand,
+         json_extract_string(rec, '$.sku') AS sku,
+         CAST(json_extract_string(rec, '$.price') AS DECIMAL(10,2)) AS price,
+         CAST(json_extract_string(rec, '$.discountPercentage') AS DECIMAL(5,2)) AS discount_percentage,
+         CAST(json_extract_string(rec, '$.rating') AS DECIMAL(3,2)) AS rating,
+         CAST(json_extract_string(rec, '$.stock') AS INTEGER) AS stock,
+         json_extract_string(rec, '$.availabilityStatus') AS availability_status,
+         CAST(json_extract_string(rec, '$.minimumOrderQuantity') AS INTEGER) AS minimum_order_quantity,
+         CAST(CAST(json_extract_string(rec, '$.meta.createdAt') AS TIMESTAMPTZ) AS TIMESTAMP) AS source_created_at,
+         CAST(CAST(json_extract_string(rec, '$.meta.updatedAt') AS TIMESTAMPTZ) AS TIMESTAMP) AS source_updated_at
+  FROM ids WHERE entity = 'products'
+)
+"""
+
+
+# Product history without its free surrogate key (tests compare the rest).
+PRODUCT_HISTORY_SQL = _landed_products_sql() + """
+, f AS (
+  SELECT *, row_number() OVER w AS rn, lag(title) OVER w AS pt, lag(category) OVER w AS pc,
+         lag(brand) OVER w AS pb, lag(price) OVER w AS pp
+  FROM t WHERE product_id IS NOT NULL
+  WINDOW w AS (PARTITION BY product_id ORDER BY run_id, landed_at, file_name, position)
+), versions AS (
+  SELECT * FROM f
+  WHERE rn = 1 OR title IS DISTINCT FROM pt OR category IS DISTINCT FROM pc
+     OR brand IS DISTINCT FROM pb OR price IS DISTINCT FROM pp
+)
+SELECT product_id,
+       CAST(row_number() OVER w AS INTEGER) AS version, title, category, brand, price,
+       landed_at AS valid_from, lead(landed_at) OVER w AS valid_to, lead(landed_at) OVER w IS NULL AS is_current
+FROM versions
+WINDOW w AS (PARTITION BY product_id ORDER BY run_id, landed_at, file_name, position)
+"""
+
+FACT_CART_ITEMS_SQL = f"""
+WITH sc AS ({PRODUCT_HISTORY_SQL.replace("landed_at AS valid_from", "CAST(landed_at AS TIMESTAMP) AS valid_from").replace("lead(landed_at) OVER w AS valid_to", "CAST(lead(landed_at) OVER w AS TIMESTAMP) AS valid_to")}),
+ml AS ({MERGE_CART_LINES_SQL}),
+ld AS (SELECT CAST(json_extract_string(content, '$.id') AS BIGINT) AS cart_id, max(loaded_at) AS at
+       FROM cart_docs GROUP BY 1)
+SELECT ml.cart_id, ml.product_id, ml.user_id,
+       CAST(strftime(ld.at, '%Y%m%d') AS INTEGER) AS date_key,
+       (SELECT max(sc.version) FROM sc WHERE sc.product_id = ml.product_id AND sc.valid_from <= ld.at
+          AND (sc.valid_to IS NULL OR ld.at < sc.valid_to)) AS product_version,
+       ml.quantity, ml.line_total, ml.line_discounted_total
+FROM ml LEFT JOIN ld ON ml.cart_id = ld.cart_id
+"""
+
+INCREMENTAL_PRODUCTS_SQL = _landed_products_sql() + """
+SELECT product_id, title, category, brand, sku, price, discount_percentage, rating, stock,
+       availability_status, minimum_order_quantity, source_created_at, source_updated_at
+FROM t
+WHERE source_updated_at > TIMESTAMP '2025-09-01 00:00:00'
+QUALIFY row_number() OVER (PARTITION BY product_id
+                           ORDER BY run_id DESC, landed_at DESC, file_name DESC, position DESC) = 1
+"""

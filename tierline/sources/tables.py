@@ -168,6 +168,15 @@ class Warehouse:
             assert_unique_keys(written, spec)
         return written
 
+    def remove(self, table: str, *parts: str) -> None:
+        """Delete one version folder.  Only for folders the caller wrote itself
+        in the same job (e.g. staging of a run that then failed validation)."""
+        jvm = self.spark._jvm
+        jpath = jvm.org.apache.hadoop.fs.Path(self.path(table, *parts))
+        fs = jpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if fs.exists(jpath):
+            fs.delete(jpath, True)
+
     def write_text(self, df: DataFrame, table: str, *parts: str) -> str:
         """Replace one version of a single-column text table (archived payloads)."""
         path = self.path(table, *parts)
