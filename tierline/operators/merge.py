@@ -15,6 +15,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierline.sources.tables import unique_checked
+
 
 def upsert(
     target: DataFrame,
@@ -25,6 +27,7 @@ def upsert(
     update: Iterable[str] | None = None,
     stamp_col: str | None = None,
     stamp: Column | None = None,
+    check_unique: bool = True,
 ) -> DataFrame:
     """Merge ``source`` into ``target`` by ``keys``.
 
@@ -33,6 +36,9 @@ def upsert(
     - A key in both takes the columns listed in ``update`` (all when None)
       from the source and keeps the others from the target.
     - ``stamp_col`` is set to ``stamp`` on every inserted or matched row.
+
+    With ``check_unique`` (the default) the job fails if either side repeats
+    a key; the check rides on the join's own partitioning by the key.
     """
     keys = list(keys)
     columns = list(columns or target.columns)
@@ -50,6 +56,9 @@ def upsert(
         *[F.col(c).alias(f"s__{c}") for c in values if c in src_cols],
         F.lit(True).alias("s__present"),
     )
+    if check_unique:
+        t = unique_checked(t, keys, "upsert target")
+        s = unique_checked(s, keys, "upsert source")
     joined = t.join(s, keys, "full")
     in_s = F.col("s__present").isNotNull()
     in_t = F.col("t__present").isNotNull()

@@ -96,13 +96,11 @@ def load_silver(
     """Build and write the three silver tables from the new bronze tables."""
     return {
         rules.PRODUCTS: warehouse.write(
-            merge_products(state["silver_products"], bronze["bronze_products"], as_of), SILVER_PRODUCTS, run_id,
-            check_keys=True),
+            merge_products(state["silver_products"], bronze["bronze_products"], as_of), SILVER_PRODUCTS, run_id),
         rules.CARTS: warehouse.write(
-            merge_carts(state["silver_carts"], bronze["bronze_carts"], as_of), SILVER_CARTS, run_id, check_keys=True),
+            merge_carts(state["silver_carts"], bronze["bronze_carts"], as_of), SILVER_CARTS, run_id),
         rules.ITEMS: warehouse.write(
-            merge_cart_items(state["silver_cart_items"], bronze["bronze_carts"], as_of), SILVER_CART_ITEMS, run_id,
-            check_keys=True),
+            merge_cart_items(state["silver_cart_items"], bronze["bronze_carts"], as_of), SILVER_CART_ITEMS, run_id),
     }
 
 

@@ -177,7 +177,7 @@ def merge_cart_lines_job(spark: SparkSession, base: str) -> DataFrame:
 def _build(spark: SparkSession, base: str, merge, current: str, docs: str, spec, as_of: str, run_id: str) -> DataFrame:
     configure(spark)
     merged = merge(read_input(spark, base, current), read_documents(spark, base, docs), as_of)
-    return Warehouse(spark, warehouse_root(spark)).write(merged, spec, run_id, check_keys=True)
+    return Warehouse(spark, warehouse_root(spark)).write(merged, spec, run_id)
 
 
 def build_silver_products(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF,

@@ -88,17 +88,38 @@ def safe_name(value: str) -> str:
 
 
 def required_checked(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Make the scan fail on a NULL in a required column."""
-    cols: list[Column] = []
-    for name in df.columns:
-        col = F.col(name)
-        if name in spec.required:
-            col = F.when(
-                col.isNull(),
-                F.raise_error(F.lit(f"{spec.name}: NULL in required column {name}")),
-            ).otherwise(col)
-        cols.append(col.alias(name))
-    return df.select(*cols)
+    """Make the job fail on a NULL in a required column.
+
+    Written as a filter that raises, so the columns keep their identity and
+    any partitioning by them stays visible to the operators above.
+    """
+    required = [c for c in spec.required if c in df.columns]
+    if not required:
+        return df
+    ok = None
+    for name in required:
+        err = F.raise_error(F.lit(f"{spec.name}: NULL in required column {name}"))
+        ok = F.when(F.col(name).isNull(), err) if ok is None else ok.when(F.col(name).isNull(), err)
+    return df.where(ok.otherwise(F.lit(True)))
+
+
+def unique_checked(df: DataFrame, keys, label: str) -> DataFrame:
+    """Make the job fail when two rows of ``df`` share a key.
+
+    A count over a window partitioned by the key.  Placed right below a join
+    or aggregation on the same key, the window's hash partitioning and sort
+    are the ones that operator needs anyway, so the check adds no shuffle.
+    """
+    from pyspark.sql import Window
+
+    keys = list(keys)
+    counted = df.withColumn("__copies", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    ok = F.when(
+        F.col("__copies") > 1, F.raise_error(F.lit(f"{label}: key {keys} is not unique"))
+    ).otherwise(F.lit(True))
+    # A filter keeps the key columns as they are, so the partitioning by key
+    # stays visible to the join above.
+    return counted.where(ok).drop("__copies")
 
 
 def assert_unique_keys(df: DataFrame, spec: TableSpec) -> None:
@@ -157,15 +178,16 @@ class Warehouse:
     ) -> DataFrame:
         """Enforce constraints, replace one version, and return it read back.
 
-        Required columns are checked while writing; with ``check_keys`` the
-        key is checked on the written files, so the input is computed once.
+        Required columns are checked while writing.  ``check_keys`` also
+        checks the key on the written files (one shuffle of the key columns
+        only); tables built by ``upsert`` are already checked inside the merge.
         """
         out = required_checked(spec.conform(df), spec)
         path = self.path(spec.name, *parts)
         out.write.mode("overwrite").parquet(path)
         written = self.spark.read.schema(spec.schema).parquet(path)
         if check_keys:
-            assert_unique_keys(written, spec)
+            assert_unique_keys(written.select(*spec.keys), spec)
         return written
 
     def remove(self, table: str, *parts: str) -> None:
