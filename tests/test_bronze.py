@@ -113,7 +113,7 @@ def test_rebuild_skips_failing_runs(spark):
     (bronze.run_record_counts, bronze.RUN_RECORD_COUNTS_SQL),
     (bronze.late_files, bronze.LATE_FILES_SQL),
 ])
-def test_landing_reports_match_reference_sql(spark, scale, job, sql):
+def test_landing_reports_match_check_sql(spark, scale, job, sql):
     base = data_dir(scale)
     assert rows(job(spark, base).collect()) == rows(duck(base).execute(sql).fetchall())
 
@@ -153,7 +153,7 @@ def test_read_envelopes_keeps_zero_byte_files(spark, tmp_path):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_volume_gate_matches_reference_sql(spark, scale):
+def test_volume_gate_matches_check_sql(spark, scale):
     base = data_dir(scale)
     got = bronze.bronze_volume_gate(spark, base).collect()
     assert rows(got) == rows(duck(base).execute(bronze.BRONZE_VOLUME_GATE_SQL).fetchall())

@@ -49,7 +49,7 @@ def test_null_revenue_ranks_first_and_zero_gross_gives_null_discount(spark):
     (gold.gold_top_products, gold.TOP_PRODUCTS_SQL),
     (gold.product_sales_job, gold.PRODUCT_SALES_SQL),
 ])
-def test_marts_match_reference_sql(spark, scale, job, sql):
+def test_marts_match_check_sql(spark, scale, job, sql):
     from conftest import data_dir
 
     base = data_dir(scale)

@@ -72,7 +72,7 @@ def test_recommendations_skip_owned_products_and_rank_top_k(spark, sf001):
     (insights.heavy_hitter_products, insights.HEAVY_HITTER_PRODUCTS_SQL),
     (insights.frequent_product_pairs, insights.FREQUENT_PRODUCT_PAIRS_SQL),
 ])
-def test_exact_insights_match_reference_sql(spark, sf001, job, sql):
+def test_exact_insights_match_check_sql(spark, sf001, job, sql):
     from conftest import duck, rows
 
     assert rows(job(spark, sf001).collect()) == rows(duck(sf001).execute(sql).fetchall())

@@ -20,7 +20,7 @@ from tierline.plans.model import LANDING
     (marts.gold_sales_by_category_strict, marts.GOLD_SALES_BY_CATEGORY_STRICT_SQL),
     (marts.gold_top_products_strict, marts.GOLD_TOP_PRODUCTS_STRICT_SQL),
 ])
-def test_marts_match_reference_sql(spark, scale, job, sql):
+def test_marts_match_check_sql(spark, scale, job, sql):
     base = data_dir(scale)
     assert rows(job(spark, base).collect()) == rows(duck(base).execute(sql).fetchall())
 
@@ -121,18 +121,18 @@ def test_strict_mart_excludes_quarantined_rows(spark, sf001):
     (marts.fact_cart_items, marts.FACT_CART_ITEMS_SQL),
     (marts.incremental_products, marts.INCREMENTAL_PRODUCTS_SQL),
 ])
-def test_document_marts_match_reference_sql(spark, scale, job, sql):
+def test_document_marts_match_check_sql(spark, scale, job, sql):
     base = data_dir(scale)
     assert rows(job(spark, base).collect()) == rows(duck(base).execute(sql).fetchall())
 
 
-def test_product_history_matches_reference_sql(spark, sf001):
+def test_product_history_matches_check_sql(spark, sf001):
     got = marts.products_scd2(spark, sf001).drop("product_sk")
     assert got.count() > 0
     assert rows(got.collect()) == rows(duck(sf001).execute(marts.PRODUCT_HISTORY_SQL).fetchall())
 
 
-def test_dim_user_matches_reference_sql(spark, sf001):
+def test_dim_user_matches_check_sql(spark, sf001):
     sql = """
     WITH u AS (SELECT user_id, cart_id FROM shop_carts UNION ALL SELECT user_id, NULL FROM shop_cart_lines)
     SELECT user_id, CAST(count(DISTINCT cart_id) AS BIGINT) AS carts FROM u WHERE user_id IS NOT NULL GROUP BY user_id

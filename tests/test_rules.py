@@ -119,7 +119,7 @@ def test_user_sql_rule_shape_is_checked(spark, clean):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_rule_keys_match_reference_sql(spark, scale):
+def test_rule_keys_match_check_sql(spark, scale):
     base = data_dir(scale)
     got = rules.check_all(rules.load_silver(spark, base), rules.DEFAULT_AS_OF)
     exp = duck(base).execute(rules.RULE_KEYS_SQL + " SELECT * FROM v").fetchall()
@@ -131,7 +131,7 @@ def test_rule_keys_match_reference_sql(spark, scale):
     (rules.quality_gate, rules.QUALITY_GATE_SQL),
     (rules.rule_results, rules.RULE_RESULTS_SQL),
 ])
-def test_summary_gate_and_results_match_reference_sql(spark, sf001, job, sql):
+def test_summary_gate_and_results_match_check_sql(spark, sf001, job, sql):
     assert rows(job(spark, sf001).collect()) == rows(duck(sf001).execute(sql).fetchall())
 
 

@@ -92,7 +92,7 @@ def test_merged_sums_equal_exploded_sums(spark, sf001):
     (s.build_silver_carts, s.BUILD_SILVER_CARTS_SQL),
     (s.build_silver_cart_items, s.BUILD_SILVER_CART_ITEMS_SQL),
 ])
-def test_silver_matches_reference_sql(spark, scale, job, sql):
+def test_silver_matches_check_sql(spark, scale, job, sql):
     base = data_dir(scale)
     assert rows(job(spark, base).collect()) == rows(duck(base).execute(sql).fetchall())
 

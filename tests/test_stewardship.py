@@ -16,6 +16,6 @@ def test_variants_group_case_and_space_spellings(spark):
     (stewardship.category_variants, stewardship.CATEGORY_VARIANTS_SQL),
     (stewardship.sku_variants, stewardship.SKU_VARIANTS_SQL),
 ])
-def test_reports_match_reference_sql(spark, scale, job, sql):
+def test_reports_match_check_sql(spark, scale, job, sql):
     base = data_dir(scale)
     assert rows(job(spark, base).collect()) == rows(duck(base).execute(sql).fetchall())

@@ -262,7 +262,7 @@ def late_files(spark: SparkSession, base: str, max_delay_seconds: int = 86_400)
     return late_files_of(read_documents(spark, base, "landing_files"), max_delay_seconds)
 
 
-# Reference SQL (DuckDB) for the landing reports above, over the same input
+# Check SQL (DuckDB) for the landing reports above, over the same input
 # tables.  DuckDB's JSON reader is independent of Spark's, which makes it a
 # useful second opinion on the envelope verdicts.
 ENVELOPE_VERDICTS_SQL = """

@@ -125,7 +125,7 @@ def product_sales_job(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the marts above, over the same input tables.
+# Check SQL (DuckDB) for the marts above, over the same input tables.
 # Ratios are computed on integer cents, rounding half away from zero, so the
 # check does not depend on how an engine divides decimals.
 SALES_BY_CATEGORY_SQL = """

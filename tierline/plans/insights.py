@@ -128,7 +128,7 @@ def product_recommendations(spark: SparkSession, base: str, k: int = 10, min_car
     return recommend(lines, model, k)
 
 
-# Reference SQL (DuckDB) for the exact insight queries, over the same tables.
+# Check SQL (DuckDB) for the exact insight queries, over the same tables.
 HEAVY_HITTER_PRODUCTS_SQL = """
 WITH c AS (SELECT product_id, count(*) AS n FROM shop_cart_lines GROUP BY product_id),
 t AS (SELECT count(*) AS total FROM shop_cart_lines)

@@ -381,7 +381,7 @@ def product_reviews(spark: SparkSession, base: str) -> DataFrame:
     return reviews_of(read_documents(spark, base, "product_docs"))
 
 
-# Reference SQL (DuckDB) for the marts above, over the same input tables.
+# Check SQL (DuckDB) for the marts above, over the same input tables.
 ORPHAN_LINE_REVENUE_SQL = """
 WITH f AS (
   SELECT l.*, NOT EXISTS (SELECT 1 FROM shop_products p WHERE p.product_id = l.product_id) AS orphan

@@ -603,7 +603,7 @@ def items_user_matches_cart(spark: SparkSession, base: str, as_of: str = DEFAULT
     return rule_violations(spark, base, "items_user_matches_cart", as_of)
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------
+# --- check SQL (DuckDB) ------------------------------------------------------
 # The violations of all 21 rules as (target_table, rule_name, severity,
 # entity_key), over the input tables named as views, at the default instant.
 # Details are free text and are not compared.

@@ -198,7 +198,7 @@ def build_silver_cart_items(spark: SparkSession, base: str, as_of: str = DEFAULT
     return _build(spark, base, merge_cart_items, "shop_cart_lines", "cart_docs", SILVER_CART_ITEMS, as_of, run_id)
 
 
-# Reference SQL (DuckDB) for the typed projections, reading the same documents
+# Check SQL (DuckDB) for the typed projections, reading the same documents
 # with DuckDB's own JSON functions.  Text leaves are cast the same way: decimals
 # round half away from zero, instants honour their offsets.
 PROJECT_PRODUCTS_SQL = """

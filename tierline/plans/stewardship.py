@@ -38,7 +38,7 @@ def sku_variants(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the two reports.
+# Check SQL (DuckDB) for the two reports.
 CATEGORY_VARIANTS_SQL = """
 WITH c AS (
   SELECT category AS variant, count(*) AS rows,
