@@ -112,3 +112,23 @@ def test_stream_resumes_and_late_older_run_never_wins(spark, tmp_path):
     assert [(r.file_id, r.reason) for r in quarantined] == [(3, "record_without_id")]
     third = {r.cart_id: json.loads(r.content) for r in landing.stream_bronze_carts(spark, str(tmp_path)).collect()}
     assert third == second
+
+
+def test_resuming_a_stopped_day_ends_as_one_clean_run(spark, tmp_path):
+    from tierline.plans.model import QUALITY_CHECK_LOG
+
+    base = hand_folder(spark)
+    landing_df = spark.read.parquet(os.path.join(base, "landing_files.parquet"))
+    state = pipeline.initial_state(spark, base)
+    clean = Warehouse(spark, str(tmp_path / "clean"))
+    resumed = Warehouse(spark, str(tmp_path / "resumed"))
+    want = rows(pipeline.run_day(spark, landing_df, state, RUN, AS_OF, clean).collect())
+    # The second warehouse stops after bronze, then resumes from its archive.
+    pipeline.load_bronze(spark, landing_df, state, RUN, AS_OF, resumed)
+    got = rows(pipeline.run_day(spark, pipeline.archived_landing(resumed, RUN), state, RUN, AS_OF, resumed,
+                                archive=False).collect())
+    assert got == want
+    assert snapshot(resumed, RUN) == snapshot(clean, RUN)
+    log_cols = ["target_table", "rule_name", "severity", "entity_key", "details"]
+    assert rows(resumed.read_all(QUALITY_CHECK_LOG, 2).select(log_cols).collect()) == rows(
+        clean.read_all(QUALITY_CHECK_LOG, 2).select(log_cols).collect())
