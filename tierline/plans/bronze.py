@@ -132,15 +132,25 @@ def rebuild(landing: DataFrame, current: DataFrame, entity: str, as_of: str) ->
     return merge_documents(current, records, key, ORDER_ACROSS_RUNS, as_of), skipped
 
 
+def newest_clean_run(landing: DataFrame, entities: tuple[str, ...]) -> str | None:
+    """The newest run id whose files of the given entities all pass.
+
+    Run ids are listed from one pruned column; runs are then validated
+    newest first, each job reading only that run's files, so the usual case
+    (the newest run is clean) parses one run rather than the whole history.
+    """
+    scoped = landing.where(F.col("entity").isin(*entities))
+    runs = [r["run_id"] for r in scoped.select("run_id").distinct().orderBy(F.desc("run_id")).collect()]
+    for run in runs:
+        problems = run_problems(file_rows(classify(scoped.where(F.col("run_id") == run))))
+        if not problems.where((F.col("bad_files") > 0) | (F.col("bad_ids") > 0)).limit(1).collect():
+            return run
+    return None
+
+
 def latest_clean_run(landing: DataFrame, entity: str) -> str | None:
-    """The newest run of an entity whose files and ids all pass (one small collect)."""
-    problems = run_problems(file_rows(classify(landing.where(F.col("entity") == entity))))
-    row = (
-        problems.where((F.col("bad_files") == 0) & (F.col("bad_ids") == 0))
-        .agg(F.max("run_id").alias("run_id"))
-        .collect()[0]
-    )
-    return row["run_id"]
+    """The newest run of an entity whose files and ids all pass."""
+    return newest_clean_run(landing, (entity,))
 
 
 # Jobs over the input tables -------------------------------------------------

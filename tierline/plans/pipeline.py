@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tierline.operators.quality import blocking_rules, gate, summarize
 from tierline.plans import rules
-from tierline.plans.bronze import ARCHIVE, ENTITIES, file_rows, ingest_run, run_problems
+from tierline.plans.bronze import ARCHIVE, ENTITIES, ingest_run, newest_clean_run
 from tierline.plans.gold import sales_by_category, top_products
 from tierline.plans.model import (
     BRONZE_CARTS,
@@ -31,7 +31,6 @@ from tierline.plans.model import (
 )
 from tierline.plans.silver import merge_cart_items, merge_carts, merge_products
 from tierline.session import configure, warehouse_root
-from tierline.sources.envelopes import classify
 from tierline.sources.tables import Warehouse, read_documents, read_input
 
 LOG = logging.getLogger(__name__)
@@ -56,11 +55,8 @@ def state_after(warehouse: Warehouse, run_id: str) -> dict[str, DataFrame]:
 
 
 def latest_clean_run_all(landing: DataFrame) -> str | None:
-    """The newest run id whose files of every entity pass (one small collect)."""
-    problems = run_problems(file_rows(classify(landing)))
-    bad = problems.where((F.col("bad_files") > 0) | (F.col("bad_ids") > 0)).select("run_id")
-    runs = landing.select("run_id").distinct().join(bad, "run_id", "left_anti")
-    return runs.agg(F.max("run_id").alias("r")).collect()[0]["r"]
+    """The newest run id whose files of every entity pass."""
+    return newest_clean_run(landing, tuple(ENTITIES))
 
 
 def run_outcome(logs: Mapping[str, DataFrame], tables: Mapping[str, DataFrame], threshold: str) -> DataFrame:
