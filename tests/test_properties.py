@@ -82,3 +82,15 @@ def test_latest_per_key_matches_python(spark, data):
         if k not in want or (o, i) > want[k][0]:
             want[k] = ((o, i), v)
     assert got == {k: v for k, (_, v) in want.items()}
+
+
+def test_upsert_collapses_copies_and_rejects_conflicts(spark):
+    import pytest
+
+    schema = "k bigint, a int, b string"
+    copies = spark.createDataFrame([(1, 1, None), (1, 1, None), (2, 2, "x")], schema)
+    source = spark.createDataFrame([(2, 5, "y")], schema)
+    assert rows(upsert(copies, source, ["k"]).collect()) == rows([(1, 1, None), (2, 5, "y")])
+    conflict = spark.createDataFrame([(1, 1, "p"), (1, 1, "q")], schema)
+    with pytest.raises(Exception, match="holds different rows"):
+        upsert(conflict, source, ["k"]).collect()

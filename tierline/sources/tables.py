@@ -104,22 +104,29 @@ def required_checked(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def unique_checked(df: DataFrame, keys, label: str) -> DataFrame:
-    """Make the job fail when two rows of ``df`` share a key.
+    """One row per key: exact copies collapse, conflicting rows fail the job.
 
-    A count over a window partitioned by the key.  Placed right below a join
+    Computed over a window partitioned by the key.  Placed right below a join
     or aggregation on the same key, the window's hash partitioning and sort
     are the ones that operator needs anyway, so the check adds no shuffle.
     """
     from pyspark.sql import Window
 
     keys = list(keys)
-    counted = df.withColumn("__copies", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    values = [c for c in df.columns if c not in keys]
+    w = Window.partitionBy(*keys)
+    row = F.struct(*[F.col(c) for c in values]) if values else F.lit(0)
+    marked = df.select(
+        "*",
+        F.row_number().over(w.orderBy(*[F.col(k) for k in keys])).alias("__copy"),
+        (~F.min(row).over(w).eqNullSafe(F.max(row).over(w))).alias("__conflict"),
+    )
     ok = F.when(
-        F.col("__copies") > 1, F.raise_error(F.lit(f"{label}: key {keys} is not unique"))
-    ).otherwise(F.lit(True))
+        F.col("__conflict"), F.raise_error(F.lit(f"{label}: key {keys} holds different rows"))
+    ).otherwise(F.col("__copy") == 1)
     # A filter keeps the key columns as they are, so the partitioning by key
     # stays visible to the join above.
-    return counted.where(ok).drop("__copies")
+    return marked.where(ok).drop("__copy", "__conflict")
 
 
 def assert_unique_keys(df: DataFrame, spec: TableSpec) -> None:
