@@ -256,14 +256,12 @@ def late_files_of(landing: DataFrame, max_delay_seconds: int) -> DataFrame:
     """Files landed more than ``max_delay_seconds`` after their run's scheduled instant."""
     stamp = F.regexp_extract(F.col("run_id"), r"scheduled__(.+)$", 1)
     scheduled = F.when(stamp != "", F.try_to_timestamp(stamp))
-    delay = F.col("landed_at").cast("long") - scheduled.cast("long")
     micros = F.unix_micros(F.col("landed_at")) - F.unix_micros(scheduled)
-    return landing.select(
+    late = landing.select("file_id", "entity", "run_id", "landed_at", micros.alias("micros"))
+    return late.where(F.col("micros") > F.lit(max_delay_seconds * 1_000_000)).select(
         "file_id", "entity", "run_id", "landed_at",
-        F.floor(micros / F.lit(1_000_000)).cast("bigint").alias("delay_seconds"),
-        (micros > F.lit(max_delay_seconds * 1_000_000)).alias("late"),
-        delay.alias("_d"),
-    ).where("late").drop("late", "_d")
+        F.floor(F.col("micros") / F.lit(1_000_000)).cast("bigint").alias("delay_seconds"),
+    )
 
 
 def late_files(spark: SparkSession, base: str, max_delay_seconds: int = 86_400) -> DataFrame:

@@ -30,7 +30,6 @@ from tierline.operators.quality import (
     run_checks,
     sql_rule,
     summarize,
-    violations_frame,
 )
 from tierline.plans.model import (
     DEFAULT_AS_OF,
