@@ -132,3 +132,24 @@ def test_resuming_a_stopped_day_ends_as_one_clean_run(spark, tmp_path):
     log_cols = ["target_table", "rule_name", "severity", "entity_key", "details"]
     assert rows(resumed.read_all(QUALITY_CHECK_LOG, 2).select(log_cols).collect()) == rows(
         clean.read_all(QUALITY_CHECK_LOG, 2).select(log_cols).collect())
+
+
+def test_keyed_log_snapshots_give_the_same_table(spark, tmp_path):
+    from tierline.streaming.landing import BronzeStream, stream_home
+
+    initial = spark.createDataFrame([(1, '{"id": 1}', None)], "cart_id bigint, content string, loaded_at timestamp_ntz")
+    batches = [
+        [(5, "carts", "r2", "a", datetime(2026, 1, 2), '{"carts": [{"id": 1, "v": 2}, {"id": 2, "v": 1}]}')],
+        [(6, "carts", "r1", "b", datetime(2026, 1, 3), '{"carts": [{"id": 1, "v": 0}, {"id": 3}]}')],
+        [(7, "carts", "r3", "c", datetime(2026, 1, 4), '{"carts": [{"id": 2, "v": 9}]}')],
+    ]
+    views = []
+    for every in (0, 1):
+        home = stream_home(spark, f"log-{every}", str(tmp_path))
+        job = BronzeStream(spark, home, "carts", "cart_id", initial, "2026-01-05 00:00:00", compact_every=every)
+        for epoch, files in enumerate(batches):
+            job.apply(spark.createDataFrame(files, LANDING.schema), epoch)
+        views.append({r.cart_id: (json.loads(r.content), r.loaded_at) for r in job.current().collect()})
+    assert views[0] == views[1] == {
+        1: ({"id": 1, "v": 2}, None), 2: ({"id": 2, "v": 9}, datetime(2026, 1, 5)), 3: ({"id": 3}, datetime(2026, 1, 5)),
+    }
