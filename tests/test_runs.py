@@ -153,3 +153,11 @@ def test_keyed_log_snapshots_give_the_same_table(spark, tmp_path):
     assert views[0] == views[1] == {
         1: ({"id": 1, "v": 2}, None), 2: ({"id": 2, "v": 9}, datetime(2026, 1, 5)), 3: ({"id": 3}, datetime(2026, 1, 5)),
     }
+
+
+def test_command_line_runs_a_day(spark):
+    from tierline.__main__ import main
+
+    base = hand_folder(spark)
+    assert main(["daily", "--input", base, "--run-id", RUN, "--as-of", AS_OF]) == 0
+    assert main(["check", "--input", base, "--table", "silver_carts"]) == 0
