@@ -266,10 +266,11 @@ def incremental_products(spark: SparkSession, base: str, high_water: str = DEFAU
 # --- strict marts --------------------------------------------------------------
 
 
-def _rejected(frame: DataFrame, rule_list: list, ctx: Context) -> F.Column:
+def _rejected(frame_name: str, rule_list: list, ctx: Context) -> F.Column:
+    """True when any reject row rule of ``frame_name`` fires (NULL counts as no)."""
     cond = F.lit(False)
     for r in rule_list:
-        if isinstance(r, RowRule) and r.severity == "reject":
+        if isinstance(r, RowRule) and r.severity == "reject" and r.frame == frame_name:
             cond = cond | F.coalesce(r.condition(ctx), F.lit(False))
     return cond
 
@@ -282,10 +283,10 @@ def accepted_lines(tables: dict, as_of: str) -> DataFrame:
     """
     ctx = Context(as_of)
     f = rules.frames(tables, {"lines", "carts", "products"})
-    lines = f["lines"].where(~_rejected(f["lines"], rules.ITEM_RULES, ctx))
-    bad_carts = f["carts"].where(_rejected(f["carts"], rules.CART_RULES, ctx)).select("cart_id")
+    lines = f["lines"].where(~_rejected("lines", rules.ITEM_RULES, ctx))
+    bad_carts = f["carts"].where(_rejected("carts", rules.CART_RULES, ctx)).select("cart_id")
     products = f["products"]
-    bad_rows = products.where(_rejected(products, rules.PRODUCT_RULES, ctx)).select("product_id")
+    bad_rows = products.where(_rejected("products", rules.PRODUCT_RULES, ctx)).select("product_id")
     dup_skus = rules.duplicate_skus(tables, ctx).select(F.col("entity_key").alias("sku"))
     bad_sku = products.join(dup_skus, "sku", "left_semi").select("product_id")
     bad_products = bad_rows.unionByName(bad_sku)
