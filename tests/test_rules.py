@@ -137,10 +137,9 @@ def test_summary_gate_and_results_match_check_sql(spark, sf001, job, sql):
 
 def test_check_job_writes_log_and_rejects_and_replay_replaces(spark, sf001):
     from tierline.plans.model import QUALITY_CHECK_LOG, QUALITY_REJECTS
-    from tierline.session import warehouse_root
-    from tierline.sources.tables import Warehouse
+    from tierline.sources.tables import dataset_warehouse
 
-    wh = Warehouse(spark, warehouse_root(spark))
+    wh = dataset_warehouse(spark, sf001)
     cols = ["rule_name", "severity", "entity_key", "details"]
     first = rows(rules.check_products_quality(spark, sf001, run_id="r-replay").select(cols).collect())
     again = rules.check_products_quality(spark, sf001, run_id="r-replay")

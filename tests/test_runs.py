@@ -14,8 +14,7 @@ from tierline.plans.model import (
     BRONZE_CARTS, BRONZE_PRODUCTS, GOLD_SALES_BY_CATEGORY, LANDING, SILVER_CART_ITEMS, SILVER_CARTS,
     SILVER_PRODUCTS,
 )
-from tierline.session import warehouse_root
-from tierline.sources.tables import Warehouse
+from tierline.sources.tables import Warehouse, dataset_warehouse
 from tierline.streaming import landing
 
 RUN = "scheduled__2024-12-31T05:00:00+00:00"
@@ -47,7 +46,7 @@ def test_clean_day_passes_every_gate_and_publishes_gold(spark):
     base = hand_folder(spark)
     outcome = {r.target_table: r for r in pipeline.daily_run(spark, base, RUN, AS_OF).collect()}
     assert all(r.passed for r in outcome.values()) and outcome["silver_cart_items"].blocking_rules == []
-    wh = Warehouse(spark, warehouse_root(spark))
+    wh = dataset_warehouse(spark, base)
     gold = {r.category: r.ca_net for r in wh.read(GOLD_SALES_BY_CATEGORY, RUN).collect()}
     assert {k: str(v) for k, v in gold.items()} == {"home": "35.00", "office": "9.00"}
     first = snapshot(wh, RUN)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tierline.operators.merge import latest_per_key, upsert
 from tierline.plans.model import BRONZE_CARTS, BRONZE_PRODUCTS, DEFAULT_AS_OF, LANDING
-from tierline.session import configure, warehouse_root
+from tierline.session import configure
 from tierline.sources.envelopes import (
     ORDER_ACROSS_RUNS,
     ORDER_IN_RUN,
@@ -25,7 +25,7 @@ from tierline.sources.envelopes import (
     run_counts,
     split_records,
 )
-from tierline.sources.tables import TableSpec, Warehouse, read_documents, read_input
+from tierline.sources.tables import TableSpec, Warehouse, dataset_warehouse, read_documents, read_input
 
 LOG = logging.getLogger(__name__)
 
@@ -163,7 +163,7 @@ def _ingest_job(spark: SparkSession, base: str, entity: str, run_id: str | None,
     run_id = run_id or latest_clean_run(landing, entity)
     if run_id is None:
         return _docs_table(current, ENTITIES[entity][0])
-    return ingest_run(spark, landing, current, entity, run_id, as_of, Warehouse(spark, warehouse_root(spark)))
+    return ingest_run(spark, landing, current, entity, run_id, as_of, dataset_warehouse(spark, base))
 
 
 def ingest_product_payloads(spark: SparkSession, base: str, run_id: str | None = None,
@@ -182,7 +182,7 @@ def _rebuild_job(spark: SparkSession, base: str, entity: str, as_of: str) -> Dat
     configure(spark)
     key, spec, docs = ENTITIES[entity]
     table, skipped = rebuild(read_documents(spark, base, "landing_files"), read_input(spark, base, docs), entity, as_of)
-    warehouse = Warehouse(spark, warehouse_root(spark))
+    warehouse = dataset_warehouse(spark, base)
     warehouse.write(skipped.withColumn("entity", F.lit(entity)), SKIPPED_RUNS, entity, "rebuild")
     return warehouse.write(table, spec, "rebuild")
 

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierline.operators.sketches import approx_distinct, frequent_pairs, heavy_hitters, quantiles
-from tierline.session import configure, warehouse_root
-from tierline.sources.tables import TableSpec, Warehouse, read_input
+from tierline.session import configure
+from tierline.sources.tables import TableSpec, dataset_warehouse, read_input
 
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
@@ -121,7 +121,7 @@ def product_recommendations(spark: SparkSession, base: str, k: int = 10, min_car
     configure(spark)
     lines = _lines(spark, base)
     known = read_input(spark, base, "shop_products").select("product_id").distinct()
-    model = Warehouse(spark, warehouse_root(spark)).write(
+    model = dataset_warehouse(spark, base).write(
         co_occurrence_model(lines, min_carts), CO_OCCURRENCE, run_id
     )
     model = model.join(known.withColumnRenamed("product_id", "other_id"), "other_id", "left_semi")

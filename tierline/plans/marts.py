@@ -31,9 +31,9 @@ from tierline.plans.silver import (
     merge_lines,
     merge_typed_products,
 )
-from tierline.session import configure, warehouse_root
+from tierline.session import configure
 from tierline.sources.envelopes import ORDER_ACROSS_RUNS, landed_records
-from tierline.sources.tables import TableSpec, Warehouse, read_documents, read_input
+from tierline.sources.tables import TableSpec, dataset_warehouse, read_documents, read_input
 
 MONEY = "decimal(22,2)"
 CART_FULL_SCHEMA = string_leaf_schema(CART_FIELDS, arrays={"products": LINE_FIELDS})
@@ -251,7 +251,7 @@ def incremental_products(spark: SparkSession, base: str, high_water: str = DEFAU
     largest update time selected), and returns the selected records.
     """
     configure(spark)
-    wh = Warehouse(spark, warehouse_root(spark))
+    wh = dataset_warehouse(spark, base)
     changes = wh.write(
         changed_products(read_documents(spark, base, "landing_files"), high_water),
         TableSpec("product_changes", ", ".join(f"{f.name} {f.dtype}" for f in PRODUCT_FIELDS)),

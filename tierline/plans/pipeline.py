@@ -30,8 +30,8 @@ from tierline.plans.model import (
     SILVER_PRODUCTS,
 )
 from tierline.plans.silver import merge_cart_items, merge_carts, merge_products
-from tierline.session import configure, warehouse_root
-from tierline.sources.tables import Warehouse, read_documents, read_input
+from tierline.session import configure
+from tierline.sources.tables import Warehouse, dataset_warehouse, read_documents, read_input
 
 LOG = logging.getLogger(__name__)
 
@@ -152,7 +152,7 @@ def daily_run(spark: SparkSession, base: str, run_id: str | None = None, as_of:
     id, the newest run whose files all pass is loaded.
     """
     configure(spark)
-    warehouse = Warehouse(spark, warehouse_root(spark))
+    warehouse = dataset_warehouse(spark, base)
     landing = read_documents(spark, base, "landing_files")
     run_id = run_id or latest_clean_run_all(landing)
     state = state_after(warehouse, previous_run_id) if previous_run_id else initial_state(spark, base)
@@ -177,7 +177,7 @@ def replay_run(spark: SparkSession, base: str, run_id: str | None = None, as_of:
     tables equal those of a single successful run.
     """
     configure(spark)
-    warehouse = Warehouse(spark, warehouse_root(spark))
+    warehouse = dataset_warehouse(spark, base)
     landing = read_documents(spark, base, "landing_files")
     run_id = run_id or latest_clean_run_all(landing)
     if not all(warehouse.exists(ARCHIVE.name, entity, run_id) for entity in ENTITIES):

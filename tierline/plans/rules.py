@@ -38,8 +38,8 @@ from tierline.plans.model import (
     QUALITY_REJECTS,
     SILVER_INPUTS,
 )
-from tierline.session import configure, warehouse_root
-from tierline.sources.tables import Warehouse, read_input
+from tierline.session import configure
+from tierline.sources.tables import Warehouse, dataset_warehouse, read_input
 
 LOG = logging.getLogger(__name__)
 PRODUCTS, CARTS, ITEMS = "silver_products", "silver_carts", "silver_cart_items"
@@ -395,7 +395,7 @@ def run_table_check(
     ``QualityGateFailed`` after the audit rows are written.
     """
     configure(spark)
-    warehouse = warehouse or Warehouse(spark, warehouse_root(spark))
+    warehouse = warehouse or dataset_warehouse(spark, base)
     tables = load_silver(spark, base)
     log = record_checks(warehouse, tables, target, run_id, as_of)
     result = gate_for(log, tables[target], target)

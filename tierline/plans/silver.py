@@ -24,8 +24,8 @@ from tierline.plans.model import (
     SILVER_CARTS,
     SILVER_PRODUCTS,
 )
-from tierline.session import configure, warehouse_root
-from tierline.sources.tables import Warehouse, read_documents, read_input, required_checked
+from tierline.session import configure
+from tierline.sources.tables import dataset_warehouse, read_documents, read_input, required_checked
 
 PRODUCT_SCHEMA = string_leaf_schema(PRODUCT_FIELDS)
 CART_SCHEMA = string_leaf_schema(CART_FIELDS)
@@ -177,7 +177,7 @@ def merge_cart_lines_job(spark: SparkSession, base: str) -> DataFrame:
 def _build(spark: SparkSession, base: str, merge, current: str, docs: str, spec, as_of: str, run_id: str) -> DataFrame:
     configure(spark)
     merged = merge(read_input(spark, base, current), read_documents(spark, base, docs), as_of)
-    return Warehouse(spark, warehouse_root(spark)).write(merged, spec, run_id)
+    return dataset_warehouse(spark, base).write(merged, spec, run_id)
 
 
 def build_silver_products(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF,

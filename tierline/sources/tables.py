@@ -142,6 +142,17 @@ def assert_unique_keys(df: DataFrame, spec: TableSpec) -> None:
         )
 
 
+def dataset_warehouse(spark: SparkSession, base: str) -> "Warehouse":
+    """The warehouse for tables derived from one input folder.
+
+    Outputs of different inputs never share a folder, so the same job run
+    over two datasets in one session keeps both results.
+    """
+    from tierline.session import warehouse_root
+
+    return Warehouse(spark, f"{warehouse_root(spark)}/{safe_name(base.rstrip('/'))}")
+
+
 class Warehouse:
     """Versioned Parquet tables under one root folder.
 
