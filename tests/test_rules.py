@@ -158,3 +158,22 @@ def test_check_job_enforced_gate_raises_after_writing(spark, sf001):
         rules.check_cart_items_quality(spark, sf001, run_id="r-gate", enforce=True)
     assert err.value.verdict == "fail_blocking"
     assert err.value.rules == sorted(err.value.rules)
+
+
+@pytest.mark.parametrize("job,target", [
+    (rules.check_products_quality, "silver_products"),
+    (rules.check_carts_quality, "silver_carts"),
+    (rules.check_cart_items_quality, "silver_cart_items"),
+])
+def test_check_logs_hold_exactly_the_table_violations(spark, sf001, job, target):
+    from tierline.plans.model import QUALITY_REJECTS
+    from tierline.sources.tables import dataset_warehouse
+
+    log = job(spark, sf001, run_id="r-logs")
+    got = rows(log.select("target_table", "rule_name", "severity", "entity_key").collect())
+    exp = duck(sf001).execute(rules.RULE_KEYS_SQL + f" SELECT * FROM v WHERE target_table = '{target}'").fetchall()
+    assert got == rows(exp)
+    assert {r.run_id for r in log.select("run_id").distinct().collect()} <= {"r-logs"}
+    rejects = dataset_warehouse(spark, sf001).read(QUALITY_REJECTS, "r-logs", target)
+    assert rows(rejects.select("rule_name", "entity_key").collect()) == rows(
+        [(r[1], r[3]) for r in exp if r[2] == "reject"])
