@@ -114,12 +114,14 @@ def unique_checked(df: DataFrame, keys, label: str) -> DataFrame:
 
     keys = list(keys)
     values = [c for c in df.columns if c not in keys]
-    w = Window.partitionBy(*keys)
+    # One partitioning and ordering for all three, so one window operator.
+    w = Window.partitionBy(*keys).orderBy(*[F.col(k) for k in keys])
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     row = F.struct(*[F.col(c) for c in values]) if values else F.lit(0)
     marked = df.select(
         "*",
-        F.row_number().over(w.orderBy(*[F.col(k) for k in keys])).alias("__copy"),
-        (~F.min(row).over(w).eqNullSafe(F.max(row).over(w))).alias("__conflict"),
+        F.row_number().over(w).alias("__copy"),
+        (~F.min(row).over(whole).eqNullSafe(F.max(row).over(whole))).alias("__conflict"),
     )
     ok = F.when(
         F.col("__conflict"), F.raise_error(F.lit(f"{label}: key {keys} holds different rows"))
