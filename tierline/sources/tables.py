@@ -62,10 +62,13 @@ def spread(df: DataFrame) -> DataFrame:
     parsing then runs on a handful of cores.  Large inputs already scan into
     many partitions and pass through unchanged.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        scanned = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
         return df
-    return df.repartition(cores)
+    return df if scanned >= cores else df.repartition(cores)
 
 
 def read_documents(spark: SparkSession, base: str, name: str) -> DataFrame:
