@@ -94,3 +94,42 @@ def test_upsert_collapses_copies_and_rejects_conflicts(spark):
     conflict = spark.createDataFrame([(1, 1, "p"), (1, 1, "q")], schema)
     with pytest.raises(Exception, match="holds different rows"):
         upsert(conflict, source, ["k"]).collect()
+
+
+history_rows = st.lists(
+    st.tuples(st.integers(1, 3), st.integers(0, 20), st.sampled_from(["a", "b", None]), st.sampled_from([1, 2])),
+    min_size=1, max_size=14, unique_by=lambda r: (r[0], r[1]),
+)
+
+
+@SETTINGS
+@given(data=history_rows)
+def test_history_matches_a_sequential_scan(spark, data):
+    from tierline.operators.history import scd2
+
+    df = spark.createDataFrame(data, "k bigint, t bigint, a string, b int")
+    got = {(r.k, r.version): (r.a, r.b, r.valid_from, r.valid_to, r.is_current)
+           for r in scd2(df, "k", ["t"], ["a", "b"], "t").collect()}
+    want = {}
+    for k in {r[0] for r in data}:
+        recs = sorted((r for r in data if r[0] == k), key=lambda r: r[1])
+        starts = [r for i, r in enumerate(recs) if i == 0 or (r[2], r[3]) != (recs[i - 1][2], recs[i - 1][3])]
+        for v, r in enumerate(starts, 1):
+            nxt = starts[v][1] if v < len(starts) else None
+            want[(k, v)] = (r[2], r[3], r[1], nxt, v == len(starts))
+    assert got == want
+
+
+@SETTINGS
+@given(data=history_rows, at=st.lists(st.tuples(st.integers(1, 3), st.one_of(st.none(), st.integers(-2, 22))), max_size=8))
+def test_version_in_force_matches_brute_force(spark, data, at):
+    from tierline.operators.history import scd2, version_in_force
+
+    versions = scd2(spark.createDataFrame(data, "k bigint, t bigint, a string, b int"), "k", ["t"], ["a", "b"], "t")
+    facts = spark.createDataFrame([(i, k, t) for i, (k, t) in enumerate(at)], "id bigint, k bigint, at bigint")
+    got = {r["id"]: r["__version"] for r in version_in_force(facts, versions, "k", "at").collect()}
+    vs = versions.collect()
+    for i, (k, t) in enumerate(at):
+        hits = [v.version for v in vs if v.k == k and t is not None and v.valid_from <= t
+                and (v.valid_to is None or t < v.valid_to)]
+        assert got[i] == (hits[0] if hits else None)
