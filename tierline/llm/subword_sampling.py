@@ -36,6 +36,7 @@ CACHED_UNITS = 400_000
 
 
 LONGEST_REMEMBERED = 40
+NEGLIGIBLE = 1e-9  # what is left of a unit's chances below this counts as nothing
 
 
 class Unit(NamedTuple):
@@ -44,11 +45,10 @@ class Unit(NamedTuple):
     mass: float  # summed weight of its segmentations; 0 if it is too small for a float
     chance: float  # of the usual segmentation, which takes the likeliest piece each time
     ids: tuple[int, ...]  # the usual segmentation
-    ways: float  # number of segmentations
     text: str
 
 
-NOTHING = Unit(1.0, 1.0, (), 1.0, "")
+NOTHING = Unit(1.0, 1.0, (), "")
 
 
 class Pieces:
@@ -107,7 +107,8 @@ class Units(dict):
     """Units of text by their characters.
 
     Many words end alike, so every ending of a word is remembered too, up to a
-    bounded number of them; long units are worked out anew each time.
+    bounded number of them.  Long units, and those with characters that have no piece,
+    are worked out anew each time.
     """
 
     def __init__(self, pieces: Pieces):
@@ -120,35 +121,40 @@ class Units(dict):
         if len(self) >= CACHED_UNITS:
             self.clear()
             self[""] = NOTHING
-        known, starts = 1, self.pieces.starts
+        known, tree, size = 1, self.pieces.tree, len(text)
         while text[known:] not in self:
             known += 1
         for at in range(known - 1, -1, -1):
-            total = best = ways = 0.0
-            for weight, ids, end in starts(text, at):
-                rest = self[text[end:]]
-                weight *= rest[0]
-                total += weight
-                ways += rest[3]
-                if weight >= best:
-                    best, first, after = weight, ids, rest
-            if total < 1e-250:
+            total, best, ways = 0.0, 0.0, 0
+            node = tree
+            for end in range(at, size):
+                node = node.get(text[end])
+                if node is None:
+                    break
+                if "" in node:
+                    weight, ids = node[""]
+                    rest = self[text[end + 1 :]]
+                    weight *= rest[0]
+                    total += weight
+                    ways += 1
+                    if weight >= best:
+                        best, first, after = weight, ids, rest
+            if total < 1e-250 or "" not in tree.get(text[at], ""):
                 return self._long(text)[0]
-            chance = 1.0 if ways == after[3] else best / total
-            unit = self[text[at:]] = Unit(total, chance * after[1], first + after[2], min(ways, 1e18), text[at:])
+            chance = 1.0 if ways == 1 else best / total
+            unit = self[text[at:]] = Unit(total, chance * after[1], first + after[2], text[at:])
         return unit
 
     def _long(self, text: str) -> tuple[Unit, list[float], list[float]]:
         """The unit, and the mass and the usual chance of each of its endings; only ratios of nearby masses count."""
         size, reach = len(text), self.pieces.longest
-        mass, usual, ways, step = [0.0] * size + [1.0], [1.0] * (size + 1), [1.0] * (size + 1), [((), 0)] * size
+        mass, usual, step = [0.0] * size + [1.0], [1.0] * (size + 1), [((), 0)] * size
         for at in range(size - 1, -1, -1):
             found = [(w * mass[end], ids, end) for w, ids, end in self.pieces.starts(text, at)]
             best = max(found)
             mass[at] = total = math.fsum(f[0] for f in found)
             step[at] = best[1:]
             usual[at] = (1.0 if len(found) == 1 else best[0] / total) * usual[best[2]]
-            ways[at] = min(1e18, sum(ways[f[2]] for f in found))
             if total < 1e-150:
                 for i in range(at, min(size, at + reach) + 1):
                     mass[i] *= 1e150
@@ -156,15 +162,43 @@ class Units(dict):
         while at < size:
             ids.extend(step[at][0])
             at = step[at][1]
-        return Unit(0.0, max(usual[0], 1e-300), tuple(ids), ways[0], text), mass, usual
+        return Unit(0.0, max(usual[0], 1e-300), tuple(ids), text), mass, usual
+
+    def _endings(self, text: str):
+        """Functions that give the mass and the usual chance of a unit's ending from a place on."""
+        if self[text].mass:
+            return lambda at: self[text[at:]].mass, lambda at: self[text[at:]].chance
+        _, mass, usual = self._long(text)
+        return mass.__getitem__, usual.__getitem__
+
+    def other(self, text: str, barred: dict[tuple[int, ...], float], draw) -> tuple[tuple[int, ...], float]:
+        """A segmentation that isn't among those barred, which come with their chances."""
+        mass, _ = self._endings(text)
+        while True:
+            ids, chance, at, alike = (), 1.0, 0, barred
+            while at < len(text):
+                here = [(w * mass(end), piece, end) for w, piece, end in self.pieces.starts(text, at)]
+                total = math.fsum(f[0] for f in here)
+                open_ = []
+                for weight, piece, _ in here:
+                    begin = ids + piece
+                    shut = math.fsum(x for b, x in alike.items() if b[: len(begin)] == begin)
+                    open_.append(max(0.0, chance * weight / total - shut))
+                left = draw() * math.fsum(open_)
+                for taken, share in zip(here, open_):
+                    left -= share
+                    if left < 0:
+                        break
+                ids += taken[1]
+                chance *= taken[0] / total
+                at = taken[2]
+                alike = {b: x for b, x in alike.items() if b[: len(ids)] == ids}
+            if ids not in barred:
+                return ids, max(chance, 1e-300)
 
     def unusual(self, text: str, draw) -> tuple[tuple[int, ...], float]:
         """A segmentation other than the usual one, and its chance."""
-        if not self[text].mass:
-            _, masses, chances = self._long(text)
-            mass, usual = masses.__getitem__, chances.__getitem__
-        else:
-            mass, usual = lambda at: self[text[at:]].mass, lambda at: self[text[at:]].chance
+        mass, usual = self._endings(text)
         ids, chance, at, same = (), 1.0, 0, True
         while at < len(text):
             here = [(w * mass(end), piece, end) for w, piece, end in self.pieces.starts(text, at)]
@@ -202,8 +236,7 @@ class _Region:
 
     path: dict[int, tuple]  # units that aren't segmented as usual: (ids, chance)
     begin: int
-    barred: frozenset  # what unit ``begin`` can't be besides the path's own choice
-    barred_chance: float
+    barred: dict[tuple, float]  # what unit ``begin`` can't be besides the path's own choice, with its chances
     values: np.ndarray
 
 
@@ -221,25 +254,19 @@ def sample_segmentations(units: Units, text: str | None, k: int, seed: int) -> l
     while True:
         # Draw the segmentation with this value: free from ``at`` on, but for what is barred there.
         path: dict[int, tuple] = {}
-        barred, barred_chance = frozenset(), 0.0
+        barred: dict[tuple, float] = {}
         if region:
             path = {i: p for i, p in region.path.items() if i < at}
             own = region.path.get(at, (found[at].ids, found[at].chance))
-            barred, barred_chance = frozenset((own[0],)), own[1]
-            if at == region.begin:
-                barred, barred_chance = barred | region.barred, barred_chance + region.barred_chance
-            while True:
-                if found[at].ids in barred or draw() >= found[at].chance:
-                    choice = units.unusual(found[at].text, draw)
-                else:
-                    choice = (found[at].ids, found[at].chance)
-                if choice[0] not in barred:
-                    break
+            barred = {own[0]: own[1]} | (region.barred if at == region.begin else {})
+            if barred.keys() == {found[at].ids}:
+                choice = units.unusual(found[at].text, draw)
+            else:
+                choice = units.other(found[at].text, barred, draw)
             path[at] = choice
         free = at + 1 if region else 0
         for i in (np.flatnonzero(numbers.random(len(found) - free) >= chances[free:]) + free).tolist():
-            if found[i].ways > 1:
-                path[i] = units.unusual(found[i].text, draw)
+            path[i] = units.unusual(found[i].text, draw)
         taken, taken_logs = chances[at:].copy(), logs.copy()
         for i, (_, chance) in path.items():
             taken_logs[i] = math.log(chance)
@@ -249,15 +276,13 @@ def sample_segmentations(units: Units, text: str | None, k: int, seed: int) -> l
         values.append(value)
         # Split what is left of the region by the first unit that differs from this path.
         rest = 1 - taken
-        rest[0] -= barred_chance
-        for i in range(len(rest)) if len(rest) < 4 else (0,):
-            if found[at + i].ways <= 1 + (len(barred) if i == 0 else 0):
-                rest[i] = 0
+        rest[0] -= math.fsum(barred.values())
+        rest[rest < NEGLIGIBLE] = 0
         with np.errstate(divide="ignore"):
-            mass = np.concatenate(([0.0], np.cumsum(taken_logs)))[at:-1] + np.log(np.maximum(rest, 0))
+            mass = np.concatenate(([0.0], np.cumsum(taken_logs)))[at:-1] + np.log(rest)
             highest = mass - np.log(np.exp(np.minimum(mass - value, 700)) - np.log(numbers.random(len(mass))))
         highest[np.isneginf(mass)] = -np.inf
-        regions.append(_Region(path, at, barred, barred_chance, highest))
+        regions.append(_Region(path, at, barred, highest))
         region = max(regions, key=lambda r: r.values.max())
         at = int(region.values.argmax())
         value = float(region.values[at])
@@ -289,12 +314,12 @@ def _units(model: bytes, sharpness: float) -> Units:
 
 
 def sample_texts(
-    docs: DataFrame, model: bytes, k: int = 2, sharpness: float = 1.0, key: str = "doc_id", text: str = "text"
+    docs: DataFrame, model: bytes, k: int = 2, sharpness: float = 2.0, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """(key, sample, ids, log_prob, inclusion): up to ``k`` segmentations of each row's whole text.
 
     ``model`` is the content of a SentencePiece model file.  Samples are numbered from
-    0.  A text with fewer segmentations gives all it has; NULL and empty texts
+    0; the higher ``sharpness``, the closer they stay to the likeliest one.  A text with fewer segmentations gives all it has; NULL and empty texts
     have one, without ids.  Rows with equal keys and texts get equal samples.
     """
     kind = docs.schema[key].dataType.simpleString()
