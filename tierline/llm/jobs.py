@@ -50,7 +50,8 @@ def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     learnable = labels_of(spark, sf_dir, "toxic").where(~held_out(F.col("doc_id"), TOXICITY_FOLDS))
     # Chosen before the join, so that only these documents' texts are looked up.
     chosen = learnable.orderBy(F.xxhash64("doc_id")).limit(LABELLED_SAMPLE)
-    labelled = docs.select("doc_id", "text").join(chosen, "doc_id")
+    # At most LABELLED_SAMPLE small rows, so every task can have them all.
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     model = toxicity.train(labelled)
     return toxicity.score(docs, model).select(
         "doc_id",
