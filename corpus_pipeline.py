@@ -21,9 +21,13 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the base checks or a learned quality rule."""
-    stats = durable(quality_rules.measure(docs.select("doc_id", "text")).drop("text"))
-    rejected = jobs.learned_quality_rules(spark, sf_dir, stats).rejects()
-    return quality_rules.measure(docs).where(~quality_rules.base_failed() & ~rejected).select(COLUMNS)
+    content = F.xxhash64("text")
+    stats = durable(quality_rules.measure(docs.select("doc_id", "text", content.alias("content"))).drop("text"))
+    rejected = quality_rules.base_failed() | jobs.learned_quality_rules(spark, sf_dir, stats).rejects()
+    bad = stats.where(rejected).select(F.col("doc_id").alias("bad_id"), F.col("content").alias("bad_content")).distinct()
+    # By id and content, so that rows without an id, or that share one, are judged by their own text.
+    same = F.col("doc_id").eqNullSafe(F.col("bad_id")) & (content == F.col("bad_content"))
+    return docs.join(bad, same, "left_anti").select(COLUMNS)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -38,7 +38,8 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     Repeated windows of three words are found by sorting, which puts equal ones
     side by side.  The first sort is of plain integers, hashes whose low bits
     hold the window's position; the few windows that look alike there are
-    compared by their full hashes.
+    compared by their full hashes.  Store the result before filtering on it, as Spark
+    would otherwise work out the steps anew inside each condition.
     """
     tokens, hashes, grams, packed, alike, places, low = free_names(
         docs, "tokens", "hashes", "grams", "packed", "alike", "places", "low"
