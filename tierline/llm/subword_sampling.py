@@ -32,7 +32,7 @@ UNITS = (
     r" *[^ ]+| +",  # spaces with what follows up to the next space
     r"(?s:.+)",
 )
-CACHED_UNITS = 400_000
+CACHED_UNITS = 300_000
 
 
 LONGEST_REMEMBERED = 40
