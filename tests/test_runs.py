@@ -141,6 +141,8 @@ def test_keyed_log_snapshots_give_the_same_table(spark, tmp_path):
         [(5, "carts", "r2", "a", datetime(2026, 1, 2), '{"carts": [{"id": 1, "v": 2}, {"id": 2, "v": 1}]}')],
         [(6, "carts", "r1", "b", datetime(2026, 1, 3), '{"carts": [{"id": 1, "v": 0}, {"id": 3}]}')],
         [(7, "carts", "r3", "c", datetime(2026, 1, 4), '{"carts": [{"id": 2, "v": 9}]}')],
+        # Lands after a snapshot, but belongs to an older run than the rows in it.
+        [(8, "carts", "r0", "d", datetime(2026, 1, 5), '{"carts": [{"id": 2, "v": 5}]}')],
     ]
     views = []
     for every in (0, 1):
@@ -154,6 +156,14 @@ def test_keyed_log_snapshots_give_the_same_table(spark, tmp_path):
     }
 
 
+def test_stream_reads_a_table_stored_as_a_folder(spark, tmp_path):
+    body = '{"carts": [{"id": 1}, {"id": 2}]}'
+    files = [(i, "carts", f"r{i}", "a", datetime(2026, 1, 2), body) for i in range(4)]
+    spark.createDataFrame(files, LANDING.schema).repartition(3).write.parquet(str(tmp_path / "landing_files.parquet"))
+    counts = landing.stream_run_volumes(spark, str(tmp_path)).collect()
+    assert sorted((r.run_id, r.files, r.records) for r in counts) == [(f"r{i}", 1, 2) for i in range(4)]
+
+
 def test_command_line_runs_a_day(spark):
     from tierline.__main__ import main
 

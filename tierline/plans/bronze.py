@@ -88,16 +88,14 @@ def ingest_run(
 
     The run's files are parsed once and staged; every envelope and id is
     validated from the staged rows.  A bad run raises ``BronzeLoadFailed``
-    and leaves nothing behind: the staging and archive folders this call
-    wrote are removed and no bronze version is written.  The run's bodies are
-    archived for replay (unless they are read from the archive), the staged
+    and leaves nothing behind: the staging folder this call wrote is removed, no
+    bronze version is written and an earlier archive of the run stays as it is.  The
+    bodies of a good run are archived for replay (unless they are read from the archive), the staged
     record count is reported, and the new
     bronze table is written as version ``run_id`` and returned.
     """
     key, spec, _ = ENTITIES[entity]
     files = landing.where((F.col("entity") == entity) & (F.col("run_id") == run_id))
-    if archive:
-        warehouse.write(files, ARCHIVE, entity, run_id)
     staged = warehouse.write(file_rows(classify(files)), STAGED, entity, run_id)
     stats = staged.agg(
         F.count_if(F.col("reason").isNotNull()).alias("bad_files"),
@@ -106,11 +104,11 @@ def ingest_run(
     ).collect()[0]
     if stats["bad_files"] or stats["bad_ids"]:
         warehouse.remove(STAGED.name, entity, run_id)
-        if archive:
-            warehouse.remove(ARCHIVE.name, entity, run_id)
         raise BronzeLoadFailed(
             f"{entity} run {run_id}: {stats['bad_files']} bad files, {stats['bad_ids']} records without integer id"
         )
+    if archive:
+        warehouse.write(files, ARCHIVE, entity, run_id)
     LOG.info("%s run %s: %d records split", entity, run_id, stats["records"])
     records = staged.where(F.col("position").isNotNull()).withColumnRenamed("record_id", key)
     merged = merge_documents(current, records, key, ORDER_IN_RUN, as_of)

@@ -235,9 +235,13 @@ HIGH_WATER = TableSpec("product_high_water", "high_water timestamp")
 
 
 def changed_products(landing: DataFrame, high_water: str) -> DataFrame:
-    """Latest typed record per product among those updated after ``high_water``."""
+    """Latest typed record per product among those updated after ``high_water``.
+
+    Records without an integer id belong to no product and are left out.
+    """
     recs = landed_products(landing).where(
-        F.col("source_updated_at") > F.lit(high_water).cast("timestamp")
+        F.col("product_id").isNotNull()
+        & (F.col("source_updated_at") > F.lit(high_water).cast("timestamp"))
     )
     cols = [f.name for f in PRODUCT_FIELDS]
     return latest_per_key(recs, ["product_id"], ORDER_ACROSS_RUNS, cols[1:]).select(*cols)

@@ -155,6 +155,8 @@ def daily_run(spark: SparkSession, base: str, run_id: str | None = None, as_of:
     warehouse = dataset_warehouse(spark, base)
     landing = read_documents(spark, base, "landing_files")
     run_id = run_id or latest_clean_run_all(landing)
+    if run_id is None:
+        raise ValueError("no landed run has only valid files; name one with run_id")
     state = state_after(warehouse, previous_run_id) if previous_run_id else initial_state(spark, base)
     return run_day(spark, landing, state, run_id, as_of, warehouse)
 
@@ -180,6 +182,8 @@ def replay_run(spark: SparkSession, base: str, run_id: str | None = None, as_of:
     warehouse = dataset_warehouse(spark, base)
     landing = read_documents(spark, base, "landing_files")
     run_id = run_id or latest_clean_run_all(landing)
+    if run_id is None:
+        raise ValueError("no landed run has only valid files; name one with run_id")
     if not all(warehouse.exists(ARCHIVE.name, entity, run_id) for entity in ENTITIES):
         for entity in ENTITIES:
             files = landing.where((F.col("entity") == entity) & (F.col("run_id") == run_id))

@@ -175,12 +175,13 @@ class Warehouse:
         return f"{self.root}/{table}" + (f"/{tail}" if tail else "")
 
     def exists(self, table: str, *parts: str) -> bool:
-        return path_exists(self.spark, self.path(table, *parts))
+        """Whether a version was written to its end; Spark marks such folders."""
+        return path_exists(self.spark, self.path(table, *parts) + "/_SUCCESS")
 
     def read(self, spec: TableSpec, *parts: str) -> DataFrame:
         """Read a version, or an empty table with the spec's schema if it is absent."""
         path = self.path(spec.name, *parts)
-        if not path_exists(self.spark, path):
+        if not self.exists(spec.name, *parts):
             return spec.empty(self.spark)
         return self.spark.read.schema(spec.schema).parquet(path)
 
