@@ -112,13 +112,10 @@ def write_archive(
     columns are ignored; an empty table gives an archive without records.
     """
     marked = mark_revisits(pages, min_payload)
-    chosen = (
-        pages.where(F.octet_length("html") <= largest_sample)
-        .select("page_id", "url", "html")
-        .orderBy(F.xxhash64("page_id"))
-        .limit(sample)
-        .collect()
-    )
+    # Ids first: every task offers its own candidates, and these must stay small.
+    short = pages.where(F.octet_length("html") <= largest_sample).select("page_id", "url", "html")
+    ids = short.select("page_id").orderBy(F.xxhash64("page_id")).limit(sample).distinct()
+    chosen = short.join(F.broadcast(ids), "page_id").limit(sample).collect()
     examples = [record_bytes(r[0], r[1], (r[2] or "").encode(), None, date) for r in chosen]
     dictionary = build_dictionary(examples, dictionary_bytes)
 
