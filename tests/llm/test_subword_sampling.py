@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 from tierline.llm.jobs import subword_model
-from tierline.llm.subword_sampling import Pieces, Units, decode_texts, sample_segmentations, sample_texts
+from tierline.llm.subword_sampling import Pieces, decode_texts, sample_segmentations, sample_texts
 
 
 @pytest.fixture(scope="module")
@@ -19,29 +19,34 @@ def model():
 
 def every_way(pieces, text):
     """(ids, log probability) of all segmentations."""
-    if not text:
-        return [((), 0.0)]
-    return [
-        (ids + rest, math.log(weight) + log)
-        for weight, ids, end in pieces.starts(text, 0)
-        for rest, log in every_way(pieces, text[end:])
-    ]
+    names = {name.decode(): i for i, name in pieces.names.items() if i not in pieces.bytes.values()}
+    weights = dict(zip(pieces.id.tolist(), pieces.weight.tolist()))
+
+    def ways(at):
+        if at == len(text):
+            return [((), 0.0)]
+        fits = [((names[n],), weights[names[n]], at + len(n)) for e in range(at, len(text)) if (n := text[at : e + 1]) in names]
+        if text[at] not in names:
+            spelled = tuple(pieces.bytes[b] for b in text[at].encode())
+            fits.append((spelled, pieces.rare ** len(spelled), at + 1))
+        return [(ids + rest, math.log(weight) + log) for ids, weight, end in fits for rest, log in ways(end)]
+
+    return ways(0)
 
 
 @pytest.mark.parametrize("sharpness", [0.3, 1.0])
 def test_frequencies_match_probabilities(model, sharpness):
     pieces = Pieces(model, sharpness)
-    units = Units(pieces)
     ways = every_way(pieces, " the cat, 日")
     total = math.log(math.fsum(math.exp(x) for _, x in ways))
     chance = {ids: math.exp(x - total) for ids, x in ways}
     first, second, n = Counter(), Counter(), 6000
     weight = 0.0
-    for seed in range(n):
-        a, b = sample_segmentations(units, "the cat, 日", 2, seed)
-        assert a.ids != b.ids and a.log_prob == pytest.approx(math.log(chance[tuple(a.ids)]))
-        first[tuple(a.ids)] += 1
-        second[tuple(b.ids)] += 1
+    for a, b in sample_segmentations(pieces, ["the cat, 日"] * n, 2, list(range(n))):
+        a.ids, b.ids = tuple(a.ids.tolist()), tuple(b.ids.tolist())
+        assert a.ids != b.ids and a.log_prob == pytest.approx(math.log(chance[a.ids]))
+        first[a.ids] += 1
+        second[b.ids] += 1
         weight += sum(math.exp(s.log_prob) / s.inclusion for s in (a, b))
     follow = {
         ids: p * sum(q / (1 - q) for other, q in chance.items() if other != ids) for ids, p in chance.items()
@@ -54,13 +59,13 @@ def test_frequencies_match_probabilities(model, sharpness):
 
 
 def test_few_segmentations_are_all_found(model):
-    units = Units(Pieces(model))
+    pieces = Pieces(model)
     for text in ("a", "at", "ab c", "1", "cat"):
-        ways = every_way(units.pieces, " " + text)
+        ways = every_way(pieces, " " + text)
         best = max(x for _, x in ways)
         likely = {ids for ids, x in ways if x > best - 12}
         for k in (1, 2, 1000):
-            found = [tuple(s.ids) for s in sample_segmentations(units, text, k, 5)]
+            found = [tuple(s.ids.tolist()) for s in sample_segmentations(pieces, [text], k, [5])[0]]
             assert len(found) == len(set(found)) <= k and set(found) <= {ids for ids, _ in ways}
             assert len(found) >= min(k, len(likely)) and (k < 1000 or likely <= set(found))
 

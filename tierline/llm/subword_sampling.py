@@ -14,8 +14,7 @@ import math
 import random
 import re
 from dataclasses import dataclass
-from itertools import accumulate, chain
-from typing import NamedTuple
+from itertools import accumulate, chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,25 +31,11 @@ UNITS = (
     r" *[^ ]+| +",  # spaces with what follows up to the next space
     r"(?s:.+)",
 )
-CACHED_UNITS = 300_000
-
-
-LONGEST_REMEMBERED = 40
+CHARACTERS = 0x110000
+GROUP_CHARACTERS = 2_000_000  # texts worked on together, or a single longer one
 NEGLIGIBLE = 1e-9  # what is left of a unit's chances below this counts as nothing
 
 
-class Unit(NamedTuple):
-    """What is known of a piece of text, whatever stands before it."""
-
-    mass: float  # summed weight of its segmentations; 0 if it is too small for a float
-    chance: float  # of the usual segmentation, which takes the likeliest piece each time
-    ids: tuple[int, ...]  # the usual segmentation
-    text: str
-
-
-NOTHING = Unit(1.0, 1.0, (), "")
-
-
 class Pieces:
     """The vocabulary of a SentencePiece model.
 
@@ -64,168 +49,181 @@ class Pieces:
         import sentencepiece
 
         read = sentencepiece.SentencePieceProcessor(model_proto=model)
-        size = read.get_piece_size()
+        self.size = size = read.get_piece_size()
         plain = [i for i in range(size) if not (read.is_byte(i) or read.is_control(i) or read.is_unknown(i) or read.is_unused(i))]
         names = {i: read.id_to_piece(i).replace("▁", " ") for i in plain}
         scores = [read.get_score(i) for i in plain]
         ranked = all(float(s).is_integer() for s in scores)
         logs = [-math.log(k + 3) for k in range(len(plain))] if ranked else scores
         total = math.log(math.fsum(map(math.exp, logs)))
-        # Nested by character; "" holds the piece that ends there, as (weight, ids).
-        self.tree: dict = {}
-        for i, x in zip(plain, logs):
-            node = self.tree
-            for c in names[i]:
-                node = node.setdefault(c, {})
-            node[""] = (math.exp(sharpness * (x - total)), (i,))
         self.rare = math.exp(sharpness * (min(logs) - total - 10))
         self.longest = max(map(len, names.values()))
         self.bytes = {int(read.id_to_piece(i)[1:-1], 16): i for i in range(size) if read.is_byte(i)}
         self.unit = next(u for u in map(re.compile, UNITS) if all(map(u.fullmatch, names.values())))
         self.names = {i: n.encode() for i, n in names.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
-
-    def starts(self, text: str, at: int) -> list[tuple[float, tuple[int, ...], int]]:
-        """The pieces that fit at a place: weight, ids, end."""
-        node, found = self.tree, []
-        for end in range(at, len(text)):
-            node = node.get(text[end])
-            if node is None:
-                break
-            if "" in node:
-                found.append((*node[""], end + 1))
-        if not found or found[0][2] > at + 1:
-            spelled = tuple(self.bytes[b] for b in text[at].encode())
-            found.append((self.rare ** len(spelled), spelled, at + 1))
-        return found
+        # A tree of all beginnings of pieces; 0 is no node.  An edge's key holds its parent and character.
+        nodes = {"": 0}
+        for name in names.values():
+            for end in range(1, len(name) + 1):
+                nodes.setdefault(name[:end], len(nodes))
+        self.weight, self.id = np.zeros(len(nodes)), np.zeros(len(nodes), np.int32)
+        for i, x in zip(plain, logs):
+            self.weight[nodes[names[i]]] = math.exp(sharpness * (x - total))
+            self.id[nodes[names[i]]] = i
+        edges = sorted((nodes[n[:-1]] * 2 * CHARACTERS + ord(n[-1]), node) for n, node in nodes.items() if n)
+        self.edges, self.targets = np.array(edges, np.int64).T.copy()
+        self.goes_on = np.zeros(len(nodes), bool)
+        self.goes_on[self.edges // (2 * CHARACTERS)] = True
+        self.first = np.zeros(CHARACTERS + 1, np.int64)
+        self.first[[ord(n) for n in nodes if len(n) == 1]] = [node for n, node in nodes.items() if len(n) == 1]
+
+    def step(self, node: np.ndarray, character: np.ndarray) -> np.ndarray:
+        """The nodes one character further; 0 where no piece goes on so."""
+        key = node * 2 * CHARACTERS + character
+        at = np.minimum(np.searchsorted(self.edges, key), len(self.edges) - 1)
+        return np.where(self.edges[at] == key, self.targets[at], 0)
+
+    def spell(self, ids: np.ndarray) -> np.ndarray:
+        """Replace numbers from ``size`` on, which stand for characters without a piece, by byte pieces."""
+        lone = ids[ids >= self.size]
+        if not len(lone):
+            return ids
+        spelled = {x: [self.bytes[b] for b in chr(x - self.size).encode()] for x in np.unique(lone).tolist()}
+        counts = np.ones(len(ids), np.int64)
+        counts[ids >= self.size] = [len(spelled[x]) for x in lone.tolist()]
+        out = np.repeat(ids, counts)
+        out[out >= self.size] = list(chain.from_iterable(spelled[x] for x in lone.tolist()))
+        return out
 
     def decode(self, ids) -> str:
         """The text that a segmentation stands for."""
         return b"".join(map(self.names.__getitem__, ids)).decode()[1:]
 
 
-class Units(dict):
-    """Units of text by their characters.
+class Lattices:
+    """All segmentations of many units of text, worked out side by side.
 
-    Many words end alike, so every ending of a word is remembered too, up to a
-    bounded number of them.  Long units, and those with characters that have no piece,
-    are worked out anew each time.
+    The units lie behind one another with a gap after each.  For every place
+    there are the pieces that fit by their length, the summed weight of all ways to
+    the unit's end, and the chance of the usual way, which takes the likeliest piece each time.
     """
 
-    def __init__(self, pieces: Pieces):
-        super().__init__({"": NOTHING})
-        self.pieces = pieces
-
-    def __missing__(self, text: str) -> Unit:
-        if len(text) > LONGEST_REMEMBERED:
-            return self._long(text)[0]
-        if len(self) >= CACHED_UNITS:
-            self.clear()
-            self[""] = NOTHING
-        known, tree, size = 1, self.pieces.tree, len(text)
-        while text[known:] not in self:
-            known += 1
-        for at in range(known - 1, -1, -1):
-            total, best, ways = 0.0, 0.0, 0
-            node = tree
-            for end in range(at, size):
-                node = node.get(text[end])
-                if node is None:
-                    break
-                if "" in node:
-                    weight, ids = node[""]
-                    rest = self[text[end + 1 :]]
-                    weight *= rest[0]
-                    total += weight
-                    ways += 1
-                    if weight >= best:
-                        best, first, after = weight, ids, rest
-            if total < 1e-250 or "" not in tree.get(text[at], ""):
-                return self._long(text)[0]
-            chance = 1.0 if ways == 1 else best / total
-            unit = self[text[at:]] = Unit(total, chance * after[1], first + after[2], text[at:])
-        return unit
-
-    def _long(self, text: str) -> tuple[Unit, list[float], list[float]]:
-        """The unit, and the mass and the usual chance of each of its endings; only ratios of nearby masses count."""
-        size, reach = len(text), self.pieces.longest
-        mass, usual, step = [0.0] * size + [1.0], [1.0] * (size + 1), [((), 0)] * size
-        for at in range(size - 1, -1, -1):
-            found = [(w * mass[end], ids, end) for w, ids, end in self.pieces.starts(text, at)]
-            best = max(found)
-            mass[at] = total = math.fsum(f[0] for f in found)
-            step[at] = best[1:]
-            usual[at] = (1.0 if len(found) == 1 else best[0] / total) * usual[best[2]]
-            if total < 1e-150:
-                for i in range(at, min(size, at + reach) + 1):
-                    mass[i] *= 1e150
-        ids, at = [], 0
-        while at < size:
-            ids.extend(step[at][0])
-            at = step[at][1]
-        return Unit(0.0, max(usual[0], 1e-300), tuple(ids), text), mass, usual
-
-    def _endings(self, text: str):
-        """Functions that give the mass and the usual chance of a unit's ending from a place on."""
-        if self[text].mass:
-            return lambda at: self[text[at:]].mass, lambda at: self[text[at:]].chance
-        _, mass, usual = self._long(text)
-        return mass.__getitem__, usual.__getitem__
-
-    def other(self, text: str, barred: dict[tuple[int, ...], float], draw) -> tuple[tuple[int, ...], float]:
-        """A segmentation that isn't among those barred, which come with their chances."""
-        mass, _ = self._endings(text)
+    def __init__(self, pieces: Pieces, units: list[str]):
+        reach = pieces.longest
+        sizes = np.fromiter(map(len, units), np.int64, len(units))
+        self.ends = np.cumsum(sizes + 1) - 1
+        self.begins = self.ends - sizes
+        text = np.frombuffer(("\0".join(units) + "\0" * (reach + 1)).encode("utf-32-le"), np.uint32).astype(np.int64)
+        inside = np.ones(len(text), bool)
+        inside[self.ends] = inside[self.ends[-1] :] = False
+        text[~inside] = CHARACTERS
+        self.weight = np.zeros((len(text), reach))
+        self.piece = np.zeros((len(text), reach), np.int32)
+        at = np.flatnonzero(inside)
+        node = pieces.first[text[at]]
+        for length in range(reach):
+            at, node = at[node > 0], node[node > 0]
+            self.weight[at, length] = pieces.weight[node]
+            self.piece[at, length] = pieces.id[node]
+            more = pieces.goes_on[node]
+            at, node = at[more], node[more]
+            node = pieces.step(node, text[at + length + 1])
+        lone = np.flatnonzero(inside & (self.weight[:, 0] == 0))
+        spelled = text[lone]
+        self.weight[lone, 0] = pieces.rare ** (1 + (spelled > 0x7F) + (spelled > 0x7FF) + (spelled > 0xFFFF))
+        self.piece[lone, 0] = pieces.size + spelled
+
+        self.next = np.arange(1, reach + 1)
+        self.mass, self.usual = np.ones(len(text) + reach), np.ones(len(text) + reach)
+        self.best = np.zeros(len(text), np.int64)
+        longest_first = np.argsort(-sizes, kind="stable")
+        ends, sizes = self.ends[longest_first], sizes[longest_first]
+        counts = np.searchsorted(-sizes, -np.arange(1, sizes[0] + 1), "right")
+        for back, count in enumerate(counts.tolist(), 1):
+            at = ends[:count] - back
+            ways = self.weight[at, :back] * self.mass[at[:, None] + self.next[:back]]
+            total, best = ways.sum(1), ways.argmax(1)
+            self.mass[at], self.best[at] = total, best
+            self.usual[at] = ways[np.arange(count), best] / total * self.usual[at + best + 1]
+            low = np.flatnonzero(total < 1e-150)
+            if len(low):  # only ratios of nearby masses count
+                near = np.minimum(at[low][:, None] + np.arange(reach + 1), ends[low][:, None])
+                self.mass[near] = np.minimum(self.mass[near] * 1e150, 1e300)
+        self.chance = np.maximum(self.usual[self.begins], 1e-300)
+        self.log = np.log(self.chance)
+        self.ids, self.starts = self._follow(np.arange(len(units)))
+
+    def _follow(self, units: np.ndarray, seeds: np.ndarray | None = None):
+        """The usual ways, or with seeds other ones and their log chances; as ids of all units and where each unit's begin."""
+        at, ends, left = self.begins[units], self.ends[units], np.arange(len(units))
+        logs, same = np.zeros(len(units)), np.ones(len(units), bool)
+        owners, found = [np.empty(0, np.int64)], [np.empty(0, np.int32)]
+        turn = 0
+        while len(left):
+            taken = self.best[at]
+            if seeds is not None:
+                rows, best, turn = np.arange(len(at)), taken, turn + 1
+                ways = self.weight[at] * self.mass[at[:, None] + self.next]
+                share = ways.copy()
+                # While the path is the usual one, its own share is left out, so it must turn off somewhere.
+                share[rows[same], best[same]] *= 1 - self.usual[at + best + 1][same]
+                sums = share.cumsum(1)
+                drawn = (sums <= (_uniform(seeds, turn) * sums[:, -1])[:, None]).sum(1)
+                taken = np.where(drawn < len(self.next), drawn, best)
+                logs[left] += np.log(ways[rows, taken] / ways.sum(1))
+                same = same & (taken == best)
+            owners.append(left)
+            found.append(self.piece[at, taken])
+            at = at + taken + 1
+            on = at < ends
+            at, ends, left, same = at[on], ends[on], left[on], same[on]
+            seeds = None if seeds is None else seeds[on]
+        owner = np.concatenate(owners)
+        ids = np.concatenate(found)[np.argsort(owner, kind="stable")]
+        starts = np.concatenate(([0], np.cumsum(np.bincount(owner, minlength=len(units)))))
+        return (ids, starts) if seeds is None else (ids, starts, logs)
+
+    def unusual(self, units: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each unit a segmentation other than the usual one: ids, where each begins, log chances."""
+        return self._follow(units, seeds)
+
+    def other(self, unit: int, barred: dict[tuple[int, ...], float], draw) -> tuple[np.ndarray, float]:
+        """A segmentation that isn't among those barred, which come with their chances, and its log chance."""
         while True:
-            ids, chance, at, alike = (), 1.0, 0, barred
-            while at < len(text):
-                here = [(w * mass(end), piece, end) for w, piece, end in self.pieces.starts(text, at)]
-                total = math.fsum(f[0] for f in here)
+            ids, chance, at, alike = (), 1.0, int(self.begins[unit]), barred
+            while at < self.ends[unit]:
+                ways = self.weight[at] * self.mass[at + self.next]
+                fits = np.flatnonzero(ways).tolist()
+                chances = (chance * ways / ways.sum()).tolist()
                 open_ = []
-                for weight, piece, _ in here:
-                    begin = ids + piece
+                for length in fits:
+                    begin = (*ids, int(self.piece[at, length]))
                     shut = math.fsum(x for b, x in alike.items() if b[: len(begin)] == begin)
-                    open_.append(max(0.0, chance * weight / total - shut))
+                    open_.append(max(0.0, chances[length] - shut))
                 left = draw() * math.fsum(open_)
-                for taken, share in zip(here, open_):
+                for taken, share in zip(fits, open_):
                     left -= share
                     if left < 0:
                         break
-                ids += taken[1]
-                chance *= taken[0] / total
-                at = taken[2]
+                ids += (int(self.piece[at, taken]),)
+                chance = chances[taken]
+                at += taken + 1
                 alike = {b: x for b, x in alike.items() if b[: len(ids)] == ids}
             if ids not in barred:
-                return ids, max(chance, 1e-300)
-
-    def unusual(self, text: str, draw) -> tuple[tuple[int, ...], float]:
-        """A segmentation other than the usual one, and its chance."""
-        mass, usual = self._endings(text)
-        ids, chance, at, same = (), 1.0, 0, True
-        while at < len(text):
-            here = [(w * mass(end), piece, end) for w, piece, end in self.pieces.starts(text, at)]
-            total = math.fsum(f[0] for f in here)
-            first = max(here)
-            # While the path is the usual one, its own share is left out, so it must turn off somewhere.
-            share = first[0] * (1 - usual(first[2])) if same else first[0]
-            left = draw() * (total - first[0] + share) - share
-            taken = first
-            if left >= 0 and len(here) > 1:
-                same = False
-                for taken in here:
-                    if taken is not first:
-                        left -= taken[0]
-                        if left < 0:
-                            break
-                if taken is first:
-                    taken = here[-2]
-            ids += taken[1]
-            chance *= taken[0] / total
-            at = taken[2]
-        return ids, max(chance, 1e-300)
+                return np.array(ids, np.int32), math.log(max(chance, 1e-300))
+
+
+def _uniform(seeds: np.ndarray, turn: int) -> np.ndarray:
+    """Random numbers from 0 to 1 that depend on seed and turn alone (SplitMix64)."""
+    x = seeds + np.uint64(turn * 0x9E3779B97F4A7C15 % 2**64)
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return ((x ^ (x >> np.uint64(31))) >> np.uint64(11)) * 2.0**-53
 
 
 @dataclass
 class Sample:
-    ids: list[int]
+    ids: np.ndarray
     log_prob: float
     inclusion: float  # chance that this segmentation is among the samples, given the next lower value
 
@@ -234,48 +232,48 @@ class Sample:
 class _Region:
     """Segmentations that leave a drawn path at one unit; ``values`` has the highest perturbed value for each unit."""
 
-    path: dict[int, tuple]  # units that aren't segmented as usual: (ids, chance)
+    path: dict[int, tuple]  # units that aren't segmented as usual: (ids, log chance)
     begin: int
     barred: dict[tuple, float]  # what unit ``begin`` can't be besides the path's own choice, with its chances
     values: np.ndarray
 
 
-def sample_segmentations(units: Units, text: str | None, k: int, seed: int) -> list[Sample]:
-    """Up to ``k`` different segmentations, by falling perturbed log probability."""
-    if not text:
-        return [Sample([], 0.0, 1.0)]
-    found = [units[u] for u in units.pieces.unit.findall(" " + text)]
-    chances = np.array([u.chance for u in found])
-    logs = np.log(chances)
+def _search(lattices: Lattices, units: np.ndarray, k: int, seed: int):
+    """Find the samples of one text.
+
+    Yields units that need an unusual segmentation, with seeds, and is sent the
+    segmentations as (ids, log chance); so these are drawn for many texts at once.
+    """
+    chances, logs = lattices.chance[units], lattices.log[units]
+    starts, stops = lattices.starts[units], lattices.starts[units + 1]
     numbers, draw = np.random.default_rng(seed), random.Random(seed).random
-    samples, values, regions = [], [], []
+    samples, regions = [], []
     region, at = None, 0
     value = -math.log(-math.log(numbers.random()))
     while True:
         # Draw the segmentation with this value: free from ``at`` on, but for what is barred there.
         path: dict[int, tuple] = {}
         barred: dict[tuple, float] = {}
+        free = at + 1 if region else 0
+        odd = np.flatnonzero(numbers.random(len(units) - free) >= chances[free:]) + free
         if region:
             path = {i: p for i, p in region.path.items() if i < at}
-            own = region.path.get(at, (found[at].ids, found[at].chance))
+            usual = tuple(lattices.ids[starts[at] : stops[at]].tolist())
+            own = (tuple(region.path[at][0].tolist()), math.exp(region.path[at][1])) if at in region.path else (usual, chances[at])
             barred = {own[0]: own[1]} | (region.barred if at == region.begin else {})
-            if barred.keys() == {found[at].ids}:
-                choice = units.unusual(found[at].text, draw)
+            if barred.keys() == {usual}:
+                odd = np.concatenate(([at], odd))
             else:
-                choice = units.other(found[at].text, barred, draw)
-            path[at] = choice
-        free = at + 1 if region else 0
-        for i in (np.flatnonzero(numbers.random(len(found) - free) >= chances[free:]) + free).tolist():
-            path[i] = units.unusual(found[i].text, draw)
-        taken, taken_logs = chances[at:].copy(), logs.copy()
-        for i, (_, chance) in path.items():
-            taken_logs[i] = math.log(chance)
-            if i >= at:
-                taken[i - at] = chance
+                path[at] = lattices.other(units[at], barred, draw)
+        drawn = yield units[odd], numbers.integers(0, 2**64, len(odd), np.uint64)
+        path.update(zip(odd.tolist(), drawn))
+        taken_logs = logs.copy()
+        taken_logs[list(path)] = [log for _, log in path.values()]
         samples.append((path, float(taken_logs.sum())))
-        values.append(value)
         # Split what is left of the region by the first unit that differs from this path.
-        rest = 1 - taken
+        changed = [i for i in path if i >= at]
+        rest = 1 - chances[at:]
+        rest[np.array(changed, np.int64) - at] = -np.expm1(taken_logs[changed])
         rest[0] -= math.fsum(barred.values())
         rest[rest < NEGLIGIBLE] = 0
         with np.errstate(divide="ignore"):
@@ -290,53 +288,102 @@ def sample_segmentations(units: Units, text: str | None, k: int, seed: int) -> l
         at += region.begin
         if len(samples) == k or value == -np.inf:
             break
-    usual = [u.ids for u in found]
+    # The usual ids of all units, in which each path replaces its own.
+    offsets = np.concatenate(([0], np.cumsum(stops - starts)))
+    usual = lattices.ids[np.repeat(starts - offsets[:-1], stops - starts) + np.arange(offsets[-1])]
     out = []
     for path, log_prob in samples:
-        ids = usual.copy()
-        for i, (other, _) in path.items():
-            ids[i] = other
+        parts, done = [], 0
+        for i in sorted(path):
+            parts += usual[done : offsets[i]], path[i][0]
+            done = offsets[i + 1]
         inclusion = 1.0 if value == -np.inf else -math.expm1(-math.exp(min(700, log_prob - value)))
-        out.append(Sample(list(chain.from_iterable(ids)), log_prob, inclusion))
+        out.append(Sample(np.concatenate([*parts, usual[done:]]), log_prob, inclusion))
     return out
 
 
-_loaded: dict[tuple, Units] = {}
+def sample_segmentations(pieces: Pieces, texts: list[str | None], k: int, seeds: list[int]) -> list[list[Sample]]:
+    """For each text up to ``k`` different segmentations, by falling perturbed log probability."""
+    cut = [pieces.unit.findall(" " + text) if text else [] for text in texts]
+    numbers = {unit: i for i, unit in enumerate(dict.fromkeys(chain.from_iterable(cut)))}
+    out = [[Sample(np.empty(0, np.int32), 0.0, 1.0)] for _ in texts]
+    if not numbers:
+        return out
+    lattices = Lattices(pieces, list(numbers))
+    searches = {
+        i: _search(lattices, np.fromiter(map(numbers.__getitem__, units), np.int64, len(units)), k, seed)
+        for i, (units, seed) in enumerate(zip(cut, seeds))
+        if units
+    }
+    answers = dict.fromkeys(searches)
+    while searches:
+        asked = {}
+        for i, answer in answers.items():
+            try:
+                asked[i] = searches[i].send(answer)
+            except StopIteration as end:
+                out[i] = end.value
+                del searches[i]
+        if asked:
+            ids, starts, logs = lattices.unusual(*map(np.concatenate, zip(*asked.values())))
+            starts, logs = starts.tolist(), logs.tolist()
+            drawn = zip((ids[a:b] for a, b in pairwise(starts)), logs)
+            answers = {i: list(islice(drawn, len(units))) for i, (units, _) in asked.items()}
+    for sample in chain.from_iterable(out):
+        sample.ids = pieces.spell(sample.ids)
+    return out
+
+
+_loaded: dict[tuple, Pieces] = {}
 
 
-def _units(model: bytes, sharpness: float) -> Units:
+def _pieces(model: bytes, sharpness: float) -> Pieces:
     """One vocabulary for all tasks of a Python worker."""
     name = (xxhash.xxh3_128_digest(model), sharpness)
     if name not in _loaded:
         _loaded.clear()
-        _loaded[name] = Units(Pieces(model, sharpness))
+        _loaded[name] = Pieces(model, sharpness)
     return _loaded[name]
 
 
+def _groups(texts: list[str | None]):
+    """Ranges of texts that are short enough together."""
+    begin, size = 0, 0
+    for i, text in enumerate(texts):
+        size += len(text or "")
+        if size >= GROUP_CHARACTERS:
+            yield begin, i + 1
+            begin, size = i + 1, 0
+    if begin < len(texts):
+        yield begin, len(texts)
+
+
 def sample_texts(
     docs: DataFrame, model: bytes, k: int = 2, sharpness: float = 2.0, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """(key, sample, ids, log_prob, inclusion): up to ``k`` segmentations of each row's whole text.
 
     ``model`` is the content of a SentencePiece model file.  Samples are numbered from
-    0; the higher ``sharpness``, the closer they stay to the likeliest one.  A text with fewer segmentations gives all it has; NULL and empty texts
+    0; the higher ``sharpness``, the closer they stay to the
+    likeliest one.  A text with fewer segmentations gives all it has; NULL and empty texts
     have one, without ids.  Rows with equal keys and texts get equal samples.
     """
     kind = docs.schema[key].dataType.simpleString()
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def work(batch: pa.RecordBatch) -> dict:
-        units = _units(shared.value, sharpness)
+        pieces = _pieces(shared.value, sharpness)
         keys, numbers, ids, logs, inclusions = [], [], [], [], []
-        for name, body in zip(batch[0], batch[1]):
-            name = name.as_py()
-            seed = xxhash.xxh3_64_intdigest(str(name).encode())
-            for number, s in enumerate(sample_segmentations(units, body.as_py(), k, seed)):
-                keys.append(name)
-                numbers.append(number)
-                ids.append(np.array(s.ids, np.int32))
-                logs.append(s.log_prob)
-                inclusions.append(s.inclusion)
+        names, texts = batch[0].to_pylist(), batch[1].to_pylist()
+        for begin, end in _groups(texts):
+            seeds = [xxhash.xxh3_64_intdigest(str(name).encode()) for name in names[begin:end]]
+            for name, samples in zip(names[begin:end], sample_segmentations(pieces, texts[begin:end], k, seeds)):
+                for number, s in enumerate(samples):
+                    keys.append(name)
+                    numbers.append(number)
+                    ids.append(s.ids)
+                    logs.append(s.log_prob)
+                    inclusions.append(s.inclusion)
         ends = pa.array([0, *accumulate(map(len, ids))], pa.int32())
         lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
         return {"key": keys, "sample": numbers, "ids": lists, "log_prob": logs, "inclusion": inclusions}
@@ -352,7 +399,7 @@ def decode_texts(samples: DataFrame, model: bytes, ids: str = "ids", text: str =
     shared = samples.sparkSession.sparkContext.broadcast(model)
 
     def work(batch: pa.RecordBatch) -> dict:
-        pieces = _units(shared.value, 1.0).pieces
+        pieces = _pieces(shared.value, 1.0)
         lists = batch[names.index(ids)].to_pylist()
         return dict(zip(names, batch.columns)) | {text: [None if x is None else pieces.decode(x) for x in lists]}
 
