@@ -32,7 +32,7 @@ UNITS = (
     r"(?s:.+)",
 )
 CHARACTERS = 0x110000
-GROUP_CHARACTERS = 2_000_000  # texts worked on together, or a single longer one
+GROUP_CHARACTERS = 1_000_000  # texts worked on together, or a single longer one
 NEGLIGIBLE = 1e-9  # what is left of a unit's chances below this counts as nothing
 
 
@@ -103,84 +103,89 @@ class Pieces:
 class Lattices:
     """All segmentations of many units of text, worked out side by side.
 
-    The units lie behind one another with a gap after each.  For every place
-    there are the pieces that fit by their length, the summed weight of all ways to
-    the unit's end, and the chance of the usual way, which takes the likeliest piece each time.
+    A place is known by its unit and by how many characters are left there.  Places with as
+    many characters left lie together, by unit, so units come longest first.  Each place has
+    the pieces that fit by their length, the summed weight of all ways to the unit's
+    end, and the chance of the usual way, which takes the likeliest piece each time.
     """
 
     def __init__(self, pieces: Pieces, units: list[str]):
-        reach = pieces.longest
-        sizes = np.fromiter(map(len, units), np.int64, len(units))
-        self.ends = np.cumsum(sizes + 1) - 1
-        self.begins = self.ends - sizes
-        text = np.frombuffer(("\0".join(units) + "\0" * (reach + 1)).encode("utf-32-le"), np.uint32).astype(np.int64)
-        inside = np.ones(len(text), bool)
-        inside[self.ends] = inside[self.ends[-1] :] = False
-        text[~inside] = CHARACTERS
-        self.weight = np.zeros((len(text), reach))
-        self.piece = np.zeros((len(text), reach), np.int32)
-        at = np.flatnonzero(inside)
+        self.reach = reach = pieces.longest
+        self.sizes = sizes = np.fromiter(map(len, units), np.int64, len(units))
+        counts = np.searchsorted(-sizes, -np.arange(sizes[0] + 1), "right")
+        self.layers = np.concatenate(([0], np.cumsum(counts)))
+        places = int(self.layers[-1])
+        left = np.repeat(np.arange(len(counts)), counts)
+        unit = np.arange(places) - self.layers[left]
+        flat = np.frombuffer("".join(units).encode("utf-32-le"), np.uint32)
+        text = flat[np.cumsum(sizes)[unit] - np.maximum(left, 1)].astype(np.int64)
+        self.weight = np.zeros((reach, places))
+        self.piece = np.zeros((reach, places), np.int32)
+        at = np.arange(len(units), places)
         node = pieces.first[text[at]]
         for length in range(reach):
             at, node = at[node > 0], node[node > 0]
-            self.weight[at, length] = pieces.weight[node]
-            self.piece[at, length] = pieces.id[node]
-            more = pieces.goes_on[node]
+            self.weight[length, at] = pieces.weight[node]
+            self.piece[length, at] = pieces.id[node]
+            more = pieces.goes_on[node] & (left[at] > length + 1)
             at, node = at[more], node[more]
-            node = pieces.step(node, text[at + length + 1])
-        lone = np.flatnonzero(inside & (self.weight[:, 0] == 0))
+            node = pieces.step(node, text[self.layers[left[at] - length - 1] + unit[at]])
+        lone = np.flatnonzero(self.weight[0, len(units) :] == 0) + len(units)
         spelled = text[lone]
-        self.weight[lone, 0] = pieces.rare ** (1 + (spelled > 0x7F) + (spelled > 0x7FF) + (spelled > 0xFFFF))
-        self.piece[lone, 0] = pieces.size + spelled
-
-        self.next = np.arange(1, reach + 1)
-        self.mass, self.usual = np.ones(len(text) + reach), np.ones(len(text) + reach)
-        self.best = np.zeros(len(text), np.int64)
-        longest_first = np.argsort(-sizes, kind="stable")
-        ends, sizes = self.ends[longest_first], sizes[longest_first]
-        counts = np.searchsorted(-sizes, -np.arange(1, sizes[0] + 1), "right")
-        for back, count in enumerate(counts.tolist(), 1):
-            at = ends[:count] - back
-            ways = self.weight[at, :back] * self.mass[at[:, None] + self.next[:back]]
-            total, best = ways.sum(1), ways.argmax(1)
-            self.mass[at], self.best[at] = total, best
-            self.usual[at] = ways[np.arange(count), best] / total * self.usual[at + best + 1]
-            low = np.flatnonzero(total < 1e-150)
-            if len(low):  # only ratios of nearby masses count
-                near = np.minimum(at[low][:, None] + np.arange(reach + 1), ends[low][:, None])
+        self.weight[0, lone] = pieces.rare ** (1 + (spelled > 0x7F) + (spelled > 0x7FF) + (spelled > 0xFFFF))
+        self.piece[0, lone] = pieces.size + spelled
+
+        self.mass, self.usual, self.best = np.ones(places), np.ones(places), np.zeros(places, np.int64)
+        layers = self.layers.tolist()
+        for back in range(1, len(counts)):
+            here, count = slice(layers[back], layers[back + 1]), layers[back + 1] - layers[back]
+            ways = self.weight[:back, here].copy()
+            for length, way in enumerate(ways, 1):
+                way *= self.mass[layers[back - length] : layers[back - length] + count]
+            total, best, rows = ways.sum(0), ways.argmax(0), np.arange(count)
+            self.mass[here], self.best[here] = total, best
+            self.usual[here] = ways[best, rows] / total * self.usual[self.layers[back - best - 1] + rows]
+            if total.min() < 1e-150:  # only ratios of nearby masses count
+                near = self.layers[max(0, back - reach) : back + 1] + np.flatnonzero(total < 1e-150)[:, None]
                 self.mass[near] = np.minimum(self.mass[near] * 1e150, 1e300)
-        self.chance = np.maximum(self.usual[self.begins], 1e-300)
+        self.chance = np.maximum(self.usual[self.layers[sizes] + np.arange(len(units))], 1e-300)
         self.log = np.log(self.chance)
         self.ids, self.starts = self._follow(np.arange(len(units)))
 
+    def _ways(self, units, left) -> np.ndarray:
+        """By length of the next piece: the summed weight of the ways on from some places."""
+        after = self.layers[np.maximum(left - np.arange(1, self.reach + 1)[:, None], 0)] + units
+        return self.weight[:, self.layers[left] + units] * self.mass[after]
+
     def _follow(self, units: np.ndarray, seeds: np.ndarray | None = None):
         """The usual ways, or with seeds other ones and their log chances; as ids of all units and where each unit's begin."""
-        at, ends, left = self.begins[units], self.ends[units], np.arange(len(units))
-        logs, same = np.zeros(len(units)), np.ones(len(units), bool)
+        total, left, open_ = len(units), self.sizes[units], np.arange(len(units))
+        logs, same = np.zeros(total), np.ones(total, bool)
         owners, found = [np.empty(0, np.int64)], [np.empty(0, np.int32)]
         turn = 0
-        while len(left):
+        while len(open_):
+            at = self.layers[left] + units
             taken = self.best[at]
             if seeds is not None:
                 rows, best, turn = np.arange(len(at)), taken, turn + 1
-                ways = self.weight[at] * self.mass[at[:, None] + self.next]
+                ways = self._ways(units, left)
                 share = ways.copy()
                 # While the path is the usual one, its own share is left out, so it must turn off somewhere.
-                share[rows[same], best[same]] *= 1 - self.usual[at + best + 1][same]
-                sums = share.cumsum(1)
-                drawn = (sums <= (_uniform(seeds, turn) * sums[:, -1])[:, None]).sum(1)
-                taken = np.where(drawn < len(self.next), drawn, best)
-                logs[left] += np.log(ways[rows, taken] / ways.sum(1))
+                share[best[same], rows[same]] *= 1 - self.usual[self.layers[left - best - 1] + units][same]
+                sums = share.cumsum(0)
+                drawn = (sums <= _uniform(seeds, turn) * sums[-1]).sum(0)
+                taken = np.where(drawn < self.reach, drawn, best)
+                logs[open_] += np.log(ways[taken, rows] / ways.sum(0))
                 same = same & (taken == best)
-            owners.append(left)
-            found.append(self.piece[at, taken])
-            at = at + taken + 1
-            on = at < ends
-            at, ends, left, same = at[on], ends[on], left[on], same[on]
+            owners.append(open_)
+            found.append(self.piece[taken, at])
+            left = left - taken - 1
+            on = left > 0
+            units, left, open_, same = units[on], left[on], open_[on], same[on]
             seeds = None if seeds is None else seeds[on]
         owner = np.concatenate(owners)
         ids = np.concatenate(found)[np.argsort(owner, kind="stable")]
-        starts = np.concatenate(([0], np.cumsum(np.bincount(owner, minlength=len(units)))))
+        starts = np.concatenate(([0], np.cumsum(np.bincount(owner, minlength=total))))
         return (ids, starts) if seeds is None else (ids, starts, logs)
 
     def unusual(self, units: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -190,24 +195,25 @@ class Lattices:
     def other(self, unit: int, barred: dict[tuple[int, ...], float], draw) -> tuple[np.ndarray, float]:
         """A segmentation that isn't among those barred, which come with their chances, and its log chance."""
         while True:
-            ids, chance, at, alike = (), 1.0, int(self.begins[unit]), barred
-            while at < self.ends[unit]:
-                ways = self.weight[at] * self.mass[at + self.next]
+            ids, chance, left, alike = (), 1.0, self.sizes[unit], barred
+            while left:
+                at = self.layers[left] + unit
+                ways = self._ways(np.array([unit]), left)[:, 0]
                 fits = np.flatnonzero(ways).tolist()
                 chances = (chance * ways / ways.sum()).tolist()
                 open_ = []
                 for length in fits:
-                    begin = (*ids, int(self.piece[at, length]))
+                    begin = (*ids, int(self.piece[length, at]))
                     shut = math.fsum(x for b, x in alike.items() if b[: len(begin)] == begin)
                     open_.append(max(0.0, chances[length] - shut))
-                left = draw() * math.fsum(open_)
+                drawn = draw() * math.fsum(open_)
                 for taken, share in zip(fits, open_):
-                    left -= share
-                    if left < 0:
+                    drawn -= share
+                    if drawn < 0:
                         break
-                ids += (int(self.piece[at, taken]),)
+                ids += (int(self.piece[taken, at]),)
                 chance = chances[taken]
-                at += taken + 1
+                left -= taken + 1
                 alike = {b: x for b, x in alike.items() if b[: len(ids)] == ids}
             if ids not in barred:
                 return np.array(ids, np.int32), math.log(max(chance, 1e-300))
@@ -305,11 +311,12 @@ def _search(lattices: Lattices, units: np.ndarray, k: int, seed: int):
 def sample_segmentations(pieces: Pieces, texts: list[str | None], k: int, seeds: list[int]) -> list[list[Sample]]:
     """For each text up to ``k`` different segmentations, by falling perturbed log probability."""
     cut = [pieces.unit.findall(" " + text) if text else [] for text in texts]
-    numbers = {unit: i for i, unit in enumerate(dict.fromkeys(chain.from_iterable(cut)))}
+    distinct = sorted(dict.fromkeys(chain.from_iterable(cut)), key=len, reverse=True)
+    numbers = {unit: i for i, unit in enumerate(distinct)}
     out = [[Sample(np.empty(0, np.int32), 0.0, 1.0)] for _ in texts]
     if not numbers:
         return out
-    lattices = Lattices(pieces, list(numbers))
+    lattices = Lattices(pieces, distinct)
     searches = {
         i: _search(lattices, np.fromiter(map(numbers.__getitem__, units), np.int64, len(units)), k, seed)
         for i, (units, seed) in enumerate(zip(cut, seeds))
