@@ -29,6 +29,13 @@ CASES = [
     ("products", RUN1, "  \n\t", "blank"),
     ("products", RUN1, '{"products": [{"id": 1}', "invalid_json"),
     ("products", RUN1, '{"products": []} trailing', "invalid_json"),
+    ("products", RUN1, '{"products": []}{"x": 1}', "invalid_json"),
+    ("products", RUN1, '{"products": []}, "x": 1', "invalid_json"),
+    ("products", RUN1, '{"products": [{"id": 1}, NaN]}', "invalid_json"),
+    ("products", RUN1, "{'products': []}", "invalid_json"),
+    ("products", RUN1, "123 abc", "invalid_json"),
+    ("products", RUN1, "123", "missing_key"),
+    ("products", RUN1, '{"products": "[1]"}', "missing_key"),
     ("products", RUN1, '{"carts": []}', "missing_key"),
     ("products", RUN1, "[1, 2]", "missing_key"),
     ("products", RUN1, '{"products": {"id": 1}}', "missing_key"),

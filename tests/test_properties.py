@@ -133,3 +133,14 @@ def test_version_in_force_matches_brute_force(spark, data, at):
         hits = [v.version for v in vs if v.k == k and t is not None and v.valid_from <= t
                 and (v.valid_to is None or t < v.valid_to)]
         assert got[i] == (hits[0] if hits else None)
+
+
+def test_overlapping_versions_give_one_row_per_fact(spark):
+    from tierline.operators.history import version_in_force
+
+    versions = spark.createDataFrame(
+        [(1, 1, 10, 50), (1, 2, 30, 20), (1, 3, 20, None)], "k int, version int, valid_from int, valid_to int"
+    )
+    facts = spark.createDataFrame([(1, 1, 25), (2, 1, 25), (3, 1, 15), (4, 1, 5), (5, 1, None), (6, None, 25)], "id int, k int, at int")
+    got = sorted((r["id"], r["__version"]) for r in version_in_force(facts, versions, "k", "at").collect())
+    assert got == [(1, 3), (2, 3), (3, 1), (4, None), (5, None), (6, None)]

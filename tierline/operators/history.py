@@ -47,18 +47,21 @@ def scd2(
 
 
 def version_in_force(facts: DataFrame, versions: DataFrame, key: str, at: str) -> DataFrame:
-    """Attach the version whose [valid_from, valid_to) holds ``at`` (NULL when none).
+    """Attach the highest version whose [valid_from, valid_to) holds ``at`` (NULL when none).
 
-    An equi-join on the key with a range condition: each fact meets only its
-    own key's versions, and adaptive execution splits a hot key's partition.
+    Late records can make validity ranges overlap, so versions are looked up once for each
+    distinct key and instant.  The result is joined back by both, which keeps one
+    row per fact and spreads the facts of a hot key.
     """
+    moments = facts.select(F.col(key).alias("__k"), F.col(at).alias("__at")).distinct()
     v = versions.select(
-        F.col(key).alias("__k"), F.col("version").alias("__version"),
+        F.col(key).alias("__versioned"), F.col("version").alias("__version"),
         F.col("valid_from").alias("__from"), F.col("valid_to").alias("__to"),
     )
     cond = (
-        (F.col(key) == F.col("__k"))
-        & (F.col("__from") <= F.col(at))
-        & (F.col("__to").isNull() | (F.col(at) < F.col("__to")))
+        (F.col("__k") == F.col("__versioned"))
+        & (F.col("__from") <= F.col("__at"))
+        & (F.col("__to").isNull() | (F.col("__at") < F.col("__to")))
     )
-    return facts.join(v, cond, "left").drop("__k", "__from", "__to")
+    held = moments.join(v, cond).groupBy("__k", "__at").agg(F.max("__version").alias("__version"))
+    return facts.join(held, (F.col(key) == F.col("__k")) & (F.col(at) == F.col("__at")), "left").drop("__k", "__at")

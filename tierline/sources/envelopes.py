@@ -1,8 +1,8 @@
 """Landed extraction files: envelope checks and record splitting.
 
 A landed body should be one JSON object ``{"<entity>": [record, ...], ...}``.
-Each body is parsed once into a VARIANT; the same parse yields the file's
-verdict and its records, so validation and splitting never read a body twice.
+The same parse yields the file's verdict and its records, each a VARIANT, whatever
+the file's size.
 
 Verdicts, first that applies:
 - ``blank``: empty or only white space;
@@ -20,62 +20,47 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ENTITIES = ("products", "carts")
 BLANK, INVALID, MISSING = "blank", "invalid_json", "missing_key"
 ORDER_IN_RUN = ["landed_at", "file_name", "position"]
 ORDER_ACROSS_RUNS = ["run_id", "landed_at", "file_name", "position"]
 
 
-def _complete(body: Column) -> Column:
-    """Cheap guard against text after a complete object or array.
+def _parse(body: Column, kind: str) -> Column:
+    """The one JSON value that a body holds; ``end`` is only there if nothing follows the value.
 
-    The JSON parser stops at the end of the first value; a body that opens
-    with a brace or bracket must also close with the matching one.
+    A parser stops after the first complete value, so the body is read inside a larger one.
+    Unlike a whole file parsed into one VARIANT, records parsed one by one
+    have no limit on the file's size.
     """
-    t = F.regexp_replace(body, r"^\s+|\s+$", "")
-    return (
-        F.when(t.startswith("{"), t.endswith("}"))
-        .when(t.startswith("["), t.endswith("]"))
-        .otherwise(F.lit(True))
-    )
+    end = F.xxhash64(body).cast("string")
+    wrapped = F.concat(F.lit('{"body":['), body, F.lit('],"end":"'), end, F.lit('"}'))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(wrapped, f"body array<{kind}>, end string", strict)
+    return F.when((parsed["end"] == end) & (F.size(parsed["body"]) == 1), parsed["body"])
 
 
 def classify(landing: DataFrame, body: str = "body", entity: str = "entity") -> DataFrame:
     """Add ``reason`` (NULL when the file passes) and ``records`` (array of VARIANT).
 
-    The body is parsed once, in its own projection: Catalyst keeps a costly
-    expression that is used several times in a separate projection instead of
-    copying it into each use, and it does not share work between the
-    branches of a CASE.
+    A body is parsed once, in its own projection, as Catalyst doesn't copy a costly
+    expression that is used several times.  Only files without a record list are read
+    again, to tell why they have none.
     """
     others = [c for c in landing.columns if c != body]
-    parsed = landing.select(
-        *others,
-        F.col(body).rlike(r"^\s*$").alias("__blank"),
-        _complete(F.col(body)).alias("__complete"),
-        F.try_parse_json(F.col(body)).alias("__v"),
-    )
-    top = parsed.select(
-        *others, "__blank", "__complete", F.col("__v").isNull().alias("__unparsed"),
-        F.try_variant_get(F.col("__v"), "$", "map<string, variant>").alias("__top"),
-    )
-    keyed = top.select(
-        *others, "__blank", "__complete", "__unparsed",
-        (F.col("__top").isNotNull() & F.map_contains_key(F.col("__top"), F.col(entity))).alias("__has_key"),
-        F.element_at(F.col("__top"), F.col(entity)).alias("__under"),
-    )
-    listed = keyed.select(
-        *others, "__blank", "__complete", "__unparsed", "__has_key",
-        F.is_variant_null(F.col("__under")).alias("__null_list"),
-        F.try_variant_get(F.col("__under"), "$", "array<variant>").alias("__list"),
-    )
+    lists = ", ".join(f"{name}: array<variant>" for name in ENTITIES)
+    parsed = landing.select(*others, F.col(body).alias("__body"), _parse(F.col(body), f"struct<{lists}>")[0].alias("__top"))
+    records = F.coalesce(*[F.when(F.col(entity) == name, F.col("__top")[name]) for name in ENTITIES])
+    listed = parsed.select(*others, "__body", records.alias("__list"))
+    keys = _parse(F.col("__body"), "map<string, string>")[0]
+    null_list = F.map_contains_key(keys, F.col(entity)) & F.element_at(keys, F.col(entity)).isNull()
     reason = (
-        F.when(F.col("__blank"), F.lit(BLANK))
-        .when(F.col("__unparsed") | ~F.col("__complete"), F.lit(INVALID))
-        .when(~(F.col("__has_key") & (F.col("__list").isNotNull() | F.col("__null_list"))), F.lit(MISSING))
-    )
-    return listed.select(
-        *others, reason.alias("reason"), F.when(reason.isNull(), F.col("__list")).alias("records")
+        F.when(F.col("__list").isNotNull(), F.lit(None))
+        .when(F.col("__body").rlike(r"^\s*$"), F.lit(BLANK))
+        .when(_parse(F.col("__body"), "string").isNull(), F.lit(INVALID))
+        .when(~F.coalesce(null_list, F.lit(False)), F.lit(MISSING))
     )
+    return listed.select(*others, reason.alias("reason"), F.col("__list").alias("records"))
 
 
 def envelope_violations(landing: DataFrame) -> DataFrame:
