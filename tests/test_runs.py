@@ -49,6 +49,7 @@ def test_clean_day_passes_every_gate_and_publishes_gold(spark):
     wh = dataset_warehouse(spark, base)
     gold = {r.category: r.ca_net for r in wh.read(GOLD_SALES_BY_CATEGORY, RUN).collect()}
     assert {k: str(v) for k, v in gold.items()} == {"home": "35.00", "office": "9.00"}
+    assert rows(wh.read(GOLD_SALES_BY_CATEGORY, pipeline.CURRENT).collect()) == rows(wh.read(GOLD_SALES_BY_CATEGORY, RUN).collect())
     first = snapshot(wh, RUN)
     again = pipeline.replay_run(spark, base, RUN, AS_OF).collect()
     assert rows(again) == rows(outcome.values())
@@ -59,6 +60,7 @@ def test_sample_day_blocks_gold(spark, sf001):
     out = {r.target_table: r for r in pipeline.daily_run(spark, sf001, as_of="2026-03-06 05:00:00").collect()}
     assert set(out) == {"silver_products", "silver_carts", "silver_cart_items"}
     assert not out["silver_cart_items"].passed and "items_reconciliation" in out["silver_cart_items"].blocking_rules
+    assert not dataset_warehouse(spark, sf001).exists(GOLD_SALES_BY_CATEGORY.name, pipeline.CURRENT)
 
 
 def test_stream_volumes_equal_batch_counts_and_restart_is_idempotent(spark, sf001):

@@ -41,7 +41,9 @@ def parse(argv: list[str]) -> argparse.Namespace:
         s.add_argument("--input", required=True, help="folder of input tables")
         s.add_argument("--as-of", default=DEFAULT_AS_OF, help="instant the run is evaluated at (UTC)")
         if name in ("daily", "replay", "check"):
-            s.add_argument("--run-id", default=None if name == "daily" else DEFAULT_RUN_ID)
+            s.add_argument("--run-id", default=DEFAULT_RUN_ID if name == "check" else None)
+        if name in ("daily", "replay"):
+            s.add_argument("--previous-run-id", help="run whose tables this one starts from, instead of those in the input folder")
         if name == "check":
             s.add_argument("--table", required=True, choices=rules.TARGETS)
             s.add_argument("--enforce", action="store_true", help="fail when the gate fails")
@@ -56,9 +58,9 @@ def main(argv: list[str] | None = None) -> int:
     args = parse(sys.argv[1:] if argv is None else argv)
     spark = configure(SparkSession.builder.appName(f"tierline-{args.command}").getOrCreate())
     if args.command == "daily":
-        out = pipeline.daily_run(spark, args.input, args.run_id, args.as_of)
+        out = pipeline.daily_run(spark, args.input, args.run_id, args.as_of, args.previous_run_id)
     elif args.command == "replay":
-        out = pipeline.replay_run(spark, args.input, args.run_id, args.as_of)
+        out = pipeline.replay_run(spark, args.input, args.run_id, args.as_of, args.previous_run_id)
     elif args.command == "check":
         out = rules.run_table_check(spark, args.input, args.table, args.run_id, args.as_of, args.enforce)
         out = out.groupBy("rule_name", "severity").count()

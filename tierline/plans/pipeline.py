@@ -35,6 +35,8 @@ from tierline.sources.tables import Warehouse, dataset_warehouse, read_documents
 
 LOG = logging.getLogger(__name__)
 
+CURRENT = "current"  # the version of a gold mart that reports read
+
 STATE_INPUTS = {
     "bronze_products": ("product_docs", BRONZE_PRODUCTS),
     "bronze_carts": ("cart_docs", BRONZE_CARTS),
@@ -108,10 +110,14 @@ def check_silver(silver: Mapping[str, DataFrame], run_id: str, as_of: str, wareh
 
 
 def load_gold(silver: Mapping[str, DataFrame], run_id: str, as_of: str, warehouse: Warehouse) -> None:
-    """Replace both gold marts with this run's figures."""
+    """Write both gold marts for this run, then replace the current ones by them."""
     items, products = silver[rules.ITEMS], silver[rules.PRODUCTS]
-    warehouse.write(sales_by_category(items, products, as_of), GOLD_SALES_BY_CATEGORY, run_id)
-    warehouse.write(top_products(items, products, as_of), GOLD_TOP_PRODUCTS, run_id)
+    marts = [
+        (warehouse.write(sales_by_category(items, products, as_of), GOLD_SALES_BY_CATEGORY, run_id), GOLD_SALES_BY_CATEGORY),
+        (warehouse.write(top_products(items, products, as_of), GOLD_TOP_PRODUCTS, run_id), GOLD_TOP_PRODUCTS),
+    ]
+    for mart, spec in marts:
+        warehouse.write(mart, spec, CURRENT)
 
 
 def run_day(
@@ -127,8 +133,8 @@ def run_day(
     """Load one run through every layer and return its per-table outcome.
 
     A bad bronze run raises before silver.  Check logs and rejects are
-    written before the gates are read; gold is refreshed only when all three
-    tables pass.
+    written before the gates are read; the current gold marts are replaced only
+    when all three tables pass.
     """
     bronze = load_bronze(spark, landing, state, run_id, as_of, warehouse, archive)
     silver = load_silver(bronze, state, run_id, as_of, warehouse)
