@@ -55,14 +55,31 @@ def test_probabilities_of_a_next_word_sum_to_one(spark):
     unseen = ["\x01\x01" + e.decode() for e in model.vocabulary.endings] + ["\x01\x01\x01"]
     texts = [(i, w) for i, w in enumerate([*first, *unseen])]
     scores = score(spark.createDataFrame(texts, DDL), model).collect()
-    end = model.follows[model.owner]
+    owner = {bytes(r.word).decode(): r["class"] for r in model.counts.collect()}
     total = 10 ** model.follows[0, 0]  # an empty text
     for r, (_, w) in zip(sorted(scores, key=lambda r: r.doc_id), texts):
-        number = model.vocabulary.lookup().numbers(w)[0]
-        total += 10 ** (r.score - end[number, 0])
+        group = owner[w] if w in owner else model.owner[model.vocabulary.lookup().numbers(w)[0]]
+        total += 10 ** (r.score - model.follows[group, 0])
     assert total == pytest.approx(1.0, abs=1e-6)
 
 
+@pytest.mark.parametrize("known", [8, 500])
+def test_infrequent_words_get_classes_by_their_neighbours(spark, known):
+    rng = random.Random(5)
+    frames = [("the", "is"), ("to", "it")]
+    # Made-up words of two kinds, which share their last letters; one of each kind is frequent.
+    learn = [
+        (i, " ".join(f"{a} {'nv'[kind]}{rng.choice((0, rng.randrange(60)))}xx {b}" for kind in rng.choices((0, 1), k=8) for a, b in [frames[kind]]))
+        for i in range(80)
+    ]
+    model = train(spark.createDataFrame(learn, DDL), known=known, clustered=6, endings=5, classes=7)
+    kinds = [{r["class"] for r in model.counts.collect() if r.word[:1] == k and r.word[-2:] == b"xx"} for k in (b"n", b"v")]
+    assert kinds[0].isdisjoint(kinds[1])
+    texts = ["the n1xx is", "to v1xx it", "the v1xx is", "to n1xx it"]
+    got = {r.doc_id: r.score for r in score(spark.createDataFrame(list(enumerate(texts)), DDL), model).collect()}
+    assert got[0] + got[1] > got[2] + got[3] + 1
+
+
 def test_exchange_finds_separate_groups():
     rng = np.random.default_rng(0)
     bigrams = np.zeros((21, 21))
