@@ -38,15 +38,26 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    groups = near_duplicates.group_documents(docs.select("doc_id", "text"))
-    dropped = groups.where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(COLUMNS)
+    # Rows are told apart by id and content, as ids may be missing or shared.
+    mark = F.xxhash64("doc_id", "text")
+    marked = docs.select("doc_id", "text", mark.alias("mark"))
+    groups = near_duplicates.group_documents(marked.select("mark", "text"), key="mark").select("mark", "component_id")
+    # The lowest id of a group stays.
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "mark"))
+    kept = groups.join(marked.select("mark", "doc_id"), "mark").groupBy("component_id").agg(first.alias("first"))
+    dropped = groups.select("mark").distinct().join(kept.select("first.mark"), "mark", "left_anti")
+    return docs.withColumn("mark", mark).join(dropped, "mark", "left_anti").select(COLUMNS)
 
 
 def drop_leaked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    leaked = decontamination.find_items(docs, read_input(spark, sf_dir, "benchmark"))
-    return docs.join(leaked.select("doc_id").distinct(), "doc_id", "left_anti").select(COLUMNS)
+    content = F.xxhash64("text")
+    # By id and content, so that rows without an id, or that share one, are judged by their own text.
+    rows = docs.select(F.struct("doc_id", content.alias("content")).alias("doc"), "text")
+    found = decontamination.find_items(rows, read_input(spark, sf_dir, "benchmark"), key="doc")
+    leaked = found.select(F.col("doc.doc_id").alias("bad_id"), F.col("doc.content").alias("bad_content")).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("bad_id")) & (content == F.col("bad_content"))
+    return docs.join(leaked, same, "left_anti").select(COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
