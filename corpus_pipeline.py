@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm import decontamination, jobs, line_dedup, near_duplicates, quality_rules, subword_sampling
+from tierline.llm import decontamination, jobs, line_dedup, near_duplicates, quality_rules
 from tierline.llm.common import durable
 from tierline.session import ensure_checkpoint_dir
 from tierline.sources.tables import read_input
@@ -61,8 +61,8 @@ def drop_leaked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Two sampled token sequences for each document."""
-    return subword_sampling.sample_texts(docs, jobs.subword_model())
+    """Two sampled token sequences for each document, with a digest of the text they decode to."""
+    return jobs.encoded_and_decoded(docs)
 
 
 STAGES = [

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import random
 from collections import Counter
 
 import pytest
 
-from tierline.llm.jobs import subword_model
+from tierline.llm.jobs import sampled_segmentations, subword_model
 from tierline.llm.subword_sampling import Pieces, decode_texts, sample_segmentations, sample_texts
 
 
@@ -85,3 +86,11 @@ def test_round_trip_of_whole_texts(spark, model):
     again = sample_texts(docs.repartition(3), model, 3).collect()
     assert sorted(map(repr, again)) == sorted(repr(r) for r in sample_texts(docs, model, 3).collect())
     assert sample_texts(docs.limit(0), model).collect() == []
+
+
+def test_job_decodes_what_it_encodes(spark, tmp_path):
+    texts = {1: "The cat sat.", 2: "é 日本\n x", 3: ""}
+    spark.createDataFrame([*texts.items()], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sampled_segmentations(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in rows} == texts.keys()
+    assert all(r.text_sha256 == hashlib.sha256(texts[r.doc_id].encode()).hexdigest() for r in rows)

@@ -137,6 +137,11 @@ def subword_model(folder: str | None = None) -> bytes:
         return file.read()
 
 
+def encoded_and_decoded(docs: DataFrame) -> DataFrame:
+    """Two sampled segmentations of every document, each with a digest of the text it decodes to."""
+    return subword_sampling.sample_texts(docs, subword_model(), decoded=True)
+
+
 def sampled_segmentations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Two different subword segmentations of every document, for training with subword regularisation."""
-    return subword_sampling.sample_texts(read_input(spark, sf_dir, "documents"), subword_model())
+    return encoded_and_decoded(read_input(spark, sf_dir, "documents"))

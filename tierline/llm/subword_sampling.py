@@ -14,6 +14,7 @@ import math
 import random
 import re
 from dataclasses import dataclass
+from hashlib import sha256
 from itertools import accumulate, chain, islice, pairwise
 
 import numpy as np
@@ -366,7 +367,13 @@ def _groups(texts: list[str | None]):
 
 
 def sample_texts(
-    docs: DataFrame, model: bytes, k: int = 2, sharpness: float = 2.0, key: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    model: bytes,
+    k: int = 2,
+    sharpness: float = 2.0,
+    key: str = "doc_id",
+    text: str = "text",
+    decoded: bool = False,
 ) -> DataFrame:
     """(key, sample, ids, log_prob, inclusion): up to ``k`` segmentations of each row's whole text.
 
@@ -374,13 +381,15 @@ def sample_texts(
     0; the higher ``sharpness``, the closer they stay to the
     likeliest one.  A text with fewer segmentations gives all it has; NULL and empty texts
     have one, without ids.  Rows with equal keys and texts get equal samples.
+    With ``decoded``, each sample is decoded again, in the same task so that the vocabulary
+    is held once, and ``text_sha256`` is the digest of the text it stands for.
     """
     kind = docs.schema[key].dataType.simpleString()
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def work(batch: pa.RecordBatch) -> dict:
         pieces = _pieces(shared.value, sharpness)
-        keys, numbers, ids, logs, inclusions = [], [], [], [], []
+        keys, numbers, ids, logs, inclusions, digests = [], [], [], [], [], []
         names, texts = batch[0].to_pylist(), batch[1].to_pylist()
         for begin, end in _groups(texts):
             seeds = [xxhash.xxh3_64_intdigest(str(name).encode()) for name in names[begin:end]]
@@ -391,11 +400,13 @@ def sample_texts(
                     ids.append(s.ids)
                     logs.append(s.log_prob)
                     inclusions.append(s.inclusion)
+                    if decoded:
+                        digests.append(sha256(pieces.decode(s.ids.tolist()).encode()).hexdigest())
         ends = pa.array([0, *accumulate(map(len, ids))], pa.int32())
         lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
-        return {"key": keys, "sample": numbers, "ids": lists, "log_prob": logs, "inclusion": inclusions}
+        return {"key": keys, "sample": numbers, "ids": lists, "log_prob": logs, "inclusion": inclusions, "text_sha256": digests}
 
-    schema = f"key {kind}, sample int, ids array<int>, log_prob double, inclusion double"
+    schema = f"key {kind}, sample int, ids array<int>, log_prob double, inclusion double" + ", text_sha256 string" * decoded
     return map_batches(docs.select(key, text), schema, work).withColumnRenamed("key", key)
 
 
