@@ -14,7 +14,10 @@ from tierline.llm import (
     html_extraction,
     line_dedup,
     near_duplicates,
+    phrases,
     quality_rules,
+    ranked_search,
+    repeated_passages,
     subword_sampling,
     toxicity,
     warc_archive,
@@ -145,3 +148,19 @@ def encoded_and_decoded(docs: DataFrame) -> DataFrame:
 def sampled_segmentations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Two different subword segmentations of every document, for training with subword regularisation."""
     return encoded_and_decoded(read_input(spark, sf_dir, "documents"))
+
+
+def phrase_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most, to extend a vocabulary or find boilerplate."""
+    return phrases.collocations(read_input(spark, sf_dir, "documents"))
+
+
+def repeated_passages_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document repeats 50 bytes or more of an earlier one, with a digest of what stays."""
+    found = repeated_passages.drop_repeated_passages(read_input(spark, sf_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_for_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents closest to each benchmark item by shared words, to see what a model may have read about it."""
+    return ranked_search.search(read_input(spark, sf_dir, "documents"), read_input(spark, sf_dir, "benchmark"))
