@@ -44,9 +44,9 @@ def sample(rng, documents):
     ]
 
 
-@pytest.mark.parametrize("hot", [20_000, 50])
+@pytest.mark.parametrize("hot", [10_000, 12])
 def test_matches_plain_version(spark, monkeypatch, hot):
-    monkeypatch.setattr(repeated_passages, "HOT_SHARE", hot)
+    monkeypatch.setattr(repeated_passages, "HOT_DOCUMENTS", hot)
     monkeypatch.setattr(repeated_passages, "BLOCK", 3000)
     rng = random.Random(hot)
     rows = sample(rng, range(150))

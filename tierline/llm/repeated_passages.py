@@ -26,7 +26,10 @@ from tierline.llm.fingerprints import Filter, Prefixes, mix
 
 GRAM = 16  # bytes of the short strings
 BLOCK = 2 << 20  # bytes of text that are worked on at once
-HOT_SHARE = 20_000  # a key is hot if more than one in so many belongs to it, so there are fewer hot keys than this
+# A key is hot if more documents have it than this, and more than their sum over all keys divided
+# by HOT_KEYS.  There are then never more hot keys than HOT_KEYS.
+HOT_DOCUMENTS = 10_000
+HOT_KEYS = 1_000_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -67,9 +70,9 @@ class _Fragments:
 
     def divided(self, hot: np.ndarray, length: int) -> _Fragments:
         """With fragments of hot keys cut into single stretches, each with a key of its own content."""
-        is_hot = np.isin(self.key, hot)
-        if not is_hot.any():
+        if not len(hot):
             return self
+        is_hot = hot[np.minimum(np.searchsorted(hot, self.key), len(hot) - 1)] == self.key
         cold, split = self.pick(~is_hot), self.pick(is_hot)
         of = np.repeat(np.arange(len(split.key)), split.size)
         step = np.arange(len(of)) - np.repeat(np.cumsum(split.size) - split.size, split.size)
@@ -149,22 +152,26 @@ def suffix_order(raw: np.ndarray, depth: int) -> np.ndarray:
 def common_prefixes(raw: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
     """Where, in the order of suffixes, one shares fewer than ``length`` bytes with the one before it."""
     size = len(raw)
-    place = np.empty(size + 1, np.int64)
-    place[order] = np.arange(size)
+    place = np.empty(size + 1, np.int32)
+    place[order] = np.arange(size, dtype=np.int32)
     place[size] = size
     after = place[order + 1]  # the suffix that each one extends backwards
-    parted = np.ones(size, bool)
-    parted[1:] = raw[order[1:]] != raw[order[:-1]]
-    open_ = np.flatnonzero(~parted)
+    parted = np.ones(size + 1, bool)
+    parted[1:-1] = raw[order[1:]] != raw[order[:-1]]
+    together = np.flatnonzero(~parted)
+    lower, upper = after[together - 1], after[together]
+    interval = np.empty(size + 1, np.int32)
     for _ in range(1, length):
-        interval = np.append(np.cumsum(parted), size + 1)
+        np.cumsum(parted, out=interval)
         # Two suffixes part one byte later than the suffixes that they extend.
-        apart = interval[after[open_]] != interval[after[open_ - 1]]
-        if not apart.any():
+        apart = interval[lower] != interval[upper]
+        new = together[apart]
+        if not len(new):
             break
-        parted[open_[apart]] = True
-        open_ = open_[~apart]
-    return parted
+        parted[new] = True
+        stay = ~apart
+        together, lower, upper = together[stay], lower[stay], upper[stay]
+    return parted[:-1]
 
 
 def _first_holders(raw: np.ndarray, begin: np.ndarray, size: np.ndarray, low: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -181,15 +188,18 @@ def _first_holders(raw: np.ndarray, begin: np.ndarray, size: np.ndarray, low: np
     return fragment, least[group[at]]
 
 
-def _repeats(table: pa.Table, length: int) -> dict:
-    """Runs of stretches in the fragments of a few keys that a smaller document than their largest one holds."""
+def _merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """Each different fragment of a table once, with the smallest and largest document that has it."""
     key, digest, low, high = (table[x].to_numpy() for x in ("key", "digest", "low", "high"))
-    # Equal fragments from different batches become one.
     by = np.lexsort((digest, key))
     first = np.flatnonzero(np.concatenate([[True], (np.diff(key[by]) != 0) | (np.diff(digest[by]) != 0)]))
     low, high = np.minimum.reduceat(low[by], first), np.maximum.reduceat(high[by], first)
-    texts = table["fragment"].combine_chunks().take(pa.array(by[first]))
-    key, digest = key[by[first]], digest[by[first]]
+    return key[by[first]], digest[by[first]], low, high, table["fragment"].combine_chunks().take(pa.array(by[first]))
+
+
+def _repeats(table: pa.Table, length: int) -> dict:
+    """Runs of stretches in the fragments of a few keys that a smaller document than their largest one holds."""
+    key, digest, low, high, texts = _merged(table)
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[: len(texts) + 1].astype(np.int64)
     raw = np.frombuffer(texts.buffers()[2], np.uint8)[: offsets[-1]]
     fragment, holder = _first_holders(raw, offsets[:-1], np.diff(offsets) - length + 1, low, length)
@@ -220,26 +230,33 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     shared = durable(counts.groupBy("fingerprint").agg(F.sum("documents").alias("documents")).where("documents > 1"))
     known = Filter(shared)
     total = shared.agg(F.sum("documents")).first()[0] or 0
-    hot = shared.where(F.col("documents") * HOT_SHARE > total).select("fingerprint").toArrow()
-    hot = hot["fingerprint"].to_numpy().view(np.uint64)
+    least = max(HOT_DOCUMENTS, total // HOT_KEYS)
+    hot = shared.where(F.col("documents") > least).select("fingerprint").toArrow()
+    hot = np.sort(hot["fingerprint"].to_numpy().view(np.uint64))
 
     def wanted(texts: pa.Array) -> Iterator[_Fragments]:
         for found in _fragments(texts, length):
-            yield found.pick(known.has(found.key)).divided(hot, length)
+            found = found.pick(known.has(found.key)).divided(hot, length)
+            if len(found.key):
+                yield found
 
     def fragments(batch: pa.RecordBatch) -> dict | None:
-        ids, out = batch["doc_id"].to_numpy(), []
-        for found in wanted(batch["text"]):
-            if len(found.key):
-                out.append(_distinct(found, ids, length))
-        return {k: pa.concat_arrays([x[k] for x in out]) for k in out[0]} if out else None
+        ids = batch["doc_id"].to_numpy()
+        out = [_distinct(found, ids, length) for found in wanted(batch["text"])]
+        return dict(zip(out[0].column_names, _merged(pa.concat_tables(out)))) if out else None
 
     texts = map_batches(rows, "key long, digest long, low long, high long, fragment binary", fragments)
     dealt = texts.repartition("key").sortWithinPartitions("key")
     runs = durable(_map_keys(dealt, "key long, digest long, offset int, size int, holder long", length))
 
+    repeated = Filter(runs, "digest")
+
     def places(batch: pa.RecordBatch) -> dict | None:
-        out = [(f.key, f.digests(length), f.row, f.start) for f in wanted(batch["text"])]
+        out = []
+        for found in wanted(batch["text"]):
+            digest = found.digests(length)
+            useful = repeated.has(digest)
+            out.append([x[useful] for x in (found.key, digest, found.row, found.start)])
         if not out:
             return None
         key, digest, row, start = (np.concatenate(x) for x in zip(*out))
@@ -253,7 +270,7 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     )
 
 
-def _distinct(found: _Fragments, ids: np.ndarray, length: int) -> dict:
+def _distinct(found: _Fragments, ids: np.ndarray, length: int) -> pa.Table:
     """Each different fragment once, with the smallest and largest document that has it."""
     digest, doc = found.digests(length), ids[found.row]
     by = np.lexsort((digest, found.key))
@@ -263,13 +280,9 @@ def _distinct(found: _Fragments, ids: np.ndarray, length: int) -> dict:
     offsets = np.concatenate([[0], np.cumsum(size)])
     at = np.arange(offsets[-1]) + np.repeat(found.begin[one] - offsets[:-1], size)
     text = pa.Array.from_buffers(pa.binary(), len(one), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(found.raw[at])])
-    return {
-        "key": pa.array(found.key[one].view(np.int64)),
-        "digest": pa.array(digest[one].view(np.int64)),
-        "low": pa.array(np.minimum.reduceat(doc[by], first)),
-        "high": pa.array(np.maximum.reduceat(doc[by], first)),
-        "fragment": text,
-    }
+    low, high = np.minimum.reduceat(doc[by], first), np.maximum.reduceat(doc[by], first)
+    columns = [found.key[one].view(np.int64), digest[one].view(np.int64), low, high, text]
+    return pa.table(columns, names=["key", "digest", "low", "high", "fragment"])
 
 
 def _map_keys(dealt: DataFrame, schema: str, length: int) -> DataFrame:
