@@ -48,6 +48,7 @@ def sample(rng, documents):
 def test_matches_plain_version(spark, monkeypatch, hot):
     monkeypatch.setattr(repeated_passages, "HOT_DOCUMENTS", hot)
     monkeypatch.setattr(repeated_passages, "BLOCK", 3000)
+    monkeypatch.setattr(repeated_passages, "SORTED_ROWS", 20)
     rng = random.Random(hot)
     rows = sample(rng, range(150))
     rows += [(200 + i, rows[i][1]) for i in range(40)]  # exact copies

@@ -26,6 +26,7 @@ from tierline.llm.fingerprints import Filter, Prefixes, mix
 
 GRAM = 16  # bytes of the short strings
 BLOCK = 2 << 20  # bytes of text that are worked on at once
+SORTED_ROWS = 5_000  # fragments whose suffixes are sorted together, few enough for a processor's cache
 # A key is hot if more documents have it than this, and more than their sum over all keys divided
 # by HOT_KEYS.  There are then never more hot keys than HOT_KEYS.
 HOT_DOCUMENTS = 10_000
@@ -297,22 +298,20 @@ def _map_keys(dealt: DataFrame, schema: str, length: int) -> DataFrame:
             out = _repeats(table, length)
             return pa.RecordBatch.from_arrays([pa.array(out[n]).cast(arrow.field(n).type) for n in names], schema=arrow)
 
-        held, size = [], 0
+        held: list[pa.RecordBatch] = []  # rows of one key, which may go on
         for batch in batches:
             if not batch.num_rows:
                 continue
             held.append(batch)
-            size += batch["fragment"].nbytes
-            if size < BLOCK:
+            if batch["key"][-1] == held[0]["key"][0]:
                 continue
             table = pa.Table.from_batches(held)
             key = table["key"].to_numpy()
-            # The last key may go on in the next batch.
-            cut = int(np.searchsorted(key, key[-1]))
-            if cut:
-                yield solved(table.slice(0, cut))
-                held = table.slice(cut).to_batches()
-                size = sum(b["fragment"].nbytes for b in held)
+            steps = np.append(key[::SORTED_ROWS], key[-1])
+            cuts = np.unique(np.searchsorted(key, steps))
+            for start, end in zip(cuts[:-1], cuts[1:]):
+                yield solved(table.slice(start, end - start))
+            held = table.slice(cuts[-1]).to_batches()
         if held:
             yield solved(pa.Table.from_batches(held))
 
