@@ -22,6 +22,7 @@ def spark():
     session = (
         SparkSession.builder.master("local[4]")
         .appName("tierline-tests")
+        .config("spark.driver.memory", "6g")  # for a landed file of 200 MB
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

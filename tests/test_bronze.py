@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir, duck, rows
 from tierline.plans import bronze
-from tierline.plans.model import LANDING
+from tierline.plans.model import BRONZE_CARTS, BRONZE_PRODUCTS, FILES_SET_ASIDE, LANDING
 from tierline.session import warehouse_root
+from tierline.sources import envelopes
 from tierline.sources.envelopes import classify, envelope_violations, file_rows, run_counts, split_records
 from tierline.sources.tables import Warehouse
 
@@ -164,3 +165,59 @@ def test_volume_gate_matches_check_sql(spark, scale):
     base = data_dir(scale)
     got = bronze.bronze_volume_gate(spark, base).collect()
     assert rows(got) == rows(duck(base).execute(bronze.BRONZE_VOLUME_GATE_SQL).fetchall())
+
+
+@pytest.mark.parametrize("body", [
+    '{"products": []}], "x": [1', '{"products": []}], [{"products": []}', '{"products": []}, {"products": []}', '{"products": []}]',
+    '{"products": []}],"body":[{"products": []}', '{"products": []},', '{"products": []} {"end": "1"}', "1, 2",
+])
+def test_bodies_that_close_the_list_around_them_are_invalid(spark, body):
+    # Made up: each is more than one JSON value.
+    df = spark.createDataFrame([(1, "products", RUN1, body)], "file_id long, entity string, run_id string, body string")
+    assert [r.reason for r in envelopes.classify(df).collect()] == ["invalid_json"]
+
+
+def write_landed(folder, entity, run, file_id, body):
+    from urllib.parse import quote
+
+    path = folder / entity / quote(run, safe="") / f"{file_id}.json"
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text(body, encoding="utf-8")
+
+
+def test_load_landing_folder(spark, tmp_path):
+    # Made-up files, one of them of 200 MB.
+    folder, run2 = tmp_path / "in", "scheduled__2026-01-02T05:00:00+00:00"
+    filler = "é" * 1_000_000
+    huge = json.dumps({"carts": [{"id": i, "note": filler} for i in range(100)]}, ensure_ascii=False)
+    assert len(huge.encode()) > 200_000_000
+    for run, file_id, entity, body in [
+        (RUN1, 1, "products", '{"products": [{"id": 1, "v": 1}, {"id": 1, "v": 2}, {"id": 2, "neu": "ü"}]}'),
+        (run2, 2, "products", '{"products": [{"id": 2, "v": 3}]}'),
+        (RUN1, 9, "products", '{"products": [{"id": 2, "v": 4}]}'),
+        (run2, 3, "products", ""), (run2, 4, "products", '{"products": [{"id": 5}, {"id": "6"}]}'),
+        (run2, 5, "carts", '{"products": []}'), (run2, 6, "carts", '{"carts": null}'), (run2, 7, "carts", huge),
+    ]:
+        write_landed(folder, entity, run, file_id, body)
+    (folder / "notes.json").write_text("{}")
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    loaded = bronze.load_folder(spark, str(folder), wh, "2026-01-03 00:00:00")
+    products = loaded.where("entity = 'products'").collect()
+    assert sorted((r.record_id, r.file_id, r.position, r.content) for r in products) == [
+        (1, 1, 1, '{"id":1,"v":2}'), (2, 2, 0, '{"id":2,"v":3}')]
+    assert loaded.where(f"entity = 'carts' AND length(content) > {len(filler)}").count() == 100
+    assert wh.read(BRONZE_PRODUCTS, str(folder)).count() == 2 and wh.read(BRONZE_CARTS, str(folder)).count() == 100
+    aside = wh.read(FILES_SET_ASIDE, str(folder)).collect()
+    assert sorted((r.file_id, r.run_id, r.reason) for r in aside) == [(3, run2, "blank"), (4, run2, "bad_id"), (5, run2, "missing_key")]
+
+
+def test_files_are_set_aside_once(spark, tmp_path, sf001, odd):
+    wh = Warehouse(spark, str(tmp_path))
+    files = [(1, "carts", RUN1, "a", None, '{"carts": [3]}'), (2, "carts", RUN1, "b", None, '{"carts": [{"id": 3}]}'), (3, "carts", RUN1, "c", None, " ")]
+    landing = spark.createDataFrame(files, LANDING.schema)
+    for _ in range(2):
+        found = bronze.set_aside(wh, envelopes.judge(landing), landing, "v")
+        assert sorted((r.file_id, r.reason) for r in found.collect()) == [(1, "bad_id"), (3, "blank")]
+    for base in (sf001, odd):
+        want = rows(duck(base).execute(bronze.ENVELOPE_QUARANTINE_SQL).fetchall())
+        assert want and rows(bronze.envelope_quarantine(spark, base).collect()) == want == rows(bronze.envelope_quarantine(spark, base).collect())

@@ -5,6 +5,7 @@ import os
 import tempfile
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import duck, rows
@@ -127,7 +128,7 @@ def test_resuming_a_stopped_day_ends_as_one_clean_run(spark, tmp_path):
     # The second warehouse stops after bronze, then resumes from its archive.
     pipeline.load_bronze(spark, landing_df, state, RUN, AS_OF, resumed)
     got = rows(pipeline.run_day(spark, pipeline.archived_landing(resumed, RUN), state, RUN, AS_OF, resumed,
-                                archive=False).collect())
+                                archive=()).collect())
     assert got == want
     assert snapshot(resumed, RUN) == snapshot(clean, RUN)
     log_cols = ["target_table", "rule_name", "severity", "entity_key", "details"]
@@ -135,6 +136,57 @@ def test_resuming_a_stopped_day_ends_as_one_clean_run(spark, tmp_path):
         clean.read_all(QUALITY_CHECK_LOG, 2).select(log_cols).collect())
 
 
+def test_replay_after_a_bad_file_was_sent_again(spark):
+    # Made up: the carts arrive truncated, then whole.
+    base = hand_folder(spark)
+    path = os.path.join(base, "landing_files.parquet")
+    good = spark.createDataFrame(spark.read.parquet(path).collect(), LANDING.schema)
+    cut = good.withColumn("body", F.when(F.col("entity") == "carts", F.expr("left(body, 50)")).otherwise(F.col("body")))
+    spark.createDataFrame(cut.collect(), LANDING.schema).write.mode("overwrite").parquet(path)
+    for _ in range(2):
+        with pytest.raises(bronze.BronzeLoadFailed):
+            pipeline.replay_run(spark, base, RUN, AS_OF)
+    good.write.mode("overwrite").parquet(path)
+    assert all(r.passed for r in pipeline.replay_run(spark, base, RUN, AS_OF).collect())
+
+
+def test_backfill_goes_on_after_a_bad_day(spark, tmp_path):
+    # Made up: four days; the second has truncated carts and a new product, the third can't be typed, the last one breaks a blocking rule.
+    def day(n):
+        return f"scheduled__2025-01-0{n}T05:00:00+00:00"
+
+    def landed(n, entity, records, end=None):
+        return (10 * n + len(entity), entity, day(n), f"{entity}/{n}", datetime(2025, 1, n, 6), json.dumps({entity: records})[:end])
+
+    extra = PRODUCTS[3] | {"id": 50, "sku": "H-9"}
+    files = [
+        landed(1, "products", PRODUCTS), landed(1, "carts", CARTS),
+        landed(2, "products", [extra]), landed(2, "carts", CARTS, 40),
+        landed(3, "carts", [CARTS[0] | {"id": 77, "total": "a lot"}]),
+        landed(4, "carts", [CARTS[0] | {"id": 77}]),
+        landed(5, "carts", [CARTS[0] | {"id": 77, "total": 1}]),
+        (99, "carts", "manual", "carts/x", datetime(2025, 1, 9), "{}"),
+    ]
+    landing_df = spark.createDataFrame(files, LANDING.schema)
+    empty = {name: spec.empty(spark) for name, (_, spec) in pipeline.STATE_INPUTS.items()}
+    wh = Warehouse(spark, str(tmp_path))
+    report = pipeline.backfill(spark, landing_df, empty, wh)
+    got = {(r.run_id, r.target_table): tuple(r)[2:] for r in report.collect()}
+    lines = wh.read(SILVER_CART_ITEMS, day(1)).count()
+    assert len(got) == 15
+    assert got[day(1), "silver_cart_items"] == (lines, 0, 0, [], True, day(1))
+    for n in (2, 3):
+        assert got[day(n), "silver_products"] == (len(PRODUCTS), None, None, None, False, day(1))
+        assert got[day(n), "silver_cart_items"] == (lines, None, None, None, False, day(1))
+    # The product of the second day reaches silver with the next good day.
+    assert got[day(4), "silver_products"] == (len(PRODUCTS) + 1, 0, 0, [], True, day(4))
+    assert got[day(5), "silver_cart_items"][3:] == (["items_reconciliation"], False, day(4))
+    assert got[day(5), "silver_carts"] == (3, 1, 0, [], False, day(4))
+    current = rows(wh.read(GOLD_SALES_BY_CATEGORY, pipeline.CURRENT).collect())
+    assert current == rows(wh.read(GOLD_SALES_BY_CATEGORY, day(4)).collect()) != []
+    assert rows(pipeline.backfill(spark, landing_df, empty, wh).collect()) == rows(report.collect())
+
+
 def test_keyed_log_snapshots_give_the_same_table(spark, tmp_path):
     from tierline.streaming.landing import BronzeStream, stream_home
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.operators.merge import latest_per_key, upsert
-from tierline.plans.model import BRONZE_CARTS, BRONZE_PRODUCTS, DEFAULT_AS_OF, LANDING
+from tierline.plans.model import BRONZE_CARTS, BRONZE_PRODUCTS, DEFAULT_AS_OF, FILES_SET_ASIDE, LANDING
 from tierline.session import configure
 from tierline.sources.envelopes import (
     ORDER_ACROSS_RUNS,
@@ -22,6 +22,8 @@ from tierline.sources.envelopes import (
     classify,
     envelope_violations,
     file_rows,
+    judge,
+    read_landing_folder,
     run_counts,
     split_records,
 )
@@ -40,6 +42,10 @@ STAGED = TableSpec(
     "reason string, position int, record_id bigint, record string",
 )
 ARCHIVE = TableSpec("landing_archive", LANDING.ddl)
+LOADED_RECORDS = TableSpec(
+    "loaded_records", "entity string, record_id bigint, file_id bigint, position int, content string",
+    keys=("entity", "record_id"), required=("entity", "record_id", "content"),
+)
 SKIPPED_RUNS = TableSpec(
     "skipped_runs", "entity string, run_id string, bad_files bigint, bad_ids bigint"
 )
@@ -130,6 +136,40 @@ def rebuild(landing: DataFrame, current: DataFrame, entity: str, as_of: str) ->
     return merge_documents(current, records, key, ORDER_ACROSS_RUNS, as_of), skipped
 
 
+def set_aside(warehouse: Warehouse, judged: DataFrame, landing: DataFrame, *version: str) -> DataFrame:
+    """Keep the files that can't be applied, with reason and body, each once however often they are loaded.
+
+    ``judged`` comes from ``judge(landing)``.
+    """
+    bad = judged.where(F.col("reason").isNotNull()).select("file_id", "reason")
+    return warehouse.add_new(landing.join(bad, "file_id"), FILES_SET_ASIDE, *version)
+
+
+def load_folder(spark: SparkSession, folder: str, warehouse: Warehouse, as_of: str) -> DataFrame:
+    """Load a folder of landed JSON files into both bronze tables, which start empty.
+
+    See ``read_landing_folder`` for the layout.  A file that fails the envelope check, or that
+    holds a record without an integer id, is set aside with its reason and applies nothing; the
+    other files of its run still apply.  The last record of an id wins, by run id, file id and
+    position.  Both tables and the list of files set aside are written as version ``folder``.
+
+    Returns entity, record_id, file_id, position and content for each record in the tables.
+    """
+    landing = read_landing_folder(spark, folder)
+    # Judged and split once, so that every body is parsed once.
+    staged = warehouse.write(file_rows(judge(landing)), STAGED, "folder", folder)
+    files = staged.where("position IS NULL OR position = 0")
+    bad = warehouse.write(landing.join(files.where("reason IS NOT NULL").select("file_id", "reason"), "file_id"), FILES_SET_ASIDE, folder)
+    LOG.info("%s: %d files set aside", folder, bad.count())
+    good = staged.where("reason IS NULL AND position IS NOT NULL")
+    last = latest_per_key(good, ["entity", "record_id"], ["run_id", "file_id", "position"], ["file_id", "position", "record"])
+    loaded = warehouse.write(last.withColumnRenamed("record", "content"), LOADED_RECORDS, folder)
+    for entity, (key, spec, _) in ENTITIES.items():
+        table = loaded.where(F.col("entity") == entity).withColumnRenamed("record_id", key)
+        warehouse.write(table.withColumn("loaded_at", F.lit(as_of).cast("timestamp_ntz")), spec, folder)
+    return loaded
+
+
 def newest_clean_run(landing: DataFrame, entities: tuple[str, ...]) -> str | None:
     """The newest run id whose files of the given entities all pass.
 
@@ -201,6 +241,14 @@ def envelope_violations_job(spark: SparkSession, base: str) -> DataFrame:
     return envelope_violations(read_documents(spark, base, "landing_files"))
 
 
+def envelope_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """The landed files that a bronze load sets aside, with reason and body, as a table to check and repair."""
+    configure(spark)
+    landing = read_documents(spark, base, "landing_files").where(F.col("entity").isin(*ENTITIES))
+    found = set_aside(dataset_warehouse(spark, base), judge(landing), landing, "landing_files")
+    return found.select("file_id", "entity", "run_id", "file_name", "landed_at", "reason", "body")
+
+
 def split_product_records(spark: SparkSession, base: str) -> DataFrame:
     """Every record of every passing landed products file."""
     configure(spark)
@@ -250,11 +298,15 @@ def bronze_volume_gate(spark: SparkSession, base: str, max_drift: float = 0.5) -
     return volume_gate(counts, max_drift)
 
 
+def scheduled_at(run_id: str) -> F.Column:
+    """The instant a run was scheduled for, from its id; NULL for runs started otherwise."""
+    stamp = F.regexp_extract(F.col(run_id), r"scheduled__(.+)$", 1)
+    return F.when(stamp != "", F.try_to_timestamp(stamp))
+
+
 def late_files_of(landing: DataFrame, max_delay_seconds: int) -> DataFrame:
     """Files landed more than ``max_delay_seconds`` after their run's scheduled instant."""
-    stamp = F.regexp_extract(F.col("run_id"), r"scheduled__(.+)$", 1)
-    scheduled = F.when(stamp != "", F.try_to_timestamp(stamp))
-    micros = F.unix_micros(F.col("landed_at")) - F.unix_micros(scheduled)
+    micros = F.unix_micros(F.col("landed_at")) - F.unix_micros(scheduled_at("run_id"))
     late = landing.select("file_id", "entity", "run_id", "landed_at", micros.alias("micros"))
     return late.where(F.col("micros") > F.lit(max_delay_seconds * 1_000_000)).select(
         "file_id", "entity", "run_id", "landed_at",
@@ -302,6 +354,12 @@ LANDED_RECORDS_SQL = ENVELOPE_VERDICTS_SQL + """
 )
 """
 
+ENVELOPE_QUARANTINE_SQL = LANDED_RECORDS_SQL + """
+SELECT file_id, entity, run_id, file_name, CAST(landed_at AS TIMESTAMP) AS landed_at, coalesce(reason, 'bad_id') AS reason, body
+FROM v WHERE entity IN ('products', 'carts')
+  AND (reason IS NOT NULL OR file_id IN (SELECT file_id FROM ids WHERE record_id IS NULL))
+"""
+
 RUN_RECORD_COUNTS_SQL = LANDED_RECORDS_SQL + """
 , f AS (
   SELECT run_id, entity, count(*) AS files, count(*) FILTER (WHERE reason IS NOT NULL) AS bad_files

@@ -120,9 +120,11 @@ QUALITY_REJECTS = TableSpec(
     "entity_key string, details string, rejected_at timestamp",
     required=("id", "run_id", "target_table", "rule_name"),
 )
-ENVELOPE_QUARANTINE = TableSpec(
-    "envelope_quarantine",
-    "file_id bigint, entity string, run_id string, file_name string, reason string",
+FILES_SET_ASIDE = TableSpec(
+    "files_set_aside",
+    "file_id bigint, entity string, run_id string, file_name string, landed_at timestamp, reason string, body string",
+    keys=("file_id",),
+    required=("file_id", "reason"),
 )
 
 GOLD_SALES_BY_CATEGORY = TableSpec(

@@ -21,23 +21,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ENTITIES = ("products", "carts")
-BLANK, INVALID, MISSING = "blank", "invalid_json", "missing_key"
+BLANK, INVALID, MISSING, BAD_ID = "blank", "invalid_json", "missing_key", "bad_id"
+LANDING_PATH = rf"^({'|'.join(ENTITIES)})/([^/]+)/(\d{{1,18}})\.json$"
 ORDER_IN_RUN = ["landed_at", "file_name", "position"]
 ORDER_ACROSS_RUNS = ["run_id", "landed_at", "file_name", "position"]
 
 
 def _parse(body: Column, kind: str) -> Column:
-    """The one JSON value that a body holds; ``end`` is only there if nothing follows the value.
+    """The one JSON value that a body holds, as the first of two elements; NULL if there is more or less.
 
-    A parser stops after the first complete value, so the body is read inside a larger one.
+    A parser stops after the first complete value, so the body is read as an element of a
+    list whose last element marks the end.  A body that closes the list itself loses the mark,
+    which it can't bring along, as the mark depends on the whole body.
     Unlike a whole file parsed into one VARIANT, records parsed one by one
     have no limit on the file's size.
     """
-    end = F.xxhash64(body).cast("string")
-    wrapped = F.concat(F.lit('{"body":['), body, F.lit('],"end":"'), end, F.lit('"}'))
+    mark = F.concat(F.lit('{"end":"'), F.xxhash64(body).cast("string"), F.lit('"}'))
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    parsed = F.from_json(wrapped, f"body array<{kind}>, end string", strict)
-    return F.when((parsed["end"] == end) & (F.size(parsed["body"]) == 1), parsed["body"])
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit(","), mark, F.lit("]")), f"array<{kind}>", strict)
+    last = F.get(parsed, F.lit(1))
+    found = last if kind == "string" else F.concat(F.lit('{"end":"'), last["end"], F.lit('"}'))
+    return F.when((F.size(parsed) == 2) & (found == mark), parsed)
 
 
 def classify(landing: DataFrame, body: str = "body", entity: str = "entity") -> DataFrame:
@@ -49,7 +53,7 @@ def classify(landing: DataFrame, body: str = "body", entity: str = "entity") ->
     """
     others = [c for c in landing.columns if c != body]
     lists = ", ".join(f"{name}: array<variant>" for name in ENTITIES)
-    parsed = landing.select(*others, F.col(body).alias("__body"), _parse(F.col(body), f"struct<{lists}>")[0].alias("__top"))
+    parsed = landing.select(*others, F.col(body).alias("__body"), _parse(F.col(body), f"struct<{lists}, end: string>")[0].alias("__top"))
     records = F.coalesce(*[F.when(F.col(entity) == name, F.col("__top")[name]) for name in ENTITIES])
     listed = parsed.select(*others, "__body", records.alias("__list"))
     keys = _parse(F.col("__body"), "map<string, string>")[0]
@@ -80,6 +84,13 @@ def integer_id(record: Column, path: str = "$.id") -> Column:
     )
 
 
+def judge(landing: DataFrame) -> DataFrame:
+    """As ``classify``, with the reason ``bad_id`` for files that hold a record without an integer id."""
+    bad = F.exists(F.coalesce("records", F.array()), lambda record: integer_id(record).isNull())
+    reason = F.coalesce("reason", F.when(bad, F.lit(BAD_ID)))
+    return classify(landing).withColumn("reason", reason)
+
+
 def file_rows(classified: DataFrame, key: str = "record_id") -> DataFrame:
     """One row per record of a passing file, plus one row per file without records.
 
@@ -157,6 +168,31 @@ def list_files(spark, folder: str, pattern: str = "*.json") -> list[tuple[str, s
 def read_envelopes(spark, folder: str, entity: str, run_id: str, pattern: str = "*.json") -> DataFrame:
     """Landed JSON files of one entity and run, as rows shaped like the landing table.
 
+    See ``_read_files`` for how empty files are kept.
+    """
+    return _read_files(spark, folder, pattern).select(
+        F.xxhash64("path").alias("file_id"), F.lit(entity).alias("entity"), F.lit(run_id).alias("run_id"),
+        "file_name", "landed_at", "body",
+    )
+
+
+def read_landing_folder(spark, folder: str) -> DataFrame:
+    """All landed JSON files of a folder, as rows shaped like the landing table.
+
+    Files stand at ``<entity>/<run id>/<file id>.json`` below the folder, with the run id
+    URL-encoded, as it may hold characters that file systems reserve.  Files elsewhere are ignored.
+    """
+    parts = F.regexp_extract("file_name", LANDING_PATH, 0) != ""
+    part = [F.regexp_extract("file_name", LANDING_PATH, i) for i in (1, 2, 3)]
+    return _read_files(spark, folder, "*.json").where(parts).select(
+        part[2].cast("bigint").alias("file_id"), part[0].alias("entity"), F.url_decode(part[1]).alias("run_id"),
+        "file_name", "landed_at", "body",
+    )
+
+
+def _read_files(spark, folder: str, pattern: str) -> DataFrame:
+    """Path, name below the folder, landing time and whole text of each file.
+
     Bodies are read by Spark as whole files (``binaryFile``), one row per
     file.  Spark skips zero-byte files when it reads, so the folder listing
     is joined back: a listed file without content gets an empty body and is
@@ -177,9 +213,7 @@ def read_envelopes(spark, folder: str, entity: str, run_id: str, pattern: str =
         .select("path", F.decode("content", "UTF-8").alias("body"))
     )
     return listing.join(content, "path", "left").select(
-        F.xxhash64("path").alias("file_id"),
-        F.lit(entity).alias("entity"),
-        F.lit(run_id).alias("run_id"),
+        "path",
         "file_name",
         F.timestamp_millis(F.col("mtime")).alias("landed_at"),
         F.coalesce(F.col("body"), F.lit("")).alias("body"),

@@ -214,6 +214,20 @@ class Warehouse:
             assert_unique_keys(written.select(*spec.keys), spec)
         return written
 
+    def add_new(self, df: DataFrame, spec: TableSpec, *parts: str) -> DataFrame:
+        """Add the rows whose key a version doesn't hold yet, and return the whole version.
+
+        Spark adds the files of a write together at its end, so repeating a write that
+        succeeded or stopped half-way adds no row twice.
+        """
+        path = self.path(spec.name, *parts)
+        new = required_checked(spec.conform(df), spec)
+        if self.exists(spec.name, *parts):
+            known = self.spark.read.schema(spec.schema).parquet(path).select(*spec.keys)
+            new = new.join(known, list(spec.keys), "left_anti").select(*spec.columns)
+        new.write.mode("append").parquet(path)
+        return self.spark.read.schema(spec.schema).parquet(path)
+
     def remove(self, table: str, *parts: str) -> None:
         """Delete one version folder.  Only for folders the caller wrote itself
         in the same job (e.g. staging of a run that then failed validation)."""
