@@ -33,3 +33,35 @@ def test_category_mart_reads_only_needed_columns(spark, sf001):
     assert lines and all("user_id" not in s and "unit_price" not in s for s in lines)
     assert lines[0].startswith("struct<cart_id:bigint,product_id:bigint,quantity:int,line_total:decimal(12,2)")
     assert "struct<product_id:bigint,category:string>" in schemas
+
+
+HOT_KEYS = {  # so small that a tenth of the sample lines counts as a hot key
+    "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2", "spark.sql.shuffle.partitions": "20",
+}
+
+
+def test_a_hot_product_is_split_over_tasks(spark):
+    """Made-up lines, half of them of one product."""
+    from pyspark.sql import functions as F
+
+    before = {k: spark.conf.get(k, None) for k in HOT_KEYS}
+    for k, v in HOT_KEYS.items():
+        spark.conf.set(k, v)
+    try:
+        n = F.col("id")
+        lines = spark.range(0, 40_000, 1, 16).select(
+            (n % 9000).alias("cart_id"), F.when(n % 2 == 0, -1).otherwise(n % 500).alias("product_id"), (n % 70).alias("user_id"),
+            n.cast("int").alias("quantity"), *[F.rand(1).cast("decimal(10,2)").alias(c) for c in ("unit_price", "discount_percentage", "line_total", "line_discounted_total")],
+        )
+        products = spark.range(500).select(F.col("id").alias("product_id"))
+        carts = spark.range(9000).select(F.col("id").alias("cart_id"), (F.col("id") % 70).alias("user_id"))
+        flagged = rules.frames({rules.ITEMS: lines, rules.PRODUCTS: products, rules.CARTS: carts}, {"lines"})["lines"]
+        for found in (flagged, marts.orphan_revenue(lines, products)):
+            rows = found.collect()
+            assert "SortMergeJoin(skew=true)" in found._jdf.queryExecution().executedPlan().toString()
+        assert rows[0].orphan_lines == 20_000
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v) if v is not None else spark.conf.unset(k)

@@ -103,13 +103,13 @@ history_rows = st.lists(
 
 
 @SETTINGS
-@given(data=history_rows)
-def test_history_matches_a_sequential_scan(spark, data):
+@given(data=history_rows, size=st.sampled_from([1, 5, 30]))
+def test_history_matches_a_sequential_scan(spark, data, size):
     from tierline.operators.history import scd2
 
-    df = spark.createDataFrame(data, "k bigint, t bigint, a string, b int")
+    df = spark.createDataFrame([(*r, r[1] // size) for r in data], "k bigint, t bigint, a string, b int, run bigint")
     got = {(r.k, r.version): (r.a, r.b, r.valid_from, r.valid_to, r.is_current)
-           for r in scd2(df, "k", ["t"], ["a", "b"], "t").collect()}
+           for r in scd2(df, "k", ["run", "t"], ["a", "b"], "t").collect()}
     want = {}
     for k in {r[0] for r in data}:
         recs = sorted((r for r in data if r[0] == k), key=lambda r: r[1])

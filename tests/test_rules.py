@@ -93,12 +93,12 @@ def test_brand_rate_boundary(spark):
 
 
 def test_gate_threshold_is_strict(spark):
-    from tierline.operators.quality import blocking_rules, gate, summarize
+    from tierline.operators.quality import gate, summarize
 
     def verdict(rejects, total):
         v = spark.createDataFrame([("t", "r", "reject")] * rejects, "target_table string, rule_name string, severity string")
         n = spark.createDataFrame([("t", total)], "target_table string, total_rows bigint")
-        return gate(summarize(v, n, ["t"]), blocking_rules(v)).collect()[0]
+        return gate(summarize(v, n, ["t"])).collect()[0]
 
     assert verdict(1, 20).verdict == "pass"
     assert verdict(2, 20).verdict == "fail_rate"

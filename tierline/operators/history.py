@@ -4,20 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def changed(cols: Sequence[str], w: Window) -> Column:
-    """True on a key's first row or when any column differs from the previous
-    row, NULLs comparing equal to each other."""
-    first = F.lag(F.lit(1)).over(w).isNull()
-    diff = F.lit(False)
-    for c in cols:
-        diff = diff | ~F.lag(F.col(c)).over(w).eqNullSafe(F.col(c))
-    return first | diff
-
-
 def scd2(
     records: DataFrame,
     key: str,
@@ -25,24 +15,52 @@ def scd2(
     tracked: Sequence[str],
     valid_from: str,
 ) -> DataFrame:
-    """Type-2 history: a new version whenever a tracked column changes.
+    """Type-2 history: a new version whenever a tracked column differs from the record before.
 
-    The window is partitioned by the entity key; a key's rows are its
-    successive records (one per extraction it appears in), so a partition is
-    bounded by the number of runs, not by the data volume.
+    NULLs are equal to each other.  The first column of ``order`` names the run that delivered a record.
+    Changes are found within each run first; the runs of a key are then compared by one summary
+    row each, which says how many versions came before and when the next one begins.  Records
+    of a frequent key are thus spread over as many tasks as it has runs.
     """
-    w = Window.partitionBy(key).orderBy(*[F.col(c) for c in order])
-    flagged = records.withColumn("__new", changed(tracked, w))
-    versioned = flagged.withColumn(
-        "version",
-        F.sum(F.col("__new").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"),
-    ).where("__new")
-    v = Window.partitionBy(key).orderBy("version")
-    return versioned.select(
-        key, "version", *tracked,
-        F.col(valid_from).alias("valid_from"),
-        F.lead(F.col(valid_from)).over(v).alias("valid_to"),
-        F.lead(F.lit(1)).over(v).isNull().alias("is_current"),
+    run, *inside = order
+    within = Window.partitionBy(key, run).orderBy(*inside or [F.lit(0)])
+    whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    values, start = F.struct(*tracked), F.struct(F.col(valid_from).alias("at"))
+    changes = (
+        records.select(key, *dict.fromkeys([*order, valid_from]), values.alias("__values"))
+        .withColumn("__before", F.lag("__values").over(within))
+        .withColumn("__last", F.last("__values").over(whole))
+        # A run's first record is kept until it is known how the run before ended.
+        .where(F.col("__before").isNull() | ~F.col("__values").eqNullSafe(F.col("__before")))
+        .select(key, F.col(run).alias("__run"), "__values", "__last", start.alias("__start"), F.row_number().over(within).alias("__step"))
+    )
+    first = F.col("__step") == 1
+    runs = changes.groupBy(key, "__run").agg(
+        F.max(F.when(first, F.col("__values"))).alias("__first"),
+        F.max("__last").alias("__last"),
+        F.max(F.when(first, F.col("__start"))).alias("__first_start"),
+        F.max(F.when(F.col("__step") == 2, F.col("__start"))).alias("__second_start"),
+        F.count(F.lit(1)).alias("__steps"),
+    )
+    by_run = Window.partitionBy(key).orderBy("__run")
+    opens = ~F.col("__first").eqNullSafe(F.lag("__last").over(by_run))
+    summary = (
+        runs.withColumn("__opens", opens)
+        .withColumn("__new", F.col("__steps") - F.when(F.col("__opens"), 0).otherwise(1))
+        .withColumn("__begins", F.when(F.col("__opens"), F.col("__first_start")).otherwise(F.col("__second_start")))
+        .select(
+            key, "__run", "__opens", (F.sum("__new").over(by_run) - F.col("__steps")).alias("__offset"),
+            F.first("__begins", ignorenulls=True).over(by_run.rowsBetween(1, Window.unboundedFollowing)).alias("__next_run"),
+        )
+    )
+    after = F.coalesce(F.lead("__start").over(Window.partitionBy(key, "__run").orderBy("__step")), F.col("__next_run"))
+    return (
+        changes.drop("__last").join(summary, [key, "__run"])
+        .where(F.col("__opens") | (F.col("__step") > 1))
+        .select(
+            key, (F.col("__offset") + F.col("__step")).cast("int").alias("version"), "__values.*",
+            F.col("__start.at").alias("valid_from"), after["at"].alias("valid_to"), after.isNull().alias("is_current"),
+        )
     )
 
 

@@ -78,6 +78,17 @@ def upsert(
     return joined.select(*out)
 
 
+def facts_by_key(df: DataFrame, key: str, **facts: Column) -> DataFrame:
+    """One row per key with the given aggregates, to look up in a table where some keys are hot.
+
+    Grouped by the key itself, the rows would come out partitioned as the join needs them, and
+    the join would read them without a shuffle of its own.  Adaptive execution only splits a
+    hot key if both sides of the join are shuffled for it, so the key is grouped inside a struct.
+    """
+    rows = df.groupBy(F.struct(key).alias("__key")).agg(*[value.alias(name) for name, value in facts.items()])
+    return rows.select(F.col("__key")[key].alias(key), *facts)
+
+
 def latest_per_key(
     df: DataFrame,
     keys: Sequence[str],

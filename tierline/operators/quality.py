@@ -174,7 +174,8 @@ def sql_rule(spark: SparkSession, name: str, severity: str, target: str, sql: st
 
 
 def summarize(violations: DataFrame, row_counts: DataFrame, targets: list[str]) -> DataFrame:
-    """Per target table: total rows, blocking, reject and warning counts, reject rate.
+    """Per target table: total rows, blocking, reject and warning counts, reject rate, and the
+    sorted distinct names of the blocking rules that fired (at most as many as there are rules).
 
     ``violations`` carries ``target_table``; ``row_counts`` has
     ``target_table, total_rows``.  One aggregation over their union, so no
@@ -182,7 +183,8 @@ def summarize(violations: DataFrame, row_counts: DataFrame, targets: list[str])
     """
     spark = violations.sparkSession
     zeros = spark.createDataFrame([(t,) for t in targets], "target_table string").select(
-        "target_table", *[F.lit(0).cast("bigint").alias(c) for c in ("total_rows", "blocking", "rejects", "warnings")]
+        "target_table", *[F.lit(0).cast("bigint").alias(c) for c in ("total_rows", "blocking", "rejects", "warnings")],
+        F.lit(None).cast("string").alias("blocking_rule"),
     )
     sev = F.col("severity")
     counted = violations.select(
@@ -191,13 +193,16 @@ def summarize(violations: DataFrame, row_counts: DataFrame, targets: list[str])
         (sev == "blocking").cast("bigint").alias("blocking"),
         (sev == "reject").cast("bigint").alias("rejects"),
         (sev == "warning").cast("bigint").alias("warnings"),
+        F.when(sev == "blocking", F.col("rule_name")).alias("blocking_rule"),
     )
     rows = row_counts.select(
         "target_table", F.col("total_rows").cast("bigint"),
         *[F.lit(0).cast("bigint").alias(c) for c in ("blocking", "rejects", "warnings")],
+        F.lit(None).cast("string").alias("blocking_rule"),
     )
     agg = zeros.unionByName(counted).unionByName(rows).groupBy("target_table").agg(
-        *[F.sum(c).alias(c) for c in ("total_rows", "blocking", "rejects", "warnings")]
+        *[F.sum(c).alias(c) for c in ("total_rows", "blocking", "rejects", "warnings")],
+        F.sort_array(F.collect_set("blocking_rule")).alias("blocking_rules"),
     )
     rate = F.when(
         F.col("total_rows") > 0,
@@ -205,36 +210,23 @@ def summarize(violations: DataFrame, row_counts: DataFrame, targets: list[str])
     ).otherwise(F.lit(0))
     return agg.select(
         "target_table", "total_rows", "blocking", "rejects", "warnings",
-        rate.cast("decimal(10,4)").alias("reject_rate"),
+        rate.cast("decimal(10,4)").alias("reject_rate"), "blocking_rules",
     )
 
 
-def blocking_rules(violations: DataFrame) -> DataFrame:
-    """Per target table, the sorted distinct names of blocking rules that fired.
-
-    The set is bounded by the number of rules, not by the data.
-    """
-    return violations.where(F.col("severity") == "blocking").groupBy("target_table").agg(
-        F.sort_array(F.collect_set("rule_name")).alias("blocking_rules")
-    )
-
-
-def gate(summary: DataFrame, blocking: DataFrame, threshold: float | Decimal = Decimal("0.05")) -> DataFrame:
+def gate(summary: DataFrame, threshold: float | Decimal = Decimal("0.05")) -> DataFrame:
     """Verdict per table: any blocking rule fails; else a reject rate strictly
     above ``threshold`` (unrounded) fails; warnings never fail."""
     limit = F.lit(Decimal(str(threshold))).cast("decimal(20,10)")
-    rules = F.coalesce(F.col("blocking_rules"), F.array().cast("array<string>"))
     over = (F.col("total_rows") > 0) & (
         F.col("rejects").cast("decimal(38,0)") > F.col("total_rows").cast("decimal(38,0)") * limit
     )
     verdict = (
-        F.when(F.size(rules) > 0, F.lit("fail_blocking"))
+        F.when(F.size("blocking_rules") > 0, F.lit("fail_blocking"))
         .when(over, F.lit("fail_rate"))
         .otherwise(F.lit("pass"))
     )
-    return summary.join(blocking, "target_table", "left").select(
-        "*", verdict.alias("verdict")
-    ).withColumn("blocking_rules", rules)
+    return summary.withColumn("verdict", verdict)
 
 
 class QualityGateFailed(RuntimeError):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tierline.functions.json import Field, cast_fails, leaf, parse_strings, project, string_leaf_schema
 from tierline.operators.history import scd2, version_in_force
-from tierline.operators.merge import latest_per_key
+from tierline.operators.merge import facts_by_key, latest_per_key
 from tierline.operators.quality import Context, RowRule
 from tierline.plans import gold, rules
 from tierline.plans.model import (
@@ -52,7 +52,7 @@ def _products(spark: SparkSession, base: str) -> DataFrame:
 
 def orphan_revenue(lines: DataFrame, products: DataFrame) -> DataFrame:
     """One row: what the marts drop because the product is unknown."""
-    known = products.groupBy("product_id").agg(F.lit(True).alias("known"))
+    known = facts_by_key(products, "product_id", known=F.first(F.lit(True)))
     flagged = lines.join(known, "product_id", "left")
     orphan = F.col("known").isNull()
     return flagged.agg(
@@ -191,7 +191,7 @@ def product_history(landing: DataFrame) -> DataFrame:
     recs = landed_products(landing).where(F.col("product_id").isNotNull())
     hist = scd2(recs, "product_id", ORDER_ACROSS_RUNS, ["title", "category", "brand", "price"], "landed_at")
     return hist.select(
-        surrogate_key("product_id", "version").alias("product_sk"),
+        F.monotonically_increasing_id().alias("product_sk"),
         "product_id", "version", "title", "category", "brand", "price",
         "valid_from", "valid_to", "is_current",
     )

@@ -17,7 +17,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.operators.quality import blocking_rules, gate, summarize
+from tierline.operators.quality import gate, summarize
 from tierline.plans import rules
 from tierline.plans.bronze import ARCHIVE, ENTITIES, BronzeLoadFailed, ingest_run, newest_clean_run, scheduled_at
 from tierline.plans.gold import sales_by_category, top_products
@@ -78,7 +78,7 @@ def run_outcome(logs: Mapping[str, DataFrame], tables: Mapping[str, DataFrame],
     for target in rules.TARGETS:
         log = logs[target] if log is None else log.unionByName(logs[target])
     counts = rules.row_counts(tables)
-    verdict = gate(summarize(log, counts, rules.TARGETS), blocking_rules(log), threshold)
+    verdict = gate(summarize(log, counts, rules.TARGETS), threshold)
     return verdict.select(
         "target_table", "rejects", "warnings", "blocking_rules", "reject_rate",
         (F.col("verdict") == "pass").alias("passed"), "total_rows",

@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.functions.text import as_text, describe, key_text, quoted, strip_spaces
+from tierline.operators.merge import facts_by_key
 from tierline.operators.quality import (
     Context,
     FrameRule,
     QualityGateFailed,
     RowRule,
     Rule,
-    blocking_rules,
     duplicate_keys,
     evaluate_one,
     gate,
@@ -263,11 +263,10 @@ def frames(tables: Mapping[str, DataFrame], needed: set[str] | None = None) -> d
     if "lines" in needed:
         # One row per line whatever the dimension tables hold: each side is
         # reduced to one row per key before the left joins.
-        product_ids = tables[PRODUCTS].groupBy("product_id").agg(F.lit(True).alias("has_product"))
-        headers = tables[CARTS].groupBy("cart_id").agg(
-            F.count(F.lit(1)).alias("header_rows"),
-            F.min("user_id").alias("header_min_user"),
-            F.max("user_id").alias("header_max_user"),
+        product_ids = facts_by_key(tables[PRODUCTS], "product_id", has_product=F.first(F.lit(True)))
+        headers = facts_by_key(
+            tables[CARTS], "cart_id", header_rows=F.count(F.lit(1)),
+            header_min_user=F.min("user_id"), header_max_user=F.max("user_id"),
         )
         out["lines"] = (
             tables[ITEMS].join(product_ids, "product_id", "left").join(headers, "cart_id", "left")
@@ -381,7 +380,7 @@ def gate_for(log: DataFrame, table: DataFrame, target: str, threshold: str = REJ
     """Summary and verdict of one table from its written log (one small row)."""
     counts = table.groupBy().count().select(F.lit(target).alias("target_table"), F.col("count").alias("total_rows"))
     summary = summarize(log, counts, [target])
-    verdict = gate(summary, blocking_rules(log), threshold)
+    verdict = gate(summary, threshold)
     return verdict.collect()[0].asDict()
 
 
@@ -429,7 +428,7 @@ def check_cart_items_quality(spark: SparkSession, base: str, run_id: str = DEFAU
 
 def quality_summary_of(tables: Mapping[str, DataFrame], as_of: str) -> DataFrame:
     fr = frames(tables)
-    return summarize(check_all(tables, as_of, built=fr), row_counts(tables, fr), TARGETS)
+    return summarize(check_all(tables, as_of, built=fr), row_counts(tables, fr), TARGETS).drop("blocking_rules")
 
 
 def quality_summary(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -445,7 +444,7 @@ def quality_gate(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF,
     tables = load_silver(spark, base)
     fr = frames(tables)
     v = check_all(tables, as_of, built=fr)
-    verdict = gate(summarize(v, row_counts(tables, fr), TARGETS), blocking_rules(v), threshold)
+    verdict = gate(summarize(v, row_counts(tables, fr), TARGETS), threshold)
     return verdict.select("target_table", "verdict", "blocking_rules")
 
 
