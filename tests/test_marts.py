@@ -85,6 +85,7 @@ def test_constraint_report_lists_nulls_and_bad_casts(spark):
         (2, json.dumps({"id": 2, "category": "c", "price": "abc", "stock": 2.5})),
     ], "product_id bigint, content string")
     carts = spark.createDataFrame([
+        (6, '{"id": 6, "userId"'),
         (5, json.dumps({"id": 5, "userId": None, "totalProducts": 1.5,
                         "products": [{"id": 7, "quantity": "x", "price": 1}, {"id": 8, "price": 1}]})),
     ], "cart_id bigint, content string")
@@ -94,7 +95,7 @@ def test_constraint_report_lists_nulls_and_bad_casts(spark):
         ("silver_products", "2", "title", "null"),
         ("silver_carts", "5", "total_products", "cast"), ("silver_carts", "5", "user_id", "null"),
         ("silver_cart_items", "5/7", "quantity", "cast"),
-        ("silver_cart_items", "5/7", "user_id", "null"), ("silver_cart_items", "5/7", "quantity", "null"),
+        ("silver_cart_items", "5/7", "user_id", "null"), ("silver_carts", "6", "user_id", "null"),
         ("silver_cart_items", "5/8", "user_id", "null"), ("silver_cart_items", "5/8", "quantity", "null"),
     ])
 

@@ -231,6 +231,7 @@ def fact_cart_items(spark: SparkSession, base: str) -> DataFrame:
 # --- incremental product load ------------------------------------------------
 
 DEFAULT_HIGH_WATER = "2025-09-01 00:00:00"
+PRODUCT_BUCKETS = 32  # of the incrementally kept product table
 HIGH_WATER = TableSpec("product_high_water", "high_water timestamp")
 
 
@@ -248,11 +249,12 @@ def changed_products(landing: DataFrame, high_water: str) -> DataFrame:
 
 
 def incremental_products(spark: SparkSession, base: str, high_water: str = DEFAULT_HIGH_WATER,
-                         as_of: str = DEFAULT_AS_OF, run_id: str = "incremental") -> DataFrame:
+                         as_of: str = DEFAULT_AS_OF, run_id: str = "changes") -> DataFrame:
     """Product records changed since the high-water mark, merged into the product table.
 
-    Writes the merged product table and the next high-water mark (the
-    largest update time selected), and returns the selected records.
+    The merged table is kept as version ``incremental``, which starts as the product table in
+    ``base``; each load rewrites only the partitions of changed products.  Also writes the next high-water
+    mark (the largest update time selected), and returns the selected records.
     """
     configure(spark)
     wh = dataset_warehouse(spark, base)
@@ -261,8 +263,10 @@ def incremental_products(spark: SparkSession, base: str, high_water: str = DEFAU
         TableSpec("product_changes", ", ".join(f"{f.name} {f.dtype}" for f in PRODUCT_FIELDS)),
         run_id,
     )
-    merged = merge_typed_products(_products(spark, base), changes, as_of)
-    wh.write(merged, SILVER_PRODUCTS, run_id)
+    wh.merge_touched(
+        changes, SILVER_PRODUCTS, lambda old, new: merge_typed_products(old, new, as_of), "incremental",
+        initial=_products(spark, base), buckets=PRODUCT_BUCKETS,
+    )
     wh.write(changes.agg(F.max("source_updated_at").alias("high_water")), HIGH_WATER, run_id)
     return changes
 
@@ -326,19 +330,22 @@ def _problems(checks: list[tuple[str, F.Column]], kind: str) -> list[F.Column]:
 
 
 def constraint_problems(product_docs: DataFrame, cart_docs: DataFrame) -> DataFrame:
-    """Document values that would fail a silver load: required NULLs and failed casts."""
+    """Document values that would fail a silver load: required NULLs and failed casts.
+
+    A value that can't be cast is listed as that alone.  Documents that aren't valid JSON lack all required values.
+    """
     def report(target: str, df: DataFrame, key: F.Column, checks: list[F.Column]) -> DataFrame:
         fired = F.filter(F.array(*checks), lambda x: x.isNotNull())
         return df.select(F.lit(target).alias("target_table"), key.cast("string").alias("entity_key"),
                          F.explode(fired).alias("p")).select("target_table", "entity_key", "p.*")
 
-    p = product_docs.select("product_id", parse_strings(F.col("content"), PRODUCT_SCHEMA).alias("d"))
+    p = product_docs.select("product_id", parse_strings(F.col("content"), PRODUCT_SCHEMA, strict=False).alias("d"))
     p_key = F.coalesce(leaf(F.col("d"), "id").try_cast("bigint").cast("string"), F.col("product_id").cast("string"))
     p_checks = _problems([(f.name, cast_fails(leaf(F.col("d"), f.path), f.dtype)) for f in PRODUCT_FIELDS], "cast") + \
         _problems([(f.name, leaf(F.col("d"), f.path).isNull()) for f in PRODUCT_FIELDS if f.name in ("title", "category", "price")], "null")
     products = report("silver_products", p, p_key, p_checks)
 
-    c = cart_docs.select("cart_id", parse_strings(F.col("content"), CART_FULL_SCHEMA).alias("d"))
+    c = cart_docs.select("cart_id", parse_strings(F.col("content"), CART_FULL_SCHEMA, strict=False).alias("d"))
     c_key = F.coalesce(leaf(F.col("d"), "id").try_cast("bigint").cast("string"), F.col("cart_id").cast("string"))
     c_checks = _problems([(f.name, cast_fails(leaf(F.col("d"), f.path), f.dtype)) for f in CART_FIELDS], "cast") + \
         _problems([("user_id", leaf(F.col("d"), "userId").isNull())], "null")
@@ -357,7 +364,9 @@ def constraint_problems(product_docs: DataFrame, cart_docs: DataFrame) -> DataFr
                                 F.min("unit_price").alias("unit_price"))
     line_nulls = report("silver_cart_items", typed, F.col("entity_key"), _problems(
         [(col, F.col(col).isNull()) for col in ("user_id", "quantity", "unit_price")], "null"))
-    return products.unionByName(carts).unionByName(line_casts).unionByName(line_nulls).distinct()
+    found = products.unionByName(carts).unionByName(line_casts).unionByName(line_nulls)
+    # "cast" sorts before "null".
+    return found.groupBy("target_table", "entity_key", "column_name").agg(F.min("problem").alias("problem"))
 
 
 def silver_constraint_violations(spark: SparkSession, base: str) -> DataFrame:

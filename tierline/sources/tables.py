@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+# Partition columns of tables that are rewritten in part.
+BUCKETS, BUCKET = "key_buckets", "key_bucket"
+
+
 class ConstraintViolation(RuntimeError):
     """A write would break a table's required columns or key."""
 
@@ -214,6 +219,39 @@ class Warehouse:
             assert_unique_keys(written.select(*spec.keys), spec)
         return written
 
+    def merge_touched(
+        self, source: DataFrame, spec: TableSpec, merge: Callable[[DataFrame, DataFrame], DataFrame], *parts: str,
+        initial: DataFrame | None = None, buckets: int = 256,
+    ) -> DataFrame:
+        """Merge changed rows into a version and rewrite only the parts of it that hold their keys.
+
+        The version is partitioned by a hash of its key.  ``merge`` takes the rows of the touched
+        partitions and ``source``, and gives what they shall hold; Spark's dynamic partition overwrite then replaces
+        just these.  ``initial`` fills the version if it doesn't exist yet, with ``buckets`` partitions; choose
+        so many that each takes one task.  Merges must give the same when they are repeated, as
+        one that was stopped while Spark exchanged the partitions is to be run again from its source.
+        """
+        path = self.path(spec.name, *parts)
+
+        def bucketed(df: DataFrame, count: int) -> DataFrame:
+            number = F.pmod(F.xxhash64(*spec.keys), F.lit(count)).cast("int")
+            return df.withColumns({BUCKETS: F.lit(count), BUCKET: number})
+
+        def write(df: DataFrame, count: int, mode: str) -> None:
+            rows = bucketed(required_checked(spec.conform(df), spec), count).repartition(BUCKET)
+            rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(BUCKETS, BUCKET).parquet(path)
+
+        if not self.exists(spec.name, *parts):
+            write(spec.empty(self.spark) if initial is None else initial, buckets, "static")
+        held = self.spark.read.schema(f"{spec.ddl}, {BUCKETS} int, {BUCKET} int").parquet(path)
+        found = held.select(BUCKETS).first()
+        count = found[0] if found else buckets
+        # At most one number for each partition.
+        touched = [r[0] for r in bucketed(source, count).select(BUCKET).distinct().collect()]
+        if touched:
+            write(merge(held.where(F.col(BUCKET).isin(touched)).select(*spec.columns), source), count, "dynamic")
+        return self.spark.read.schema(spec.schema).parquet(path).select(*spec.columns)
+
     def add_new(self, df: DataFrame, spec: TableSpec, *parts: str) -> DataFrame:
         """Add the rows whose key a version doesn't hold yet, and return the whole version.
 
