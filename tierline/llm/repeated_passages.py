@@ -13,6 +13,7 @@ characters.  It ends at ``length``: suffixes not parted by then share a repeated
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline.llm.common import durable, map_batches
+from tierline.llm.common import map_batches
 from tierline.llm.fingerprints import Filter, Prefixes, mix
+from tierline.session import ensure_checkpoint_dir
 
 GRAM = 16  # bytes of the short strings
 BLOCK = 2 << 20  # bytes of text that are worked on at once
@@ -192,7 +194,7 @@ def _first_holders(raw: np.ndarray, begin: np.ndarray, size: np.ndarray, low: np
 def _merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, pa.Array]:
     """Each different fragment of a table once, with the smallest and largest document that has it."""
     key, digest, low, high = (table[x].to_numpy() for x in ("key", "digest", "low", "high"))
-    by = np.lexsort((digest, key))
+    by = np.argsort(digest)
     first = np.flatnonzero(np.concatenate([[True], (np.diff(key[by]) != 0) | (np.diff(digest[by]) != 0)]))
     low, high = np.minimum.reduceat(low[by], first), np.maximum.reduceat(high[by], first)
     return key[by[first]], digest[by[first]], low, high, table["fragment"].combine_chunks().take(pa.array(by[first]))
@@ -213,6 +215,13 @@ def _repeats(table: pa.Table, length: int) -> dict:
     return {"key": key[of], "digest": digest[of], "offset": offset, "size": size, "holder": holder[start]}
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """A table written to the shared folder, where it takes less room than a checkpoint of its rows."""
+    path = f"{ensure_checkpoint_dir(df.sparkSession).rstrip('/')}/passages-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     """Where documents repeat ``length`` bytes or more of a document with a smaller id.
 
@@ -221,14 +230,18 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(F.col("doc_id").isNotNull())
 
     def count(batch: pa.RecordBatch) -> dict | None:
-        pairs = [np.unique(np.stack([f.key, f.row.astype(np.uint64)]), axis=1)[0] for f in _fragments(batch["text"], length)]
-        if not pairs:
+        found = []
+        for part in _fragments(batch["text"], length):
+            # A key counts once for each document.
+            _, first = np.unique(mix(part.key + part.row.astype(np.uint64) * _ODD), return_index=True)
+            found.append(part.key[first])
+        if not found:
             return None
-        keys, times = np.unique(np.concatenate(pairs), return_counts=True)
+        keys, times = np.unique(np.concatenate(found), return_counts=True)
         return {"fingerprint": keys.view(np.int64), "documents": times}
 
     counts = map_batches(rows.select("text"), "fingerprint long, documents long", count)
-    shared = durable(counts.groupBy("fingerprint").agg(F.sum("documents").alias("documents")).where("documents > 1"))
+    shared = _stored(counts.groupBy("fingerprint").agg(F.sum("documents").alias("documents")).where("documents > 1"))
     known = Filter(shared)
     total = shared.agg(F.sum("documents")).first()[0] or 0
     least = max(HOT_DOCUMENTS, total // HOT_KEYS)
@@ -248,7 +261,7 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
 
     texts = map_batches(rows, "key long, digest long, low long, high long, fragment binary", fragments)
     dealt = texts.repartition("key").sortWithinPartitions("key")
-    runs = durable(_map_keys(dealt, "key long, digest long, offset int, size int, holder long", length))
+    runs = _stored(_map_keys(dealt, "key long, digest long, offset int, size int, holder long", length))
 
     repeated = Filter(runs, "digest")
 
@@ -274,7 +287,7 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
 def _distinct(found: _Fragments, ids: np.ndarray, length: int) -> pa.Table:
     """Each different fragment once, with the smallest and largest document that has it."""
     digest, doc = found.digests(length), ids[found.row]
-    by = np.lexsort((digest, found.key))
+    by = np.argsort(digest)
     first = np.flatnonzero(np.concatenate([[True], (np.diff(found.key[by]) != 0) | (np.diff(digest[by]) != 0)]))
     one = by[first]
     size = found.size[one] + length - 1
