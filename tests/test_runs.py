@@ -223,5 +223,6 @@ def test_command_line_runs_a_day(spark):
 
     base = hand_folder(spark)
     assert main(["daily", "--input", base, "--run-id", RUN, "--as-of", AS_OF]) == 0
+    assert main(["backfill", "--input", base]) == 0
     assert main(["check", "--input", base, "--table", "silver_carts"]) == 0
     assert main(["stream", "--input", base, "--table", "run_volumes"]) == 0

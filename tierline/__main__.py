@@ -1,6 +1,7 @@
 """Command line: run a day, replay it, check a table or print a mart.
 
     python -m tierline daily  --input DIR [--run-id RUN] [--as-of TS]
+    python -m tierline backfill --input DIR
     python -m tierline replay --input DIR --run-id RUN [--as-of TS]
     python -m tierline check  --input DIR --table silver_products [--run-id RUN] [--enforce]
     python -m tierline gold   --input DIR [--top N]
@@ -36,10 +37,11 @@ STREAMS = {
 def parse(argv: list[str]) -> argparse.Namespace:
     p = argparse.ArgumentParser(prog="tierline", description=__doc__.splitlines()[0])
     sub = p.add_subparsers(dest="command", required=True)
-    for name in ("daily", "replay", "check", "gold", "stream"):
+    for name in ("daily", "backfill", "replay", "check", "gold", "stream"):
         s = sub.add_parser(name)
         s.add_argument("--input", required=True, help="folder of input tables")
-        s.add_argument("--as-of", default=DEFAULT_AS_OF, help="instant the run is evaluated at (UTC)")
+        if name != "backfill":  # which runs each day as of its scheduled instant
+            s.add_argument("--as-of", default=DEFAULT_AS_OF, help="instant the run is evaluated at (UTC)")
         if name in ("daily", "replay", "check"):
             s.add_argument("--run-id", default=DEFAULT_RUN_ID if name == "check" else None)
         if name in ("daily", "replay"):
@@ -59,6 +61,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = configure(SparkSession.builder.appName(f"tierline-{args.command}").getOrCreate())
     if args.command == "daily":
         out = pipeline.daily_run(spark, args.input, args.run_id, args.as_of, args.previous_run_id)
+    elif args.command == "backfill":
+        out = pipeline.backfill_runs(spark, args.input).orderBy("run_id", "target_table")
     elif args.command == "replay":
         out = pipeline.replay_run(spark, args.input, args.run_id, args.as_of, args.previous_run_id)
     elif args.command == "check":
@@ -71,7 +75,7 @@ def main(argv: list[str] | None = None) -> int:
     else:
         gold.gold_sales_by_category(spark, args.input, args.as_of).show(truncate=False)
         out = gold.gold_top_products(spark, args.input, args.as_of, args.top)
-    out.show(50, truncate=False)
+    out.show(500 if args.command == "backfill" else 50, truncate=False)
     if args.command in ("daily", "replay"):
         return 0 if all(r["passed"] for r in out.select("passed").collect()) else 2
     return 0
