@@ -28,10 +28,11 @@ from tierline.session import ensure_checkpoint_dir
 
 END = b""  # the end of a text, which counts as a token
 ENDING = 2  # bytes that stand for a word outside the clustered vocabulary
-HELD = 4_000_000  # neighbours that a task adds up at a time
+SLICE = 1_000_000  # words of a batch that are worked on at a time
+HELD = 8_000_000  # neighbours that a task adds up at a time
 LAST_BYTES = f"substring(word, greatest(1, octet_length(word) - {ENDING - 1}), {ENDING})"
 PLACE = ("at", "unseen", "before", "after")
-STATE = "word long, class int, seen array<long>, near array<long>"
+STATE = "word long, class int, seen binary, near binary"  # the last two hold packed numbers
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -76,7 +77,7 @@ class Lookup(dict):
         return self.endings.get(word[-ENDING:], self.other)
 
     def numbers(self, text: str | None) -> np.ndarray:
-        return np.array(list(map(self.__getitem__, tokens(text))))
+        return np.array(list(map(self.__getitem__, tokens(text))), np.int32)
 
 
 @dataclass
@@ -129,12 +130,30 @@ def word_id(word: bytes) -> int:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """Write a table to the shared folder as Parquet, which packs lists of numbers well, and read it back."""
+    """Write a table to the shared folder as Parquet and read it back."""
     path = f"{ensure_checkpoint_dir(df.sparkSession).rstrip('/')}/classes-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def pack(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Lists of numbers, one after another up to each of ``ends``, as binary values, which Spark copies as a whole."""
+    offsets = (np.asarray(ends) * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))]
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, buffers)
+
+
+def unpack(lists: pa.Array, kind: type = np.int64) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all packed lists, and how many each has; NULL has none."""
+    if not len(lists):
+        return np.empty(0, kind), np.empty(0, np.int64)
+    _, offsets, data = lists.buffers()
+    ends = np.frombuffer(offsets, np.int32, len(lists) + 1, 4 * lists.offset)
+    size = np.dtype(kind).itemsize
+    count = int(ends[-1] - ends[0]) // size
+    return np.frombuffer(data, kind, count, int(ends[0])) if count else np.empty(0, kind), np.diff(ends) // size
+
+
 def number_texts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """(numbers, rare): each text's words by number, and the ids of those that aren't known."""
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
@@ -148,27 +167,25 @@ def number_texts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             state[0].rare = []
             numbers.append(state[0].numbers(text.as_py()))
             rare.append(np.array(list(map(word_id, state[0].rare)), np.int64))
-        return {"numbers": _lists(numbers, np.int32), "rare": _lists(rare, np.int64)}
+        return {"numbers": _joined(numbers, np.int32), "rare": _joined(rare, np.int64)}
 
-    return map_batches(texts, "numbers array<int>, rare array<long>", work)
+    return map_batches(texts, "numbers binary, rare binary", work)
 
 
-def _lists(parts: list[np.ndarray], kind: type) -> pa.ListArray:
-    ends = np.cumsum([0, *map(len, parts)])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, kind), *parts]).astype(kind)))
+def _joined(parts: list[np.ndarray], kind: type) -> pa.Array:
+    return pack(np.concatenate([np.empty(0, kind), *parts]), np.cumsum([0, *map(len, parts)]))
 
 
-def count_bigrams(numbered: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """How often each symbol follows each other one; a text follows the end of another."""
-    size = vocabulary.symbols
-    shared = numbered.sparkSession.sparkContext.broadcast(vocabulary.symbol)
+def count_bigrams(numbered: DataFrame, symbol: np.ndarray, size: int) -> np.ndarray:
+    """How often each of ``size`` symbols follows each other one; a text follows the end of another."""
+    shared = numbered.sparkSession.sparkContext.broadcast(symbol)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(size * size, np.int64)
         for batch in batches:
-            now = shared.value[batch[0].flatten().to_numpy()]
-            for begin in range(0, len(now), HELD):
-                part = now[max(0, begin - 1) : begin + HELD]
+            numbers, _ = unpack(batch[0], np.int32)
+            for begin in range(0, len(numbers), SLICE):
+                part = shared.value[numbers[max(0, begin - 1) : begin + SLICE]]
                 if not begin:
                     part = np.concatenate(([0], part))
                 table += np.bincount(part[:-1] * size + part[1:], minlength=size * size)
@@ -234,24 +251,28 @@ def exchange(bigrams: np.ndarray, classes: int, rounds: int = 6) -> np.ndarray:
     return owner
 
 
-def _rows(words: np.ndarray, classes: np.ndarray | None, seen: pa.ListArray | None, near: pa.ListArray | None) -> pa.RecordBatch:
-    none = pa.nulls(len(words), pa.list_(pa.int64()))
+def _rows(words: np.ndarray, classes: np.ndarray | None, seen: pa.Array | None, near: pa.Array | None) -> pa.RecordBatch:
+    none = pa.nulls(len(words), pa.binary())
     kinds = pa.nulls(len(words), pa.int32()) if classes is None else pa.array(classes, pa.int32())
     columns = [pa.array(words, pa.int64()), kinds, none if seen is None else seen, none if near is None else near]
     return pa.RecordBatch.from_arrays(columns, names=["word", "class", "seen", "near"])
 
 
-def _grouped(words: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
-    """The distinct words of a sorted array and the values of each."""
+def _grouped(words: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The distinct words of a sorted array and the packed values of each."""
     first = np.flatnonzero(np.diff(words, prepend=-1))
-    return words[first], pa.ListArray.from_arrays(pa.array([*first, len(words)], pa.int32()), pa.array(values, pa.int64()))
+    return words[first], pack(values, np.append(first, len(words)))
 
 
 def _add_up(parts: Iterator[np.ndarray], slots: int) -> Iterator[pa.RecordBatch]:
     """Count cells (word * slots + slot); a word's row lists count * slots + slot."""
 
     def ready() -> pa.RecordBatch:
-        cell, n = np.unique(np.concatenate(held), return_counts=True)
+        cells = np.concatenate(held)
+        held.clear()
+        cells.sort()
+        first = np.flatnonzero(np.diff(cells, prepend=-1))
+        n, cell = np.diff(first, append=len(cells)), cells[first]
         words, seen = _grouped(cell // slots, n * slots + cell % slots)
         return _rows(words, None, seen, None)
 
@@ -259,9 +280,9 @@ def _add_up(parts: Iterator[np.ndarray], slots: int) -> Iterator[pa.RecordBatch]
     for part in parts:
         held.append(part)
         size += len(part)
-        if size > 2 * HELD:
+        if size > HELD:
             yield ready()
-            held, size = [], 0
+            size = 0
     if size:
         yield ready()
 
@@ -272,11 +293,11 @@ def rare_words(numbered: DataFrame, known: int, start: np.ndarray) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbers = batch[0].flatten().to_numpy()
+            numbers, _ = unpack(batch[0], np.int32)
             at = np.flatnonzero(numbers >= known)
             if len(at):
                 ids = np.concatenate(([0], numbers.astype(np.int64)))
-                ids[at + 1] = batch[1].flatten().to_numpy()
+                ids[at + 1], _ = unpack(batch[1])
                 order = np.argsort(ids[at + 1], kind="stable")
                 at = at[order]
                 # Every text ends with its end, so a word always has a follower.
@@ -289,31 +310,30 @@ def rare_words(numbered: DataFrame, known: int, start: np.ndarray) -> DataFrame:
 
 
 def exchange_all(
-    numbered: DataFrame, rare: DataFrame, owner: np.ndarray, classes: int, table: np.ndarray | None
+    numbered: DataFrame, rare: DataFrame, owner: np.ndarray, classes: int, table: np.ndarray
 ) -> tuple[DataFrame, np.ndarray, np.ndarray]:
     """One round over all words: the rare words' rows, the known words' classes, and how often classes follow each other.
 
     ``owner`` has the known words' classes so far.  Each word moves to the class that
-    makes its neighbours' classes likeliest by ``table``; without a table all stay, and
-    the counts are exactly those of the present classes.
+    makes its neighbours' classes likeliest by ``table``.  The counts returned are those of
+    the new classes next to the old ones.
     """
     known, slots = len(owner), 2 * classes  # a slot is the class of the next word, or that of the one before
-    weights = None
-    if table is not None:
-        logs = np.log(table + 0.5)
-        weights = np.concatenate((logs.T - np.log((table + 0.5).sum(1)), logs - np.log((table + 0.5).sum(0))))
-        weights[:, 0] = -1e9  # only the end of a text
+    logs = np.log(table + 0.5)
+    weights = np.concatenate((logs.T - np.log((table + 0.5).sum(1)), logs - np.log((table + 0.5).sum(0))))
+    weights[:, 0] = -1e9  # only the end of a text
     shared = numbered.sparkSession.sparkContext.broadcast((owner, weights))
+    cell_kind = np.int32 if known * slots < 1 << 31 else np.int64
 
     def from_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        owner = shared.value[0]
+        owner = shared.value[0].astype(cell_kind)
 
         def cells() -> Iterator[np.ndarray]:
             for batch in batches:
-                numbers = batch[0].flatten().to_numpy()
-                for begin in range(0, len(numbers), HELD):
-                    now = numbers[begin : begin + HELD].astype(np.int64)
-                    last = np.concatenate((numbers[begin - 1 : begin] if begin else [0], now[:-1])).astype(np.int64)
+                numbers, _ = unpack(batch[0], np.int32)
+                for begin in range(0, len(numbers), SLICE):
+                    now = numbers[begin : begin + SLICE].astype(cell_kind)
+                    last = np.concatenate((numbers[begin - 1 : begin] if begin else [0], now[:-1])).astype(cell_kind)
                     both = (now < known) & (last < known)
                     now, last = now[both], last[both]
                     yield last * slots + owner[now]
@@ -324,9 +344,8 @@ def exchange_all(
     def from_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def cells() -> Iterator[np.ndarray]:
             for batch in batches:
-                near = batch[1].flatten().to_numpy()
-                own = np.repeat(batch[0].to_numpy(), batch[1].value_lengths().to_numpy())
-                yield (near >> 1) * slots + own + classes * (near & 1)
+                near, lengths = unpack(batch[1])
+                yield (near >> 1) * slots + np.repeat(batch[0].to_numpy(), lengths) + classes * (near & 1)
 
         yield from _add_up(cells(), slots)
 
@@ -335,27 +354,24 @@ def exchange_all(
         follows = np.zeros((classes, classes))
 
         def decide(rows: pa.Table) -> pa.RecordBatch:
-            word, old, seen, near = (c.combine_chunks() for c in rows.columns)
+            word, _, seen, near = (c.combine_chunks() for c in rows.columns)
             word = word.to_numpy()
             first = np.flatnonzero(np.diff(word, prepend=-1))
             group = np.cumsum(np.diff(word, prepend=-1) != 0) - 1
-            listed = seen.flatten().to_numpy()
-            at = np.repeat(group, seen.value_lengths().fill_null(0).to_numpy()) * slots + listed % slots
+            listed, lengths = unpack(seen)
+            at = np.repeat(group, lengths) * slots + listed % slots
             counts = np.bincount(at, listed // slots, len(first) * slots)
-            listed = near.flatten().to_numpy()
-            of = np.repeat(group, near.value_lengths().fill_null(0).to_numpy())
+            listed, lengths = unpack(near)
+            of = np.repeat(group, lengths)
             plain = listed >> 1 < known
             at = of[plain] * slots + owner[listed[plain] >> 1] + classes * (1 - (listed[plain] & 1))
             counts += np.bincount(at, minlength=len(first) * slots)
             counts = counts.reshape(-1, slots)
             word = word[first]
-            new = np.maximum.reduceat(old.fill_null(-1).to_numpy(), first)
-            new = np.where(word < known, owner[np.minimum(word, known - 1)], new)
-            if weights is not None:
-                new = np.where(word == 0, 0, (counts @ weights).argmax(1))
+            new = np.where(word == 0, 0, (counts @ weights).argmax(1))
             np.add.at(follows, new, counts[:, :classes])
             ends = np.concatenate(([0], np.cumsum(np.bincount(of, minlength=len(first)))))
-            return _rows(word, new, None, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(listed)))
+            return _rows(word, new, None, pack(listed, ends))
 
         held = None
         for batch in batches:
@@ -370,7 +386,7 @@ def exchange_all(
         if held is not None and len(held):
             yield decide(held)
         # Word -1 holds what this task has counted.
-        yield _rows(np.array([-1]), np.array([0]), None, _lists([follows.ravel()], np.int64))
+        yield _rows(np.array([-1]), np.array([0]), None, _joined([follows.ravel().astype(np.int64)], np.int64))
 
     messages = rare.select("class", "near").mapInArrow(from_rare, STATE)
     rows = numbered.select("numbers").mapInArrow(from_texts, STATE).unionByName(messages).unionByName(rare)
@@ -380,10 +396,47 @@ def exchange_all(
     moved[chosen["word"].to_numpy()] = chosen["class"].to_numpy()
     follows = np.zeros(classes * classes)
     for row in rows.where("word = -1").select("near").toArrow()["near"]:
-        follows += row.values.to_numpy()
+        follows += np.frombuffer(row.as_py(), np.int64)
     return rows.where(F.col("word") >= known), moved, follows.reshape(classes, classes)
 
 
+def count_classes(numbered: DataFrame, rare: DataFrame, owner: np.ndarray, numbers: int, classes: int) -> np.ndarray:
+    """How often each class follows each other one.
+
+    Pairs of known words are counted in the texts, all others from the rare words'
+    neighbours; only a rare word that follows another one has to be looked up.
+    """
+    known = len(owner)
+    apart = np.concatenate((owner, np.full(numbers - known, classes)))
+    table = count_bigrams(numbered, apart, classes + 1)[:classes, :classes]
+    shared = numbered.sparkSession.sparkContext.broadcast(owner)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        owner, sums = shared.value, np.zeros(classes * classes, np.int64)
+
+        def rows(*columns: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["word", "cell", "n"])
+
+        for batch in batches:
+            near, lengths = unpack(batch[1])
+            own = np.repeat(batch[0].to_numpy(), lengths).astype(np.int64)
+            follows, near = (near & 1).astype(bool), near >> 1
+            plain = near < known
+            a, b = own[plain], owner[near[plain]]
+            sums += np.bincount(np.where(follows[plain], a * classes + b, b * classes + a), minlength=len(sums))
+            ahead = follows & ~plain
+            yield rows(near[ahead], own[ahead] * classes, np.ones(ahead.sum(), np.int64))
+        cell = np.flatnonzero(sums)
+        yield rows(-1 - cell, cell, sums[cell])  # numbers below 0 are no words and stay as they are
+
+    pairs = rare.select("class", "near").mapInArrow(run, "word long, cell long, n long")
+    cell = F.col("cell") + F.coalesce("class", F.lit(0))
+    found = pairs.join(rare.select("word", "class"), "word", "left").groupBy(cell.alias("cell")).agg(F.sum("n").alias("n")).toArrow()
+    more = np.zeros(classes * classes)
+    more[found["cell"].to_numpy()] = found["n"].to_numpy()
+    return table + more.reshape(classes, classes)
+
+
 @dataclass
 class ClassModel:
     vocabulary: Vocabulary
@@ -407,7 +460,7 @@ def train(
 ) -> ClassModel:
     """Learn a model from all rows of ``texts``.
 
-    Every word is counted and gets a class by its own neighbours, in ``rounds`` rounds.
+    Every word is counted and gets a class by its own neighbours, in ``rounds`` rounds (at least one).
     They start from classes of the ``clustered`` most frequent words and of the
     ``endings`` most frequent endings of the others.  The ``known`` most frequent words go to
     every task.  A word that isn't in ``texts`` has the class of most words with its ending.
@@ -417,7 +470,7 @@ def train(
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     vocabulary = build_vocabulary(counts, known, clustered, endings)
     numbered = stored(number_texts(texts, vocabulary))
-    bigrams = count_bigrams(numbered, vocabulary)
+    bigrams = count_bigrams(numbered, vocabulary.symbol, vocabulary.symbols)
     start = exchange(bigrams, classes)
     member = np.zeros((len(start), classes))
     member[np.arange(len(start)), start] = 1
@@ -427,7 +480,7 @@ def train(
     owner, rare = first[:size], rare_words(numbered, size, first)
     for _ in range(rounds):
         rare, owner, table = exchange_all(numbered, rare, owner, classes, table)
-    rare, owner, table = exchange_all(numbered, rare, owner, classes, None)
+    table = count_classes(numbered, rare, owner, len(first), classes)
 
     names = numbered.sparkSession.createDataFrame(
         pa.table({"word": pa.array(vocabulary.words.keys(), pa.binary()), "known_class": pa.array(owner, pa.int32())})
