@@ -61,5 +61,11 @@ def test_clashing_columns_nulls_and_repeated_rows(spark):
     assert got == [(-1, "", "q", 1), (1, "", "q", 1), (1, "", "q", 1), (2, "", "q", 1), (3, "", "q", 1), (4, line, "q", 1)]
 
 
+def test_repeated_rows_are_one_document(spark):
+    line = "the same long line of text in every document here"
+    rows = [(1, line)] * 4 + [(2, line)]
+    assert [r.text for r in run(spark, rows).collect()] == [line] * 5
+
+
 def test_empty_table(spark):
     assert run(spark, []).collect() == []

@@ -40,9 +40,9 @@ def drop_repeated_lines(
     ``text`` gets the remaining lines in their order; ``n_lines`` (before) and
     ``n_dropped`` are added, replacing columns of those names.  The document
     with the largest id keeps all its copies of a line.  NULL text counts as
-    one empty line and comes back as empty text.  Repeated rows of one id count
-    as separate documents and are treated alike; a NULL id is smaller than any
-    other, and a line held by NULL ids alone stays.
+    one empty line and comes back as empty text.  Rows that share an id count as
+    one document and are treated alike, as are rows without an id; a NULL id is
+    smaller than any other, and a line held by NULL ids alone stays.
     """
     owner, hashed, repeats, lines, kept = free_names(docs, "owner", "line", "repeats", "lines", "kept")
     body = F.coalesce(F.col(text), F.lit(""))
@@ -53,15 +53,21 @@ def drop_repeated_lines(
         )
         .select(owner, f"{hashed}.a", f"{hashed}.b")
     )
-    # Read back from files, so that the join below can split a very common line.
-    frequent = durable(
+    # Read back from files, so that the joins below can split a very common line.
+    repeated = durable(
         held.groupBy("a", "b")
         .agg(F.count(F.lit(1)).alias("n"), F.max(owner).alias("last"))
         .where((F.col("n") >= min_docs) & F.col("last").isNotNull())
         .select("a", "b", "last")
     )
+    holders = durable(held.join(repeated, ["a", "b"]))
+    # Few lines are left, so documents rather than rows can be counted.
+    documents = F.count_distinct(owner) + F.max(F.col(owner).isNull().cast("int"))
+    frequent = durable(
+        holders.groupBy("a", "b").agg(documents.alias("n")).where(F.col("n") >= min_docs).select("a", "b")
+    )
     drops = (
-        held.join(frequent, ["a", "b"])
+        holders.join(frequent, ["a", "b"])
         .where(~F.col(owner).eqNullSafe(F.col("last")))
         .groupBy(owner)
         .agg(F.collect_set(F.struct("a", "b")).alias(repeats))
