@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from tierline.llm.decontamination import best_match, budget, find_items, normalise
+from tierline.llm.decontamination import best_match, find_items, normalise, short_items
 
 
 def plain_distance(item, text):
@@ -46,7 +46,7 @@ def test_finds_every_passage_within_budget(spark):
         for key, item in items[:12]:
             if len(text or "") < 5000:
                 distance = plain_distance(normalise(item), normalise(text))
-                if distance <= budget(normalise(item), 0.05, 12):
+                if distance <= len(normalise(item)) // 20:
                     expected[doc, key] = distance
     found = find_items(
         spark.createDataFrame(docs, "doc_id long, text string"),
@@ -57,6 +57,15 @@ def test_finds_every_passage_within_budget(spark):
     assert len(expected) > 30
 
 
+def test_short_items(spark):
+    items = [(1, "twenty letters here."), (2, "a"), (3, None), (4, "nineteen characters")]
+    items = spark.createDataFrame(items, "item_id long, text string")
+    docs = [(1, "so twenty lexters here. it is"), (2, "a nineteen characters"), (3, "twenty lexxers here.")]
+    found = find_items(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
+    assert [(r.doc_id, r.item_id, r.distance) for r in found] == [(1, 1, 1)]
+    assert sorted(r.item_id for r in short_items(items).collect()) == [2, 3, 4]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")

@@ -22,9 +22,9 @@ def normalise(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
-def budget(item: str, max_error: float, min_piece: int) -> int:
-    """Edits allowed for an item; fewer if its pieces would get too short to search for."""
-    return max(0, min(int(max_error * len(item)), len(item) // min_piece - 1))
+def budget(item: str, max_error: float) -> int:
+    """Edits allowed for an item, always fewer than it has characters."""
+    return max(0, min(int(max_error * len(item)), len(item) - 1))
 
 
 def pieces(item: str, edits: int) -> list[tuple[int, str]]:
@@ -65,14 +65,14 @@ def best_match(item: str, text: str) -> tuple[int, int]:
 class ItemSearch:
     """Searches texts for a block of items."""
 
-    def __init__(self, items: list[tuple[int, str]], max_error: float, min_piece: int):
+    def __init__(self, items: list[tuple[int, str]], max_error: float):
         import ahocorasick
 
         self.items = {}
         self.automaton = ahocorasick.Automaton()
         where: dict[str, list[tuple[int, int]]] = {}
         for number, (key, text) in enumerate(items):
-            edits = budget(text, max_error, min_piece)
+            edits = budget(text, max_error)
             self.items[number] = (key, text, edits)
             for offset, piece in pieces(text, edits):
                 where.setdefault(piece, []).append((number, offset))
@@ -101,12 +101,12 @@ class ItemSearch:
         return [(self.items[n][0], d, end) for n, (d, end) in best.items()]
 
 
-def _blocks(items: DataFrame, key: str, text: str, most_chars: int) -> Iterator[list[tuple[int, str]]]:
+def _blocks(items: DataFrame, key: str, text: str, min_chars: int, most_chars: int) -> Iterator[list[tuple[int, str]]]:
     """Items in blocks of a bounded size; a longer item is a block of its own."""
     block, size = [], 0
     for row in items.select(key, text).where(F.col(key).isNotNull()).distinct().toLocalIterator():
         body = normalise(row[1])
-        if body:
+        if len(body) >= min_chars:
             if block and size + len(body) > most_chars:
                 yield block
                 block, size = [], 0
@@ -116,11 +116,24 @@ def _blocks(items: DataFrame, key: str, text: str, most_chars: int) -> Iterator[
         yield block
 
 
+def short_items(
+    items: DataFrame, min_chars: int = 20, item_key: str = "item_id", item_text: str = "text"
+) -> DataFrame:
+    """(item_id, n_chars) of the items that are too short to search for, blank ones included."""
+    kind = items.schema[item_key].dataType.simpleString()
+
+    def work(batch: pa.RecordBatch) -> dict:
+        return {"item_id": batch[0], "n_chars": [len(normalise(x)) for x in batch[1].to_pylist()]}
+
+    sizes = map_batches(items.select(item_key, item_text), f"item_id {kind}, n_chars long", work)
+    return sizes.where(F.col("n_chars") < min_chars)
+
+
 def find_items(
     docs: DataFrame,
     items: DataFrame,
     max_error: float = 0.05,
-    min_piece: int = 12,
+    min_chars: int = 20,
     key: str = "doc_id",
     text: str = "text",
     item_key: str = "item_id",
@@ -131,7 +144,8 @@ def find_items(
 
     A document holds an item if some passage is within ``max_error`` edits per
     character of it; case and white space don't count.  ``end_char`` is the
-    passage's end in the normalised text.  Blank items and NULL ids match nothing,
+    passage's end in the normalised text.  Items of fewer than ``min_chars`` characters,
+    which texts may hold by chance, and NULL ids match nothing (``short_items`` lists the former),
     NULL and empty texts hold nothing, and a repeated item or document gives its
     row once per copy of the document.  The items are sent out in blocks of at
     most ``block_chars`` characters, each searched in one pass over the documents.
@@ -140,19 +154,19 @@ def find_items(
     item_kind = items.schema[item_key].dataType.simpleString()
     schema = f"`{key}` {kind}, item_id {item_kind}, distance int, end_char long"
     found = docs.sparkSession.createDataFrame([], schema)
-    for number, block in enumerate(_blocks(items, item_key, item_text, block_chars)):
-        part = _find_block(docs.select(key, text), key, schema, block, max_error, min_piece)
+    for number, block in enumerate(_blocks(items, item_key, item_text, max(1, min_chars), block_chars)):
+        part = _find_block(docs.select(key, text), key, schema, block, max_error)
         found = found.unionByName(part) if number else part
     return found
 
 
-def _find_block(docs, key, schema, block, max_error, min_piece) -> DataFrame:
+def _find_block(docs, key, schema, block, max_error) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(block)
     search: list[ItemSearch] = []
 
     def work(batch: pa.RecordBatch) -> dict | None:
         if not search:
-            search.append(ItemSearch(shared.value, max_error, min_piece))
+            search.append(ItemSearch(shared.value, max_error))
         rows = [
             (doc, *match)
             for doc, body in zip(batch[0].to_pylist(), batch[1].to_pylist())
