@@ -71,6 +71,15 @@ def test_few_segmentations_are_all_found(model):
             assert len(found) >= min(k, len(likely)) and (k < 1000 or likely <= set(found))
 
 
+@pytest.mark.parametrize("text", ["Re.", "A.", "The."])
+def test_second_samples_of_short_texts_at_production_sharpness(model, text):
+    pieces = Pieces(model, 2.0)
+    chance = {ids for ids, _ in every_way(pieces, " " + text)}
+    for seed in range(20):
+        found = {tuple(s.ids.tolist()) for s in sample_segmentations(pieces, [text], 2, [seed])[0]}
+        assert len(found) == 2 and found <= chance
+
+
 def test_round_trip_of_whole_texts(spark, model):
     rng = random.Random(2)
     parts = ["the ", "  ", "\n", "é", "日本", "▁", "😀", "x" * 200, " worthless", ", ", "0x1F", "\t", "²"]

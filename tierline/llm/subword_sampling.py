@@ -34,7 +34,7 @@ UNITS = (
 )
 CHARACTERS = 0x110000
 GROUP_CHARACTERS = 1_000_000  # texts worked on together, or a single longer one
-NEGLIGIBLE = 1e-9  # what is left of a unit's chances below this counts as nothing
+NEGLIGIBLE = 1e-9  # what two or more samples leave of a unit's chances counts as nothing below this
 
 
 class Pieces:
@@ -107,7 +107,7 @@ class Lattices:
     A place is known by its unit and by how many characters are left there.  Places with as
     many characters left lie together, by unit, so units come longest first.  Each place has
     the pieces that fit by their length, the summed weight of all ways to the unit's
-    end, and the chance of the usual way, which takes the likeliest piece each time.
+    end, and the chances of the usual way, which takes the likeliest piece each time, and of all others.
     """
 
     def __init__(self, pieces: Pieces, units: list[str]):
@@ -137,6 +137,7 @@ class Lattices:
         self.piece[0, lone] = pieces.size + spelled
 
         self.mass, self.usual, self.best = np.ones(places), np.ones(places), np.zeros(places, np.int64)
+        self.unlike = np.zeros(places)  # summed up, as 1 - usual would lose small chances
         layers = self.layers.tolist()
         for back in range(1, len(counts)):
             here, count = slice(layers[back], layers[back + 1]), layers[back + 1] - layers[back]
@@ -145,11 +146,15 @@ class Lattices:
                 way *= self.mass[layers[back - length] : layers[back - length] + count]
             total, best, rows = ways.sum(0), ways.argmax(0), np.arange(count)
             self.mass[here], self.best[here] = total, best
-            self.usual[here] = ways[best, rows] / total * self.usual[self.layers[back - best - 1] + rows]
+            likeliest, after = ways[best, rows] / total, self.layers[back - best - 1] + rows
+            self.usual[here] = likeliest * self.usual[after]
+            ways[best, rows] = 0
+            self.unlike[here] = ways.sum(0) / total + likeliest * self.unlike[after]
             if total.min() < 1e-150:  # only ratios of nearby masses count
                 near = self.layers[max(0, back - reach) : back + 1] + np.flatnonzero(total < 1e-150)[:, None]
                 self.mass[near] = np.minimum(self.mass[near] * 1e150, 1e300)
-        self.chance = np.maximum(self.usual[self.layers[sizes] + np.arange(len(units))], 1e-300)
+        begins = self.layers[sizes] + np.arange(len(units))
+        self.chance, self.others = np.maximum(self.usual[begins], 1e-300), self.unlike[begins]
         self.log = np.log(self.chance)
         self.ids, self.starts = self._follow(np.arange(len(units)))
 
@@ -172,7 +177,7 @@ class Lattices:
                 ways = self._ways(units, left)
                 share = ways.copy()
                 # While the path is the usual one, its own share is left out, so it must turn off somewhere.
-                share[best[same], rows[same]] *= 1 - self.usual[self.layers[left - best - 1] + units][same]
+                share[best[same], rows[same]] *= self.unlike[self.layers[left - best - 1] + units][same]
                 sums = share.cumsum(0)
                 drawn = (sums <= _uniform(seeds, turn) * sums[-1]).sum(0)
                 taken = np.where(drawn < self.reach, drawn, best)
@@ -251,7 +256,7 @@ def _search(lattices: Lattices, units: np.ndarray, k: int, seed: int):
     Yields units that need an unusual segmentation, with seeds, and is sent the
     segmentations as (ids, log chance); so these are drawn for many texts at once.
     """
-    chances, logs = lattices.chance[units], lattices.log[units]
+    chances, others, logs = lattices.chance[units], lattices.others[units], lattices.log[units]
     starts, stops = lattices.starts[units], lattices.starts[units + 1]
     numbers, draw = np.random.default_rng(seed), random.Random(seed).random
     samples, regions = [], []
@@ -279,10 +284,11 @@ def _search(lattices: Lattices, units: np.ndarray, k: int, seed: int):
         samples.append((path, float(taken_logs.sum())))
         # Split what is left of the region by the first unit that differs from this path.
         changed = [i for i in path if i >= at]
-        rest = 1 - chances[at:]
+        rest = others[at:].copy()
         rest[np.array(changed, np.int64) - at] = -np.expm1(taken_logs[changed])
-        rest[0] -= math.fsum(barred.values())
-        rest[rest < NEGLIGIBLE] = 0
+        if barred:
+            rest[0] -= math.fsum(barred.values())
+            rest[0] *= rest[0] >= NEGLIGIBLE
         with np.errstate(divide="ignore"):
             mass = np.concatenate(([0.0], np.cumsum(taken_logs)))[at:-1] + np.log(rest)
             highest = mass - np.log(np.exp(np.minimum(mass - value, 700)) - np.log(numbers.random(len(mass))))
@@ -379,7 +385,8 @@ def sample_texts(
 
     ``model`` is the content of a SentencePiece model file.  Samples are numbered from
     0; the higher ``sharpness``, the closer they stay to the
-    likeliest one.  A text with fewer segmentations gives all it has; NULL and empty texts
+    likeliest one.  A text with fewer segmentations gives all it has (from the third sample on,
+    all but those with less than a billionth of a unit's chances); NULL and empty texts
     have one, without ids.  Rows with equal keys and texts get equal samples.
     With ``decoded``, each sample is decoded again, in the same task so that the vocabulary
     is held once, and ``text_sha256`` is the digest of the text it stands for.
