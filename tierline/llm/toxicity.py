@@ -151,7 +151,8 @@ class ClauseReader:
             at = end - size + 1
             if at <= done or (at and text[at - 1].isalpha()):
                 continue
-            begin = max(text.rfind(c, 0, at) for c in ".!?;:\n") + 1
+            # The clause begins after the last one read, so a long text is searched once.
+            begin = max(max(text.rfind(c, max(done, 0), at) for c in ".!?;:\n") + 1, done, 0)
             stop = CLAUSE_END.search(text, at)
             done = stop.start() if stop else len(text)
             self._read(text[begin:done], sums)
