@@ -48,3 +48,12 @@ def test_small_payloads_and_empty_table(spark, tmp_path):
     got = read_archive(spark, archive(spark, tmp_path, rows, min_payload=3)).collect()
     assert sorted((r.page_id or 0, r.refers_to) for r in got) == [(0, 4), (1, None), (2, None), (4, None)]
     assert read_archive(spark, archive(spark, tmp_path / "none", [])).collect() == []
+
+
+def test_archive_is_readable_where_files_are_limited_by_records(spark, tmp_path):
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 2)
+    try:
+        path = archive(spark, tmp_path, [(i, None, f"page {i}", None) for i in range(20)])
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    assert sorted(r.page_id for r in read_archive(spark, path).collect()) == list(range(20))

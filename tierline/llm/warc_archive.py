@@ -130,8 +130,9 @@ def write_archive(
                 yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["frame"])
                 out = []
 
-    marked.mapInArrow(frames, "frame binary").select(F.col("frame").cast("string")).write.option(
-        "lineSep", EMPTY_FRAME
+    # Only a task's first file would begin with the dictionary, so no task may write several.
+    marked.mapInArrow(frames, "frame binary").select(F.col("frame").cast("string")).write.options(
+        lineSep=EMPTY_FRAME, maxRecordsPerFile=0
     ).text(path)
 
 
