@@ -37,7 +37,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates, and one of several equal rows."""
     # Rows are told apart by id and content, as ids may be missing or shared.
     mark = F.xxhash64("doc_id", "text")
     marked = docs.select("doc_id", "text", mark.alias("mark"))
@@ -46,7 +46,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "mark"))
     kept = groups.join(marked.select("mark", "doc_id"), "mark").groupBy("component_id").agg(first.alias("first"))
     dropped = groups.select("mark").distinct().join(kept.select("first.mark"), "mark", "left_anti")
-    return docs.withColumn("mark", mark).join(dropped, "mark", "left_anti").select(COLUMNS)
+    return docs.withColumn("mark", mark).join(dropped, "mark", "left_anti").dropDuplicates(["mark"]).select(COLUMNS)
 
 
 def drop_leaked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,6 +29,6 @@ def test_leaked_rows_without_an_id_or_with_a_shared_one(spark, tmp_path):
 
 def test_near_duplicates_without_an_id_or_with_a_shared_one(spark):
     first, second, other = prose(1), prose(2), prose(3)
-    docs = documents(spark, [(1, first), (7, f"{first} more"), (7, other), (2, second), (None, f"{second} more")])
+    docs = documents(spark, [(1, first), (1, first), (7, f"{first} more"), (7, other), (7, other), (2, second), (None, f"{second} more")])
     left = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
     assert sorted((r.doc_id, r.text) for r in left) == [(1, first), (2, second), (7, other)]
