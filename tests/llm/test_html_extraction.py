@@ -38,6 +38,10 @@ WANTED = "A title & more\nFirst paragraph with a link, and a comma.\nBold start.
         "<section id='comments'><article><p>I agree with every word of this fine article.</p></article></section></article>",
         f"<div class='cookie-notice'><p>We use cookies to make this site better for you.</p></div><article>{ARTICLE}"
         "<script>if (a < b) document.write('<p>no</p>')</script><style>p {}</style><!-- <p>no</p> --></article>",
+        f"<html><head><title>Site</title><meta charset=utf-8><body><nav><a href=/>Home</a></nav><article>{ARTICLE}</article></body></html>",
+        f"<body><form id='page'><nav><a href=/>Home</a></nav><article>{ARTICLE}</article><footer>&copy; us.</footer></form></body>",
+        f"<div class='sidebar-right'><article>{ARTICLE}</article><aside>Read this too, it is very good.</aside></div>",
+        f"<article>{ARTICLE}<div class='ad'>{'Buy this now, it is the best there is. ' * 20}</div></article>",
     ],
 )
 def test_article_without_boilerplate(page):
@@ -50,6 +54,12 @@ def test_page_without_semantic_tags():
     assert main_text(page).count("\n") == 4 and "Imprint" not in main_text(page)
 
 
+def test_short_blocks_without_semantic_tags():
+    body = "<h1>Opening hours</h1><p>Monday</p><ul><li>Nine to five</li><li>Closed at noon</li></ul><table><tr><td>Sunday<td>Closed</table>"
+    page = f"<div><a href=1>One</a> <a href=2>Two</a></div><div>{body}</div><div class=footer>Some firm</div>"
+    assert main_text(page) == "Opening hours\nMonday\nNine to five\nClosed at noon\nSunday\nClosed"
+
+
 def test_odd_pages_and_extra_columns(spark):
     deep = "<div>" * 3000 + "text" + "<p>word " * 3000
     rows = [(1, None, "a"), (2, "", "b"), (None, "<p", "c"), (3, deep, None), (3, "<article>x</article>", "d")]

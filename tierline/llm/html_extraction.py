@@ -25,7 +25,9 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 UNSEEN = frozenset("head script style noscript template svg math iframe object title select".split())
+IN_HEAD = frozenset("base link meta noscript script style template title".split())  # any other tag ends an open head
 BOILERPLATE_TAGS = frozenset("nav footer aside form dialog menu button textarea fieldset".split())
+NEVER_AROUND = BOILERPLATE_TAGS - {"form", "fieldset"}  # the others may enclose a whole page
 ARTICLE_TAGS = frozenset(("article", "main"))
 # Opening one of these ends an open one of the same group.
 CLOSES = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th")}
@@ -48,15 +50,18 @@ SMOOTH_NEXT, SMOOTH_SAME_PARENT = 0.4, 0.8
 class Block:
     text: str
     linked: int  # characters inside links
-    place: float  # evidence from the elements around it: above 0 for content
+    element: int  # number of the element that holds it
     home: int  # number of the element that holds it and its siblings
+    place: float = 0.0  # evidence from the elements around it: above 0 for content
 
 
 @dataclass
 class _Element:
     tag: str
     number: int
-    place: float
+    outer: int  # number of the element around it
+    bad: bool  # its tag or names stand for boilerplate
+    header: bool  # boilerplate too, unless it is an article's header
     unseen: bool
     comments: bool
 
@@ -67,13 +72,15 @@ class BlockParser(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open = [_Element("", 0, 0.0, False, False)]
-        self.count = 0
+        self.elements = [_Element("", 0, 0, False, False, False, False)]
+        self.open = self.elements[:]
         self.text: list[str] = []
         self.linked = 0
         self.links = 0
 
     def handle_starttag(self, tag, attrs):
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.open.pop()
         if tag == "br":
             self.text.append(" ")
         if tag in INLINE and not any(k in ("class", "id", "hidden", "role", "style") for k, _ in attrs):
@@ -89,27 +96,22 @@ class BlockParser(HTMLParser):
                     break
         self.links += tag == "a"
         if tag not in VOID:
-            self.count += 1
-            self.open.append(self._element(tag, dict(attrs)))
+            self.elements.append(self._element(tag, dict(attrs)))
+            self.open.append(self.elements[-1])
 
     def _element(self, tag, attrs) -> _Element:
         outer = self.open[-1]
-        bad = tag in BOILERPLATE_TAGS or (tag == "header" and outer.place <= 0)
-        comments = outer.comments
+        bad, header, comments = tag in BOILERPLATE_TAGS, tag == "header", outer.comments
         if tag not in ("html", "body"):
             for name in f"{attrs.get('class') or ''} {attrs.get('id') or ''} {attrs.get('role') or ''}".lower().split():
                 parts = set(NAME_PART.findall(name))
                 if parts & BOILERPLATE_NAMES and not parts & CONTENT_NAMES:
-                    bad = bad or not (parts <= {"header"} and outer.place > 0)
+                    header |= parts == {"header"}
+                    bad |= parts != {"header"}
                 comments |= bool(parts & COMMENT_NAMES and not parts & {"no", "with", "has"})
         style = (attrs.get("style") or "").replace(" ", "").lower()
         unseen = outer.unseen or tag in UNSEEN or "hidden" in attrs or "display:none" in style or "visibility:hidden" in style
-        place = outer.place
-        if bad or comments:
-            place = -6.0
-        elif tag in ARTICLE_TAGS and place == 0:
-            place = 5.0
-        return _Element(tag, self.count, place, unseen, comments)
+        return _Element(tag, len(self.elements), outer.number, bad, header, unseen, comments)
 
     def handle_endtag(self, tag):
         if tag == "a":
@@ -133,15 +135,54 @@ class BlockParser(HTMLParser):
         if self.text:
             text = " ".join("".join(self.text).split())
             if text:
-                self.blocks.append(Block(text, self.linked, self.open[-1].place, self.open[-2:][0].number))
+                self.blocks.append(Block(text, self.linked, self.open[-1].number, self.open[-2:][0].number))
             self.text, self.linked = [], 0
 
 
+def places(elements: list[_Element], blocks: list[Block]) -> list[float]:
+    """Evidence of each element that what it holds is content.
+
+    Boilerplate tags and names count against it, articles for it.  An element around most
+    of the page's article text isn't boilerplate, whatever its name.  On a page
+    without articles, the innermost element with a main heading and most of the text is one.
+    """
+    article, heading = [False] * len(elements), [False] * len(elements)
+    for e in elements:
+        article[e.number] = not e.comments and (article[e.outer] or e.tag in ARTICLE_TAGS)
+        heading[e.number] = e.tag == "h1" and not e.comments
+    marked = any(article)
+    core = [0] * len(elements)  # characters of the text that counts, but for links
+    for block in blocks:
+        if not elements[block.element].comments and (article[block.element] or not marked):
+            core[block.element] += max(0, len(block.text) - block.linked)
+    for e in reversed(elements[1:]):
+        core[e.outer] += core[e.number]
+        heading[e.outer] |= heading[e.number]
+    around = [2 * n > core[0] and (marked or h) for n, h in zip(core, heading)]
+    inferred = -1 if marked else max((i for i, x in enumerate(around) if x), default=-1)
+    found = [0.0] * len(elements)
+    for e in elements:
+        outer = found[e.outer]
+        bad = e.bad or (e.header and outer <= 0)
+        if e.comments or (bad and not (around[e.number] and outer == 0 and e.tag not in NEVER_AROUND)):
+            found[e.number] = -6.0
+        elif e.tag in ARTICLE_TAGS and outer == 0:
+            found[e.number] = 5.0
+        elif e.number == inferred and outer == 0:
+            found[e.number] = 1.0
+        else:
+            found[e.number] = outer
+    return found
+
+
 def parse(html: str) -> list[Block]:
     parser = BlockParser()
     parser.feed(html)
     parser.close()
     parser.flush()
+    found = places(parser.elements, parser.blocks)
+    for block in parser.blocks:
+        block.place = found[block.element]
     return parser.blocks
 
 
