@@ -1,6 +1,8 @@
 """Approximate dashboards, heavy hitters, pair mining and recommendations."""
 
-from collections import Counter
+import random
+import time
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import duckdb
@@ -68,6 +70,44 @@ def test_recommendations_skip_owned_products_and_rank_top_k(spark, sf001):
     assert recs.where(F.col("rank") < 1).count() == 0 and recs.count() > 0
 
 
+def test_recommendations_match_brute_force_with_long_lists(spark):
+    made = random.Random(7)
+    # A few products and users are in most of these invented carts.
+    rows = {(cart, int(made.paretovariate(0.7)) % 200, int(made.paretovariate(0.6)) % 400)
+            for cart in range(1500) for _ in range(made.randint(1, 8))}
+    lines = spark.createDataFrame(sorted(rows), "cart_id long, user_id long, product_id long")
+    model = insights.co_occurrence_model(lines, 2)
+    linked, bought = defaultdict(list), defaultdict(set)
+    for r in model.collect():
+        linked[r.product_id].append((r.other_id, r.confidence))
+    for _, user, product in rows:
+        bought[user].add(product)
+    assert max(map(len, linked.values())) > 40
+    want = {}
+    for user, products in bought.items():
+        scores = defaultdict(list)
+        for product in products:
+            for other, confidence in linked[product]:
+                if other not in products:
+                    scores[other].append(confidence)
+        best = sorted(scores, key=lambda p: (-round(sum(scores[p]), 12), p))[:2]
+        want |= {(user, i): (p, len(scores[p]), pytest.approx(sum(scores[p]))) for i, p in enumerate(best, 1)}
+    got = insights.recommend(lines, model, 2).collect()
+    assert {(r.user_id, r["rank"]): (r.product_id, r.evidence, r.score) for r in got} == want
+
+
+def test_a_product_bought_by_everyone_does_not_list_the_catalogue_for_each_user(spark):
+    size = 15_000
+    lines = spark.range(size).select(F.col("id").alias("user_id"), F.lit(0).cast("long").alias("product_id"))
+    model = spark.range(1, size).select(
+        F.lit(0).cast("long").alias("product_id"), F.col("id").alias("other_id"), (1 / (F.col("id") + 1)).alias("confidence"))
+    start = time.monotonic()
+    found = insights.recommend(lines, model, 3).groupBy("product_id", "rank").count().collect()
+    # Users times products are 225 million rows, which take minutes.
+    assert time.monotonic() - start < 60
+    assert {tuple(r) for r in found} == {(i, i, size) for i in (1, 2, 3)}
+
+
 @pytest.mark.parametrize("job,sql", [
     (insights.heavy_hitter_products, insights.HEAVY_HITTER_PRODUCTS_SQL),
     (insights.frequent_product_pairs, insights.FREQUENT_PRODUCT_PAIRS_SQL),

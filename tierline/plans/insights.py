@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierline.operators.sketches import approx_distinct, frequent_pairs, heavy_hitters, quantiles
-from tierline.session import configure
+from tierline.session import configure, ensure_checkpoint_dir
 from tierline.sources.tables import TableSpec, dataset_warehouse, read_input
 
 
@@ -95,24 +95,73 @@ def co_occurrence_model(lines: DataFrame, min_carts: int) -> DataFrame:
     )
 
 
-def recommend(lines: DataFrame, model: DataFrame, k: int) -> DataFrame:
-    """Top ``k`` products per user not yet bought, scored by summed confidence.
+def _offered(owned: DataFrame, ranked: DataFrame, k: int, limit: int) -> tuple[DataFrame, DataFrame]:
+    """Recommendations from the first ``limit`` neighbours of each product, and the users with longer lists.
 
-    Each user's bought products meet the model by a join on product id;
-    scores are aggregated per (user, product) before ranking, so a user's
-    candidates are bounded by the catalogue, not by the data.
+    The neighbour after the last one offered bounds what the rest of a list can add.  Users of
+    such lists only get recommendations if no product left out can be among their best ``k``.
     """
-    owned = lines.select("user_id", "product_id").where(F.col("user_id").isNotNull()).distinct()
-    scored = (
-        owned.join(model, "product_id")
+    cut = ranked.where(F.col("place") == limit + 1).select("product_id", F.col("confidence").alias("rest"))
+    long_lists = owned.join(cut, "product_id")
+    unseen = long_lists.groupBy("user_id").agg(F.sum("rest").alias("unseen"))
+    heads = ranked.where(F.col("place") <= limit).join(cut, "product_id", "left")
+    # A candidate can still gain ``unseen``, less what it has from the lists that offered it.
+    found = (
+        owned.join(heads, "product_id")
         .groupBy("user_id", F.col("other_id").alias("product_id"))
-        .agg(F.sum("confidence").alias("score"), F.count(F.lit(1)).alias("evidence"))
+        .agg(
+            F.sum("confidence").alias("score"), F.count(F.lit(1)).alias("evidence"),
+            F.sum(F.col("confidence") - F.coalesce("rest", F.lit(0.0))).alias("sure"),
+        )
         .join(owned, ["user_id", "product_id"], "left_anti")
     )
-    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("product_id"))
-    return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
-        "user_id", "product_id", "score", "evidence", F.col("rank").cast("int")
+    user = Window.partitionBy("user_id")
+    best = found.withColumn("n", F.row_number().over(user.orderBy(F.desc("sure"), "product_id"))).where(F.col("n") <= limit)
+    best = best.withColumn("by_score", F.row_number().over(user.orderBy(F.desc("score"), "product_id"))).select(
+        "*",
+        F.max(F.when(F.col("by_score") == k, F.col("score"))).over(user).alias("least"),
+        F.max(F.when(F.col("n") == limit, F.col("sure"))).over(user).alias("next"),
     )
+    # The margin covers rounding in sums of another order.
+    least = F.col("least") * (1 - 1e-9)
+    settled = F.col("unseen").isNull() | (least > F.col("unseen") + F.coalesce("next", F.lit(0.0)))
+    able = F.col("least").isNull() | (F.col("sure") + F.coalesce("unseen", F.lit(0.0)) >= least)
+    short = best.join(unseen, "user_id", "left").where(settled & able).select("user_id", "product_id", "score", "evidence")
+    # What the rest of the long lists adds to the few candidates left.
+    tails = ranked.where(F.col("place") > limit).select(F.col("product_id").alias("from_id"), F.col("other_id").alias("product_id"), "confidence")
+    scored = (
+        short.join(long_lists.select("user_id", F.col("product_id").alias("from_id")), "user_id", "left")
+        .join(tails, ["from_id", "product_id"], "left")
+        .groupBy("user_id", "product_id", "score", "evidence")
+        .agg(F.coalesce(F.sum("confidence"), F.lit(0.0)).alias("more"), F.count("confidence").alias("times"))
+        .select("user_id", "product_id", (F.col("score") + F.col("more")).alias("score"), (F.col("evidence") + F.col("times")).alias("evidence"))
+    )
+    rank = F.row_number().over(user.orderBy(F.desc("score"), "product_id"))
+    return scored.withColumn("rank", rank).where(F.col("rank") <= k), unseen.select("user_id")
+
+
+def recommend(lines: DataFrame, model: DataFrame, k: int) -> DataFrame:
+    """Top ``k`` products per user not yet bought, scored by summed confidence.
+
+    A product that most users have bought is linked with most of the catalogue, far too much to
+    list for each of them.  So every product first offers its most confident neighbours only;
+    users whose best ``k`` are not certain from these are taken up again with longer lists.
+    """
+    spark = lines.sparkSession
+    spark.sparkContext.setCheckpointDir(ensure_checkpoint_dir(spark))
+    owned = lines.select("user_id", "product_id").where(F.col("user_id").isNotNull()).distinct()
+    place = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("confidence"), "other_id"))
+    ranked = model.select("product_id", "other_id", "confidence", place.alias("place"))
+    limit, open_lines, found = 4 * k, owned, None
+    while True:
+        settled, unsure = _offered(open_lines, ranked, k, limit)
+        settled = settled.checkpoint()
+        found = settled if found is None else found.unionByName(settled)
+        users = unsure.join(settled, "user_id", "left_anti").checkpoint()
+        if users.isEmpty():
+            return found.select("user_id", "product_id", "score", "evidence", F.col("rank").cast("int"))
+        open_lines = owned.join(users, "user_id", "left_semi")
+        limit *= 8
 
 
 def product_recommendations(spark: SparkSession, base: str, k: int = 10, min_carts: int = 2,
