@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tierline.llm import repeated_passages
@@ -75,3 +77,16 @@ def test_prefixes_of_neighbours():
         assert parts == sorted(parts)
         whole = [a != b or len(a) < length for a, b in zip(parts[1:], parts)]
         assert common_prefixes(raw, order, length).tolist() == [True, *whole]
+
+
+def test_fragments_take_little_memory():
+    """However many texts a task has at once, only a small part of them is spread out into numbers."""
+    rng = random.Random(1)
+    texts = pa.array(["".join(rng.choices("abcdefgh ", k=2000)) for _ in range(3000)])
+    next(repeated_passages._fragments(texts, 50)).digests(50)  # tables of powers stay for all later texts
+    tracemalloc.start()
+    for found in repeated_passages._fragments(texts, 50):
+        found.digests(50)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50 << 20

@@ -4,11 +4,10 @@ Every stretch of ``length`` bytes has a key that depends on its content alone: t
 hash among the short strings inside it.  Neighbouring stretches mostly share their key,
 so a text falls into a few overlapping fragments, and equal stretches always meet under the same
 key.  Keys of a single document are dropped.  The fragments of the others are
-dealt out by key, and each task puts the suffixes of its fragments into Burrows-Wheeler order.
+dealt out by key, and each task sorts the suffixes of its fragments.
 
-Suffixes with a common prefix are neighbours there.  Extending all prefixes backwards by one
-character at a time, breadth first, finds the neighbours that differ after 0, 1, 2 ...
-characters.  It ends at ``length``: suffixes not parted by then share a repeated stretch.
+Suffixes with a common prefix are neighbours there.  Neighbours that agree in their first
+``length`` bytes share a repeated stretch.
 """
 
 from __future__ import annotations
@@ -23,11 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.llm.common import map_batches
-from tierline.llm.fingerprints import Filter, Prefixes, mix
+from tierline.llm.fingerprints import COUNTED, Filter, Prefixes, count_fingerprints, mix
 from tierline.session import ensure_checkpoint_dir
 
 GRAM = 16  # bytes of the short strings
-BLOCK = 2 << 20  # bytes of text that are worked on at once
+BLOCK = 1 << 19  # bytes of text that are worked on at once; arrays over them take many times as much
 SORTED_ROWS = 5_000  # fragments whose suffixes are sorted together, few enough for a processor's cache
 # A key is hot if more documents have it than this, and more than their sum over all keys divided
 # by HOT_KEYS.  There are then never more hot keys than HOT_KEYS.
@@ -75,7 +74,8 @@ class _Fragments:
         """With fragments of hot keys cut into single stretches, each with a key of its own content."""
         if not len(hot):
             return self
-        is_hot = hot[np.minimum(np.searchsorted(hot, self.key), len(hot) - 1)] == self.key
+        counted = self.key & np.uint64(COUNTED)
+        is_hot = hot[np.minimum(np.searchsorted(hot, counted), len(hot) - 1)] == counted
         cold, split = self.pick(~is_hot), self.pick(is_hot)
         of = np.repeat(np.arange(len(split.key)), split.size)
         step = np.arange(len(of)) - np.repeat(np.cumsum(split.size) - split.size, split.size)
@@ -135,46 +135,41 @@ def suffix_order(raw: np.ndarray, depth: int) -> np.ndarray:
     rank[order] = np.flatnonzero(changes)[np.cumsum(changes) - 1]
     rank[-1] = -1
     known = 8
+    width = (len(raw) + 1).bit_length()
     while known < depth:
         alone = changes & np.append(changes[1:], True)
         tied = np.flatnonzero(~alone)
         if not len(tied):
             break
         places = order[tied]
-        # Both ranks in one number, as a group stays in its part of the order.
-        both = (rank[places] << 32) + rank[np.minimum(places + known, len(raw))] + 1
+        # As many ranks in one number as fit, as a group stays in its part of the order.
+        both, steps = rank[places], min(63 // width, -(-depth // known))
+        for step in range(1, steps):
+            both = (both << width) + rank[np.minimum(places + step * known, len(raw))] + 1
         by = np.argsort(both)
         places, both = places[by], both[by]
         new = np.concatenate([[True], both[1:] != both[:-1]])
         order[tied], changes[tied] = places, new
         rank[places] = tied[np.flatnonzero(new)][np.cumsum(new) - 1]
-        known *= 2
+        known *= steps
     return order
 
 
 def common_prefixes(raw: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
     """Where, in the order of suffixes, one shares fewer than ``length`` bytes with the one before it."""
-    size = len(raw)
-    place = np.empty(size + 1, np.int32)
-    place[order] = np.arange(size, dtype=np.int32)
-    place[size] = size
-    after = place[order + 1]  # the suffix that each one extends backwards
-    parted = np.ones(size + 1, bool)
-    parted[1:-1] = raw[order[1:]] != raw[order[:-1]]
+    eights = _eights(np.concatenate([raw, np.zeros(7, np.uint8)]))
+    parted = order > len(raw) - length
+    parted[1:] |= parted[:-1]
+    parted[:1] = True
     together = np.flatnonzero(~parted)
-    lower, upper = after[together - 1], after[together]
-    interval = np.empty(size + 1, np.int32)
-    for _ in range(1, length):
-        np.cumsum(parted, out=interval)
-        # Two suffixes part one byte later than the suffixes that they extend.
-        apart = interval[lower] != interval[upper]
-        new = together[apart]
-        if not len(new):
-            break
-        parted[new] = True
-        stay = ~apart
-        together, lower, upper = together[stay], lower[stay], upper[stay]
-    return parted[:-1]
+    lower, upper = order[together - 1], order[together]
+    # Eight bytes at a time; the last eight may overlap those before, and a short length has fewer.
+    for step in [*range(0, length - 7, 8), max(0, length - 8)]:
+        apart = eights[lower + step] ^ eights[upper + step]
+        apart = apart >> np.uint64(8 * max(0, 8 - length)) != 0
+        parted[together[apart]] = True
+        together, lower, upper = together[~apart], lower[~apart], upper[~apart]
+    return parted
 
 
 def _first_holders(raw: np.ndarray, begin: np.ndarray, size: np.ndarray, low: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -229,19 +224,13 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(F.col("doc_id").isNotNull())
 
-    def count(batch: pa.RecordBatch) -> dict | None:
-        found = []
+    def keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for part in _fragments(batch["text"], length):
             # A key counts once for each document.
             _, first = np.unique(mix(part.key + part.row.astype(np.uint64) * _ODD), return_index=True)
-            found.append(part.key[first])
-        if not found:
-            return None
-        keys, times = np.unique(np.concatenate(found), return_counts=True)
-        return {"fingerprint": keys.view(np.int64), "documents": times}
+            yield part.key[first]
 
-    counts = map_batches(rows.select("text"), "fingerprint long, documents long", count)
-    shared = _stored(counts.groupBy("fingerprint").agg(F.sum("documents").alias("documents")).where("documents > 1"))
+    shared = _stored(count_fingerprints(rows.select("text"), keys, 2).withColumnRenamed("count", "documents"))
     known = Filter(shared)
     total = shared.agg(F.sum("documents")).first()[0] or 0
     least = max(HOT_DOCUMENTS, total // HOT_KEYS)
