@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.llm.common import durable, map_batches
-from tierline.llm.fingerprints import Filter, Prefixes, mix
+from tierline.llm.fingerprints import Filter, Prefixes, count_fingerprints, mix
 
 BREAKS = b".,;:!?\n\v\f\r"
 SPACES = b" \t"
@@ -95,21 +95,14 @@ def _hash_bytes(values: pa.Array) -> np.ndarray:
     return mix(Prefixes(raw + np.uint64(1)).parts(offsets[:-1], offsets[1:]) + np.uint64(1))
 
 
-def _counted(found: list[np.ndarray]) -> dict:
-    fingerprints, counts = np.unique(np.concatenate(found), return_counts=True)
-    return {"fingerprint": pa.array(fingerprints.view(np.int64)), "count": pa.array(counts)}
-
-
 def _frequent(docs: DataFrame, min_count: int, pick: Callable[[_Words], list[np.ndarray]]) -> DataFrame:
     """Fingerprints that ``pick`` finds at least ``min_count`` times in all blocks together."""
 
-    def count(batch: pa.RecordBatch) -> dict | None:
-        parts = [_counted(pick(_Words(*block))) for block in _blocks(batch["text"], batch["lang"])]
-        return {k: pa.concat_arrays([p[k] for p in parts]) for k in parts[0]} if parts else None
+    def find(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for block in _blocks(batch["text"], batch["lang"]):
+            yield from pick(_Words(*block))
 
-    counts = map_batches(docs, "fingerprint long, count long", count)
-    total = counts.groupBy("fingerprint").agg(F.sum("count").alias("count"))
-    return durable(total.where(F.col("count") >= min_count).select("fingerprint"))
+    return durable(count_fingerprints(docs, find, min_count).select("fingerprint"))
 
 
 def _chains(linked: np.ndarray, length: int) -> np.ndarray:
